@@ -302,3 +302,75 @@ def lap_feature_table(spark, root):
     """One wide enriched row per timing row (the strategy summary is built beside it)."""
     wide, _ = features.lap_feature_table(race_tables(spark, root))
     return wide
+
+
+# ------------------------------------------------------------- landing and curated storage
+
+
+def _raw_tables(spark, root):
+    return {n: _t(spark, root, n) for n in ("laps", "results", "telemetry", "weather")}
+
+
+def track_catalog(spark, root):
+    """Distinct tracks named by the landing folder's race table files."""
+    from pitwall.sources.catalog import track_catalog as catalog
+
+    return catalog(_t(spark, root, "landing_files"))
+
+
+def training_progress(spark, root):
+    """How many catalog tracks are processed and how many remain."""
+    from pitwall.sources.curated import training_progress as progress
+
+    return progress(_t(spark, root, "landing_files"), _t(spark, root, "track_manifest"))
+
+
+def ingest_tracks(spark, root, store=None):
+    """Load, conform and store every catalog track's four tables; report rows per track and table."""
+    from pitwall.session import run_dir
+    from pitwall.sources import curated
+    from pitwall.sources.catalog import track_catalog as catalog
+
+    store = store or run_dir(spark, "ingest")
+    tracks = catalog(_t(spark, root, "landing_files")).select("track")
+    return curated.ingest(spark, tracks, _raw_tables(spark, root), store)
+
+
+def incremental_refresh(spark, root, store=None):
+    """Process only catalog tracks not yet recorded in the manifest, then record them."""
+    from pitwall.session import run_dir
+    from pitwall.sources import curated
+
+    if store is None:
+        store = run_dir(spark, "refresh")
+        curated.seed_manifest(_t(spark, root, "track_manifest"), store)
+
+    def enrich(subset):
+        wide, _ = features.lap_feature_table(
+            features.RaceTables(subset["laps"], subset["results"], subset["telemetry"], subset["weather"])
+        )
+        return wide
+
+    return curated.incremental_refresh(spark, _t(spark, root, "landing_files"), _raw_tables(spark, root), store, enrich)
+
+
+def curated_roundtrip(spark, root, store=None):
+    """Store the timing table partitioned by track, rewrite one track, read back and summarize."""
+    from pitwall.session import run_dir
+    from pitwall.sources import curated
+
+    store = store or run_dir(spark, "roundtrip")
+    laps = _t(spark, root, "laps")
+    path = f"{store}/laps"
+    curated.write_partitions(laps, path)
+    first = laps.agg(F.min("track")).first()[0]
+    if first is not None:
+        one = curated.read_partitions(spark, path, laps.schema).where(F.col("track") == first).checkpoint(eager=True)
+        curated.write_partitions(one, path)
+    back = curated.read_partitions(spark, path, laps.schema)
+    return back.groupBy("track").agg(
+        F.count("*").alias("rows"),
+        F.count_distinct("row_ord").alias("distinct_row_ord"),
+        F.min("row_ord").alias("min_row_ord"),
+        F.max("row_ord").alias("max_row_ord"),
+    )
