@@ -374,3 +374,177 @@ def curated_roundtrip(spark, root, store=None):
         F.min("row_ord").alias("min_row_ord"),
         F.max("row_ord").alias("max_row_ord"),
     )
+
+
+# ------------------------------------------------------------- data quality
+
+
+def _cleaned(spark, root):
+    return {
+        "laps": cleaning.clean_laps(_t(spark, root, "laps")),
+        "results": cleaning.clean_results(_t(spark, root, "results")),
+        "telemetry": cleaning.clean_telemetry(_t(spark, root, "telemetry")),
+        "weather": cleaning.clean_weather(_t(spark, root, "weather")),
+    }
+
+
+def load_profile(spark, root):
+    """Per catalog track and raw table: load status, size, null share and compliance."""
+    from pitwall.operators.quality import load_profile as profile
+
+    return profile(_t(spark, root, "landing_files"), _raw_tables(spark, root))
+
+
+def clean_profile(spark, root):
+    """Per track and cleaned table: status, null and zero shares and a grade."""
+    from pitwall.operators.quality import clean_profile as profile
+
+    tracks = _t(spark, root, "laps").select("track").distinct()
+    return profile(tracks, _cleaned(spark, root))
+
+
+def quality_report(spark, root):
+    """Overall data quality verdict over all tracks' cleaned tables."""
+    from pitwall.operators.quality import quality_report as report
+
+    return report(clean_profile(spark, root))
+
+
+def cleaning_audit(spark, root):
+    """Rows before and after cleaning per track and table."""
+    from pitwall.operators.quality import cleaning_audit as audit
+
+    return audit(_raw_tables(spark, root), _cleaned(spark, root))
+
+
+def feature_coverage(spark, root):
+    """Per track: how far enrichment reached."""
+    from pitwall.operators.quality import feature_coverage as coverage
+
+    wide, summary = features.lap_feature_table(race_tables(spark, root))
+    return coverage(_t(spark, root, "laps"), wide, summary)
+
+
+# ------------------------------------------------------------- evaluation
+
+
+def evaluation_sample(spark, root, n: int = 5, seed: int = 42):
+    """Seeded choice of result rows to score per track."""
+    from pitwall.operators.evaluation import evaluation_sample as sample
+
+    return sample(_t(spark, root, "results"), n=n, seed=seed)
+
+
+def evaluate_tire(spark, root):
+    """Plausibility of stint degradation rates and stint lengths."""
+    from pitwall.operators.evaluation import evaluate_tire as ev
+    from pitwall.operators.scoring import optimal_stint_length as osl
+
+    targets = stints.stint_targets(_t(spark, root, "laps"))
+    return ev(targets, osl(targets))
+
+
+def evaluate_fuel(spark, root):
+    """Distribution and plausibility of fuel predictions."""
+    from pitwall.operators.evaluation import evaluate_fuel as ev
+
+    return ev(score_fuel(spark, root))
+
+
+def evaluate_weather(spark, root):
+    """Distribution of weather impact scores over every observation."""
+    from pitwall.operators.evaluation import evaluate_weather as ev
+
+    return ev(weather.score_weather(_t(spark, root, "weather")))
+
+
+def evaluate_strategy(spark, root):
+    """Count per strategy class and overall validity, with the no-model probabilities."""
+    from pitwall.operators.evaluation import evaluate_strategy as ev
+    from pitwall.operators.evaluation import no_model_probabilities
+    from pitwall.operators.scoring import DEFAULT_STRATEGY_PROBABILITIES
+
+    labels = race.strategy_label(_t(spark, root, "results"), _t(spark, root, "laps"))
+    scored = labels.withColumn("probabilities", no_model_probabilities(DEFAULT_STRATEGY_PROBABILITIES))
+    return ev(scored)
+
+
+# ------------------------------------------------------------- training sets and ML helpers
+
+
+def tire_training_set(spark, root):
+    """One row per stint with 25 tire features and four degradation labels."""
+    from pitwall.operators.datasets import tire_training_set as build
+
+    return build(_t(spark, root, "laps"), _t(spark, root, "telemetry"), _t(spark, root, "weather"))
+
+
+def fuel_training_set(spark, root):
+    """One row per matched telemetry lap with 18 fuel features and the fuel label."""
+    from pitwall.operators.datasets import fuel_training_set as build
+
+    return build(_t(spark, root, "laps"), _t(spark, root, "telemetry"))
+
+
+def strategy_training_set(spark, root):
+    """One row per result row of a car with laps with 28 strategy features and the label."""
+    from pitwall.operators.datasets import strategy_training_set as build
+
+    return build(_t(spark, root, "results"), _t(spark, root, "laps"), _t(spark, root, "weather"))
+
+
+def weather_training_set(spark, root):
+    """One row per weather-matched lap with 20 weather features and the impact label."""
+    from pitwall.operators.datasets import weather_training_set as build
+
+    return build(_t(spark, root, "laps"), _t(spark, root, "weather"), _t(spark, root, "telemetry"), _t(spark, root, "race_calendar"))
+
+
+def union_aligned(spark, root):
+    """Per-track stint feature frames stacked and aligned to the tire model's feature list.
+
+    The stint features and the driving-style features come from different
+    builders; each is aligned to the full tire feature list (absent columns
+    0.0, extras dropped) before stacking.
+    """
+    from pitwall.operators.datasets import TIRE_FEATURES
+    from pitwall.operators.datasets import union_aligned as align
+
+    laps = _t(spark, root, "laps")
+    feats = stints.stint_features(laps).withColumn("car_number", F.col("number").cast("double"))
+    style = stints.stint_driving_style(laps, _t(spark, root, "telemetry"))
+    keys = ["track", "number", "start_row_ord"]
+    return align([feats, style], TIRE_FEATURES, keys)
+
+
+def standardize_features(spark, root):
+    """The fuel training rows, complete and scaled to zero mean and unit population spread."""
+    from pitwall.operators.datasets import FUEL_FEATURES, FUEL_LABEL
+    from pitwall.operators.modeling import standardize_features as scale
+
+    return scale(fuel_training_set(spark, root), FUEL_FEATURES, [FUEL_LABEL])
+
+
+def holdout_split(spark, root, seed: int = 42, test_share: float = 0.2):
+    """Seeded 80/20 split of the strategy-labelled result rows, stratified by label."""
+    from pitwall.operators.modeling import holdout_split as split
+
+    labels = race.strategy_label(_t(spark, root, "results"), _t(spark, root, "laps"))
+    return split(labels, ["row_ord"], seed=seed, test_share=test_share, stratify="strategy").select("row_ord", "strategy", "split")
+
+
+def encode_labels(spark, root):
+    """Alphabetical index and row count of each strategy label."""
+    from pitwall.operators.modeling import encode_labels as encode
+
+    return encode(race.strategy_label(_t(spark, root, "results"), _t(spark, root, "laps")))
+
+
+def pace_loss_by_car(spark, root):
+    """Which cars lose pace fastest on each track: degradation slope with the track's wear factor."""
+    from pitwall.functions.tracks import track_constant
+
+    deg = pace.tire_degradation(_t(spark, root, "laps"))
+    return deg.withColumn("track_wear_factor", track_constant("track_wear_factor")).orderBy(
+        "track", F.desc_nulls_last("tire_degradation_rate"), "number"
+    )
