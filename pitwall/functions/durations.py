@@ -15,6 +15,7 @@ _NUM = r"(?:\d+(?:\.\d*)?|\.\d+)"
 PLAIN_NUMBER = rf"^[+-]?{_NUM}(?:[eE][+-]?\d+)?$"
 HOURS_MINUTES_SECONDS = rf"^\+*-*({_NUM}):({_NUM}):({_NUM})$"
 MINUTES_SECONDS = rf"^\+*-*({_NUM}):({_NUM})$"
+COLON_FORM = rf"^\+*-*{_NUM}(?::{_NUM}){{1,2}}$"
 
 # Whole values read as missing by the cleaning step.
 NULL_TOKENS = ["None", "nan", "NaN", "null", "NULL"]
@@ -30,21 +31,21 @@ def strip_ws(c: Column | str) -> Column:
 
 
 def duration_seconds(c: Column | str, default: float | None = 0.0) -> Column:
-    """Seconds in a duration text, or ``default`` when the text does not parse."""
+    """Seconds in a duration text, or ``default`` when the text does not parse.
+
+    One trim, one split and two pattern tests per value keep the generated
+    code small when many duration columns are parsed in one stage.
+    """
     s = strip_ws(_col(c))
+    parts = F.split(F.regexp_replace(s, r"^\+*-*", ""), ":")
 
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(s, pattern, idx).try_cast("double")
+    def part(i: int) -> Column:
+        return F.get(parts, i).try_cast("double")
 
-    hms = part(HOURS_MINUTES_SECONDS, 1) * 3600.0 + part(HOURS_MINUTES_SECONDS, 2) * 60.0 + part(
-        HOURS_MINUTES_SECONDS, 3
-    )
-    ms = part(MINUTES_SECONDS, 1) * 60.0 + part(MINUTES_SECONDS, 2)
-    parsed = (
-        F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
-        .when(s.rlike(HOURS_MINUTES_SECONDS), hms)
-        .when(s.rlike(MINUTES_SECONDS), ms)
+    colon = F.when(F.size(parts) == 3, part(0) * 3600.0 + part(1) * 60.0 + part(2)).otherwise(
+        part(0) * 60.0 + part(1)
     )
+    parsed = F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double")).when(s.rlike(COLON_FORM), colon)
     if default is None:
         return parsed
     return F.coalesce(parsed, F.lit(float(default)))

@@ -522,7 +522,13 @@ def standardize_features(spark, root):
     from pitwall.operators.datasets import FUEL_FEATURES, FUEL_LABEL
     from pitwall.operators.modeling import standardize_features as scale
 
-    return scale(fuel_training_set(spark, root), FUEL_FEATURES, [FUEL_LABEL])
+    from pitwall.session import shared_dir
+
+    shared_dir(spark)
+    # Materialize the training rows once (as training does) so the completeness
+    # filter is not pushed into, and duplicated across, the feature expressions.
+    rows = fuel_training_set(spark, root).checkpoint(eager=True)
+    return scale(rows, FUEL_FEATURES, [FUEL_LABEL])
 
 
 def holdout_split(spark, root, seed: int = 42, test_share: float = 0.2):
