@@ -361,6 +361,7 @@ def curated_roundtrip(spark, root, store=None):
 
     store = store or run_dir(spark, "roundtrip")
     laps = _t(spark, root, "laps")
+    # run_dir also points the session's checkpoint directory at the shared folder
     path = f"{store}/laps"
     curated.write_partitions(laps, path)
     first = laps.agg(F.min("track")).first()[0]

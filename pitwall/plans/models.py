@@ -93,6 +93,9 @@ def _metric_rows(res: TrainResult, error: str | None = None) -> list[tuple]:
 
 def train_models(spark, root, names=MODELS, params: ForestParams = JOB_FOREST, min_tracks: int = 1, store: str | None = None):
     """Train the named models; returns (results by name, metrics DataFrame). Saves models when ``store`` is given."""
+    from pitwall.session import shared_dir
+
+    shared_dir(spark)
     sets = training_sets(spark, root)
     results, rows = {}, []
     for name in names:
