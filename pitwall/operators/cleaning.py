@@ -55,6 +55,7 @@ def prepared_laps(laps: DataFrame, lap_time_default: float | None = 0.0) -> Data
     return laps.withColumns(
         {
             "number": car_number(laps),
+            "raw_lap_number": F.col("lap_number").cast("bigint"),
             "lap_number": F.coalesce(F.col("lap_number"), F.lit(0)).cast("bigint"),
             "t": duration_seconds("lap_time", lap_time_default),
             "sector_1": sector_seconds(1),

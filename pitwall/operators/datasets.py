@@ -220,10 +220,11 @@ def strategy_training_set(results: DataFrame, laps: DataFrame, weather: DataFram
 
 def weather_training_set(laps: DataFrame, weather: DataFrame, telemetry: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per weather-matched lap: 20 weather features and the weather-impact label."""
-    labels = weather_label(laps, weather, calendar)
     cw = clean_weather(weather)
     stamped = lap_timestamps(laps, calendar, cw)
-    matched = nearest_weather(stamped, cw).select("row_ord", "track", "lap_ts_utc", "weather_row_ord")
+    nearest = nearest_weather(stamped, cw)
+    labels = weather_label(laps, weather, calendar, cleaned_weather=cw, stamped=stamped, matched=nearest)
+    matched = nearest.select("row_ord", "track", "lap_ts_utc", "weather_row_ord")
     obs = cw.select(
         F.col("row_ord").alias("weather_row_ord"),
         "air_temp",

@@ -69,21 +69,30 @@ def lap_weather_impact(laps: DataFrame, weather: DataFrame, calendar: DataFrame)
 
 
 def weather_label(
-    laps: DataFrame, weather: DataFrame, calendar: DataFrame, min_laps: int = 3, cap: float = 8.0
+    laps: DataFrame,
+    weather: DataFrame,
+    calendar: DataFrame,
+    min_laps: int = 3,
+    cap: float = 8.0,
+    *,
+    cleaned_weather: DataFrame | None = None,
+    stamped: DataFrame | None = None,
+    matched: DataFrame | None = None,
 ) -> DataFrame:
     """Per weather-matched lap: lap-time deviation from the car's baseline beyond a threshold.
 
     Baselines come from the car's timestamped rows only (cars with at least
-    ``min_laps`` of them).
+    ``min_laps`` of them).  Callers that already cleaned the weather, stamped
+    the laps or matched them can pass those frames to avoid recomputing them.
     """
-    cw = clean_weather(weather)
-    stamped = lap_timestamps(laps, calendar, cw)
+    cw = cleaned_weather if cleaned_weather is not None else clean_weather(weather)
+    stamped = stamped if stamped is not None else lap_timestamps(laps, calendar, cw)
+    matched = matched if matched is not None else nearest_weather(stamped, cw)
     p = prepared_laps(laps).join(stamped.select("row_ord"), "row_ord", "inner")
     counts = p.groupBy(*CAR).agg(F.count("*").alias("_n"))
     p = p.join(counts.where(F.col("_n") >= min_laps).select(*CAR), CAR, "inner")
     base = baseline_pace(p)
-    matched = nearest_weather(stamped, cw).select("row_ord")
-    j = p.join(matched, "row_ord", "inner").join(base, CAR, "inner")
+    j = p.join(matched.select("row_ord"), "row_ord", "inner").join(base, CAR, "inner")
     x = F.col("t") - F.col("baseline")
     impact = F.when(F.abs(x) > F.greatest(F.lit(0.5), 0.05 * F.col("baseline")), clamp(x, -cap, cap)).otherwise(0.0)
     return j.select("row_ord", "baseline", impact.alias("weather_impact"))
@@ -92,18 +101,19 @@ def weather_label(
 def lap_feature_table(t: RaceTables) -> tuple[DataFrame, DataFrame]:
     """One wide enriched row per timing row for every track, plus the per-car strategy summary.
 
-    Joins car-level aggregates (degradation fits), per-lap telemetry
-    aggregates, per-track weather and speed summaries and the track
-    constants onto the cleaned timing rows.  The row count equals the
-    timing table's.
+    All per-car statistics (degradation fits, sector slopes, lap-time spread)
+    are window aggregates over one shuffle of the timing rows by car; per-lap
+    telemetry statistics join on (track, number, lap); per-track summaries
+    are small and joined last.  The row count equals the timing table's.
     """
+    from pitwall.operators.fuel import fuel_proxy_columns
+    from pitwall.operators.pace import car_window_columns
+    from pitwall.operators.telemetry import car_lap_telemetry
+
     laps = t.laps
-    p = prepared_laps(laps)
-    rates = tire_degradation(laps).select(*CAR, "tire_degradation_rate")
-    sectors = sector_degradation(laps)
-    age = tire_age_consistency(laps)
-    tel = lap_telemetry_features(laps, t.telemetry).drop("track", "number", "lap_number")
-    fuel = lap_fuel_proxies(laps)
+    p = prepared_laps(laps).withColumns(fuel_proxy_columns())
+    p = p.withColumns(car_window_columns())
+    tel = car_lap_telemetry(t.telemetry)
     over = overtaking_potential(laps)
     wimpact = session_weather_impact(t.weather, laps)
     wide = (
@@ -119,12 +129,18 @@ def lap_feature_table(t: RaceTables) -> tuple[DataFrame, DataFrame]:
             F.coalesce(F.col("kph"), F.lit(0.0)).alias("kph"),
             F.coalesce(F.col("top_speed"), F.lit(0.0)).alias("top_speed"),
             "flag_at_fl",
+            "tire_degradation_rate",
+            "s1_seconds_degradation",
+            "s2_seconds_degradation",
+            "s3_seconds_degradation",
+            "performance_consistency",
+            "tire_age_nonlinear",
+            "fuel_efficiency_est",
+            "fuel_consumption_rate",
+            F.col("raw_lap_number"),
         )
-        .join(rates, CAR, "left")
-        .join(sectors, CAR, "left")
-        .join(age, "row_ord", "left")
-        .join(tel, "row_ord", "left")
-        .join(fuel, "row_ord", "left")
+        .join(tel, ["track", "number", "raw_lap_number"], "left")
+        .drop("raw_lap_number")
         .join(over, "track", "left")
         .join(wimpact, "track", "left")
         .withColumn("track_wear_factor", track_constant("track_wear_factor"))

@@ -11,14 +11,18 @@ from pitwall.operators.matching import nearest_lap
 from pitwall.operators.telemetry import VEHICLE_LAP, lap_telemetry_rollup
 
 
-def lap_fuel_proxies(laps: DataFrame) -> DataFrame:
-    """Per timing row: ``1/(t + 0.1)`` efficiency (bad lap time read as 1) and ``0.02*kph`` use."""
+def fuel_proxy_columns() -> dict[str, F.Column]:
+    """``1/(t + 0.1)`` efficiency (bad lap time read as 1) and ``0.02*kph`` use, from raw timing columns."""
     t = F.coalesce(duration_seconds("lap_time", None), F.lit(1.0))
-    return laps.select(
-        "row_ord",
-        F.try_divide(F.lit(1.0), t + 0.1).alias("fuel_efficiency_est"),
-        (0.02 * F.coalesce(F.col("kph"), F.lit(0.0))).alias("fuel_consumption_rate"),
-    )
+    return {
+        "fuel_efficiency_est": F.try_divide(F.lit(1.0), t + 0.1),
+        "fuel_consumption_rate": 0.02 * F.coalesce(F.col("kph"), F.lit(0.0)),
+    }
+
+
+def lap_fuel_proxies(laps: DataFrame) -> DataFrame:
+    """Per timing row: simple fuel efficiency and consumption proxies."""
+    return laps.select("row_ord", *[c.alias(n) for n, c in fuel_proxy_columns().items()])
 
 
 def matched_lap_rollup(laps: DataFrame, telemetry: DataFrame) -> DataFrame:

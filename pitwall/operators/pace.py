@@ -99,6 +99,34 @@ def car_performance(laps: DataFrame) -> DataFrame:
     )
 
 
+def car_window_columns(min_fit_laps: int = 8, window_laps=(5, 15), min_window_laps: int = 5, min_r2: float = 0.4,
+                       min_sector_laps: int = 5, min_age_laps: int = 5) -> dict[str, F.Column]:
+    """Per-car statistics as window aggregates over prepared timing rows (one shuffle by car).
+
+    Same definitions as :func:`tire_degradation`, :func:`sector_degradation`
+    and :func:`tire_age_consistency`, attached to every row of the car.
+    """
+    car = Window.partitionBy(*CAR)
+    t, x = F.col("t"), F.col("lap_number")
+    n = F.count("*").over(car)
+    lo, hi = window_laps
+    in_window = F.count(F.when(x.between(lo, hi), 1)).over(car)
+    slope = F.regr_slope(t, x).over(car)
+    r2 = F.regr_r2(t, x).over(car)
+    y_const = F.min(t).over(car) == F.max(t).over(car)
+    good = slope.isNotNull() & ~y_const & (F.coalesce(r2, F.lit(0.0)) > min_r2)
+    qualifies = (n >= min_fit_laps) & (in_window >= min_window_laps) & (n >= 5)
+    cols = {"tire_degradation_rate": F.when(qualifies, F.when(good, slope).otherwise(F.lit(0.0))).cast("double")}
+    for i in (1, 2, 3):
+        cols[f"s{i}_seconds_degradation"] = F.when(
+            n >= min_sector_laps, F.regr_slope(F.col(f"sector_{i}"), x).over(car)
+        ).cast("double")
+    enough = n >= min_age_laps
+    cols["performance_consistency"] = F.when(enough, F.stddev_pop(t).over(car))
+    cols["tire_age_nonlinear"] = F.when(enough, 0.5 * F.log1p(x.cast("double")))
+    return cols
+
+
 def tire_age_consistency(laps: DataFrame, min_laps: int = 5) -> DataFrame:
     """Per lap: the car's population spread of lap times and ``0.5*ln(1 + lap_number)``.
 

@@ -122,16 +122,16 @@ def car_lap_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def lap_telemetry_features(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """Per timing row: g-force and speed/gear statistics of the same car's samples on that lap.
+def car_lap_telemetry(telemetry: DataFrame) -> DataFrame:
+    """Per (track, car number, lap): g-force and speed/gear statistics, keyed for a join to timing rows.
 
-    One aggregate over telemetry feeds both the g-force and the speed/gear
-    features; the timing table is left-joined to it by (track, number, lap).
+    The lap key is named ``raw_lap_number``: timing rows match on their lap
+    number as written (a NULL lap matches nothing).
     """
-    per_car = car_lap_partials(vehicle_lap_partials(telemetry)).select(
+    return car_lap_partials(vehicle_lap_partials(telemetry)).select(
         "track",
         "number",
-        F.col("lap").alias("lap_number"),
+        F.col("lap").alias("raw_lap_number"),
         (F.col("sum_y0") / F.col("n")).alias("lateral_g_mean"),
         F.sqrt(_sample_var(F.col("n"), F.col("sum_y0"), F.col("sq_y0"))).alias("lateral_g_std"),
         (F.col("sum_x0") / F.col("n")).alias("longitudinal_g_mean"),
@@ -139,8 +139,18 @@ def lap_telemetry_features(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
         F.sqrt(_sample_var(F.col("n"), F.col("sum_s0"), F.col("sq_s0"))).alias("telemetry_speed_std"),
         (F.col("sum_g0") / F.col("n")).alias("avg_gear"),
     )
-    keyed = laps.select("row_ord", "track", car_number(laps).alias("number"), "lap_number")
-    return keyed.join(per_car, ["track", "number", "lap_number"], "left")
+
+
+def lap_telemetry_features(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Per timing row: g-force and speed/gear statistics of the same car's samples on that lap.
+
+    One aggregate over telemetry feeds both the g-force and the speed/gear
+    features; the timing table is left-joined to it by (track, number, lap).
+    """
+    keyed = laps.select("row_ord", "track", car_number(laps).alias("number"), F.col("lap_number").alias("raw_lap_number"))
+    return keyed.join(car_lap_telemetry(telemetry), ["track", "number", "raw_lap_number"], "left").withColumnRenamed(
+        "raw_lap_number", "lap_number"
+    )
 
 
 def lap_gforce(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
