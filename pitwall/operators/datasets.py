@@ -23,6 +23,7 @@ from pitwall.operators.race import competitive_position, pit_patterns, strategy_
 from pitwall.operators.stints import STINT, stint_driving_style, stint_features, stint_targets
 from pitwall.operators.telemetry import VEHICLE_LAP, gear_changes, lap_telemetry_match
 from pitwall.operators.weather import track_conditions, weather_physics
+from pitwall.session import materialize
 
 TIRE_FEATURES = [
     "lap_time_degradation_slope",
@@ -220,9 +221,9 @@ def strategy_training_set(results: DataFrame, laps: DataFrame, weather: DataFram
 
 def weather_training_set(laps: DataFrame, weather: DataFrame, telemetry: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per weather-matched lap: 20 weather features and the weather-impact label."""
-    cw = clean_weather(weather)
-    stamped = lap_timestamps(laps, calendar, cw)
-    nearest = nearest_weather(stamped, cw)
+    cw = materialize(clean_weather(weather))
+    stamped = materialize(lap_timestamps(laps, calendar, cw))
+    nearest = materialize(nearest_weather(stamped, cw))
     labels = weather_label(laps, weather, calendar, cleaned_weather=cw, stamped=stamped, matched=nearest)
     matched = nearest.select("row_ord", "track", "lap_ts_utc", "weather_row_ord")
     obs = cw.select(

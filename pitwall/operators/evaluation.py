@@ -74,14 +74,18 @@ def evaluate_strategy(scored: DataFrame, label: str = "strategy", probabilities:
         F.forall(F.map_values(F.col(probabilities)), lambda v: (v >= 0) & (v <= 1)), 1.0
     ).otherwise(0.0)
     per_row = scored.select(label, known.alias("_k"), probs_ok.alias("_p"))
-    overall = per_row.agg(F.avg("_k").alias("known_share"), F.avg("_p").alias("prob_share"))
-    counts = per_row.groupBy(label).agg(F.count("*").alias("rows"))
-    return counts.crossJoin(overall).select(
+    counts = per_row.groupBy(label).agg(F.count("*").alias("rows"), F.sum("_k").alias("_k"), F.sum("_p").alias("_p"))
+    # one row per class: the overall shares are sums over this tiny table
+    everything = Window.partitionBy(F.lit(1))
+    total = F.sum("rows").over(everything)
+    known_share = F.sum("_k").over(everything) / total
+    prob_share = F.sum("_p").over(everything) / total
+    return counts.select(
         label,
         "rows",
-        (F.col("known_share") + 0.5 * F.col("prob_share")).alias("validity"),
-        "known_share",
-        "prob_share",
+        (known_share + 0.5 * prob_share).alias("validity"),
+        known_share.alias("known_share"),
+        prob_share.alias("prob_share"),
     )
 
 
@@ -116,12 +120,15 @@ def scorecard(holdout: DataFrame) -> DataFrame:
         "grade",
         F.when(F.col("metric") == "accuracy", grade("accuracy", F.col("value"))).otherwise(grade("r2", F.col("value"))),
     )
-    summary = graded.agg(F.avg((F.col("grade") != "FAILED").cast("double")).alias("success_share"))
+    # one row per (model, target): the summary is a window over this tiny table
+    summary = graded.withColumn(
+        "success_share", F.avg((F.col("grade") != "FAILED").cast("double")).over(Window.partitionBy(F.lit(1)))
+    )
     overall = (
         F.when(F.col("success_share") >= 0.8, "EXCELLENT").when(F.col("success_share") >= 0.6, "GOOD").otherwise(
             "NEEDS IMPROVEMENT"
         )
     )
-    return graded.crossJoin(summary).select(
+    return summary.select(
         "model", "target", "metric", "rows", "value", "grade", "success_share", overall.alias("overall")
     )

@@ -49,3 +49,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/pitwall/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    it is computed once instead of once per branch (and its lineage is cut).
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -59,12 +59,12 @@ def pending_tracks(listing: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def training_progress(listing: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Total, processed and remaining catalog tracks, and percent complete."""
-    cat = track_catalog(listing)
-    done = cat.join(processed_tracks(manifest), "track", "left_semi")
-    total = cat.agg(F.count("*").alias("total_tracks"))
-    proc = done.agg(F.count("*").alias("processed"))
-    return total.crossJoin(proc).select(
+    """Total, processed and remaining catalog tracks, and percent complete (one aggregate)."""
+    done = processed_tracks(manifest).withColumn("_done", F.lit(1))
+    agg = track_catalog(listing).join(done, "track", "left").agg(
+        F.count("*").alias("total_tracks"), F.count("_done").alias("processed")
+    )
+    return agg.select(
         "total_tracks",
         "processed",
         (F.col("total_tracks") - F.col("processed")).alias("remaining"),
