@@ -38,12 +38,12 @@ def parse_iso_utc(c: Column | str) -> Column:
 def _assemble(y: Column, mo: Column, d: Column, h: Column, mi: Column, se: Column) -> Column:
     text = F.format_string(
         "%04d-%02d-%02d %02d:%02d:%02d",
-        y.cast("int"),
-        mo.cast("int"),
-        d.cast("int"),
-        h.cast("int"),
-        mi.cast("int"),
-        se.cast("int"),
+        y.try_cast("int"),
+        mo.try_cast("int"),
+        d.try_cast("int"),
+        h.try_cast("int"),
+        mi.try_cast("int"),
+        se.try_cast("int"),
     )
     return text.try_cast("timestamp_ntz")
 
@@ -56,7 +56,7 @@ def parse_weather_text(c: Column | str, fmt: str) -> Column:
         return F.regexp_extract(s, p, i)
 
     if fmt == "us_12h":
-        h12 = g(US_12H, 4).cast("int")
+        h12 = g(US_12H, 4).try_cast("int")
         pm = F.upper(g(US_12H, 7)) == "PM"
         valid = s.rlike(US_12H) & (h12 >= 1) & (h12 <= 12)
         hour = F.when(h12 == 12, F.when(pm, 12).otherwise(0)).otherwise(F.when(pm, h12 + 12).otherwise(h12))

@@ -27,6 +27,7 @@ from pitwall.functions.timestamps import (
     time_of_day_seconds,
 )
 from pitwall.functions.vehicles import canonical_vehicle_id, vehicle_number
+from pitwall.operators.positions import group_position
 
 CAR = ["track", "number"]
 
@@ -115,12 +116,11 @@ def resolve_lap_keys(laps: DataFrame) -> DataFrame:
             "bigint"
         ),
     )
-    pos = F.row_number().over(Window.partitionBy(*CAR).orderBy("row_ord"))
-    return keyed.select(
+    return group_position(keyed, CAR, "row_ord", "_pos").select(
         "row_ord",
         "track",
         "number",
-        F.coalesce(F.col("lap_number"), pos).cast("bigint").alias("lap_number"),
+        F.coalesce(F.col("lap_number"), F.col("_pos") + 1).cast("bigint").alias("lap_number"),
     )
 
 
@@ -271,8 +271,11 @@ def clean_weather(weather: DataFrame, anchor: str = WEATHER_ANCHOR, spacing_seco
         src = src.when(F.col(f"_has_{f}") == 1, F.lit(f))
     flags = flags.select("track", src.otherwise(F.lit("position")).alias("_source"))
     joined = cand.join(flags, "track", "left")
-    pos = F.row_number().over(Window.partitionBy("track").orderBy("row_ord")) - 1
-    by_position = add_seconds(F.lit(anchor).cast("timestamp_ntz"), pos * float(spacing_seconds))
+    # only tracks without any time source need file-order positions
+    timed = joined.where(F.col("_source") != "position").withColumn("_pos", F.lit(None).cast("bigint"))
+    positioned = group_position(joined.where(F.col("_source") == "position"), ["track"], "row_ord", "_pos")
+    joined = timed.unionByName(positioned)
+    by_position = add_seconds(F.lit(anchor).cast("timestamp_ntz"), F.col("_pos") * float(spacing_seconds))
     ts = F.when(F.col("_source") == "epoch", F.col("_epoch"))
     for f in WEATHER_TEXT_FORMATS:
         ts = ts.when(F.col("_source") == f, F.col(f"_{f}"))
@@ -331,19 +334,24 @@ def lap_timestamps(laps: DataFrame, calendar: DataFrame, clean_weather_df: DataF
         )
     )
     day = F.col("_date").cast("timestamp_ntz")
-    pos = F.row_number().over(Window.partitionBy("track").orderBy("row_ord")) - 1
     local = (
         F.when(F.col("_has_hour") == 1, add_seconds(day, time_of_day_seconds("hour")))
         .when(
             F.col("_has_elapsed") == 1,
             add_seconds(day, F.lit(float(RACE_START_LOCAL_SECONDS)) + duration_seconds("elapsed", None)),
         )
-        .otherwise(add_seconds(day, F.lit(float(RACE_START_LOCAL_SECONDS)) + pos * float(POSITION_SPACING_SECONDS)))
+        .otherwise(
+            add_seconds(day, F.lit(float(RACE_START_LOCAL_SECONDS)) + F.col("_pos") * float(POSITION_SPACING_SECONDS))
+        )
     )
     utc = F.timestamp_add("MINUTE", -F.col("_offset").cast("bigint"), local)
+    dated = laps.select("row_ord", "track", "hour", "elapsed").join(dates, "track", "left")
+    # only tracks with neither clock column need file-order positions
+    by_clock = F.coalesce((F.col("_has_hour") == 1) | (F.col("_has_elapsed") == 1), F.lit(False))
+    timed = dated.where(by_clock).withColumn("_pos", F.lit(None).cast("bigint"))
+    positioned = group_position(dated.where(~by_clock), ["track"], "row_ord", "_pos")
     return (
-        laps.select("row_ord", "track", "hour", "elapsed")
-        .join(dates, "track", "left")
+        timed.unionByName(positioned)
         .select("row_ord", "track", utc.alias("lap_ts_utc"))
         .where(F.col("lap_ts_utc").isNotNull())
     )
