@@ -27,6 +27,20 @@ def clean_laps(spark, root):
     return cleaning.clean_laps(_t(spark, root, "laps"))
 
 
+def pace_drop(spark, root):
+    """Per lap: seconds lost to the car's fastest lap, and the car's lap-time consistency."""
+    return cleaning.clean_laps(_t(spark, root, "laps")).select(
+        "row_ord", "track", "number", "lap_number", "lap_time_seconds", "performance_drop", "consistency"
+    )
+
+
+def conform_schema(spark, root):
+    """Weather observations conformed to the declared schema: types coerced, defaults filled."""
+    from pitwall.sources.conform import conform
+
+    return conform(_t(spark, root, "weather"), "weather")
+
+
 def parse_duration_columns(spark, root):
     """Timing-table duration texts in seconds."""
     return cleaning.parse_duration_columns(_t(spark, root, "laps"))
