@@ -1,9 +1,10 @@
 """Cleaning of the four raw race tables and the keys that tie them together.
 
 Every operator keeps one output row per kept input row (repeated lines are
-separate rows) and is keyed by ``row_ord``.  Per-car windows are bounded by
-race length; per-track choices are aggregated first and joined back, so no
-operator ever buffers a whole track of telemetry in one task.
+separate rows) and is keyed by ``row_ord``.  Per-car and per-track
+statistics are aggregated first and joined back, and file-order positions
+are numbered over range partitions, so no operator holds a whole car or
+track in one task.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pitwall.functions.timestamps import (
     time_of_day_seconds,
 )
 from pitwall.functions.vehicles import canonical_vehicle_id, vehicle_number
+from pitwall.operators.groups import attach_group_aggregates
 from pitwall.operators.positions import group_position
 
 CAR = ["track", "number"]
@@ -71,10 +73,10 @@ def clean_laps(laps: DataFrame) -> DataFrame:
 
     ``performance_drop`` = lap seconds minus the car's fastest lap;
     ``consistency`` = the car's sample standard deviation of lap seconds
-    (0 for a single lap).  One shuffle by car computes both.
+    (0 for a single lap).  Both are partial aggregates per car joined back.
     """
-    car = Window.partitionBy(*CAR)
     p = prepared_laps(laps)
+    p = attach_group_aggregates(p, CAR, F.min("t").alias("_best"), F.stddev_samp("t").alias("_sd"))
     return p.select(
         "row_ord",
         "track",
@@ -83,8 +85,8 @@ def clean_laps(laps: DataFrame) -> DataFrame:
         F.col("t").alias("lap_time_seconds"),
         F.coalesce(F.col("kph"), F.lit(0.0)).alias("kph"),
         F.coalesce(F.col("top_speed"), F.lit(0.0)).alias("top_speed"),
-        (F.col("t") - F.min("t").over(car)).alias("performance_drop"),
-        F.coalesce(F.stddev_samp("t").over(car), F.lit(0.0)).alias("consistency"),
+        (F.col("t") - F.col("_best")).alias("performance_drop"),
+        F.coalesce(F.col("_sd"), F.lit(0.0)).alias("consistency"),
     )
 
 

@@ -102,17 +102,21 @@ def lap_feature_table(t: RaceTables) -> tuple[DataFrame, DataFrame]:
     """One wide enriched row per timing row for every track, plus the per-car strategy summary.
 
     All per-car statistics (degradation fits, sector slopes, lap-time spread)
-    are window aggregates over one shuffle of the timing rows by car; per-lap
+    are partial aggregates, one small row per car joined back; per-lap
     telemetry statistics join on (track, number, lap); per-track summaries
     are small and joined last.  The row count equals the timing table's.
     """
     from pitwall.operators.fuel import fuel_proxy_columns
-    from pitwall.operators.pace import car_window_columns
+    from pitwall.operators.pace import car_statistics, tire_age_term
     from pitwall.operators.telemetry import car_lap_telemetry
 
     laps = t.laps
     p = prepared_laps(laps).withColumns(fuel_proxy_columns())
-    p = p.withColumns(car_window_columns())
+    stats = car_statistics(p).withColumnsRenamed({"track": "_c_track", "number": "_c_number"})
+    same_car = F.col("track").eqNullSafe(F.col("_c_track")) & F.col("number").eqNullSafe(F.col("_c_number"))
+    p = p.join(stats, same_car, "left").withColumn(
+        "tire_age_nonlinear", F.when(F.col("_age_ok"), tire_age_term(F.col("lap_number")))
+    )
     tel = car_lap_telemetry(t.telemetry)
     over = overtaking_potential(laps)
     wimpact = session_weather_impact(t.weather, laps)

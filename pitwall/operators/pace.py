@@ -7,12 +7,14 @@ is lap seconds from :func:`pitwall.operators.cleaning.prepared_laps`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.formulas import share
 from pitwall.functions.tracks import track_constant
 from pitwall.operators.cleaning import CAR, prepared_laps, result_position
+from pitwall.operators.groups import attach_group_aggregates
+from pitwall.operators.positions import group_position
 
 
 def _fit_terms(y: str, x: str = "lap_number"):
@@ -99,32 +101,40 @@ def car_performance(laps: DataFrame) -> DataFrame:
     )
 
 
-def car_window_columns(min_fit_laps: int = 8, window_laps=(5, 15), min_window_laps: int = 5, min_r2: float = 0.4,
-                       min_sector_laps: int = 5, min_age_laps: int = 5) -> dict[str, F.Column]:
-    """Per-car statistics as window aggregates over prepared timing rows (one shuffle by car).
+def car_statistics(p: DataFrame, min_fit_laps: int = 8, window_laps=(5, 15), min_window_laps: int = 5,
+                   min_r2: float = 0.4, min_sector_laps: int = 5, min_age_laps: int = 5) -> DataFrame:
+    """Per-car degradation fits and lap-time spread of prepared timing rows, one row per car.
 
     Same definitions as :func:`tire_degradation`, :func:`sector_degradation`
-    and :func:`tire_age_consistency`, attached to every row of the car.
+    and :func:`tire_age_consistency`; ``_age_ok`` says whether the car has
+    enough rows for the tire-age terms.  All are partial aggregates.
     """
-    car = Window.partitionBy(*CAR)
     t, x = F.col("t"), F.col("lap_number")
-    n = F.count("*").over(car)
     lo, hi = window_laps
-    in_window = F.count(F.when(x.between(lo, hi), 1)).over(car)
-    slope = F.regr_slope(t, x).over(car)
-    r2 = F.regr_r2(t, x).over(car)
-    y_const = F.min(t).over(car) == F.max(t).over(car)
-    good = slope.isNotNull() & ~y_const & (F.coalesce(r2, F.lit(0.0)) > min_r2)
-    qualifies = (n >= min_fit_laps) & (in_window >= min_window_laps) & (n >= 5)
-    cols = {"tire_degradation_rate": F.when(qualifies, F.when(good, slope).otherwise(F.lit(0.0))).cast("double")}
-    for i in (1, 2, 3):
-        cols[f"s{i}_seconds_degradation"] = F.when(
-            n >= min_sector_laps, F.regr_slope(F.col(f"sector_{i}"), x).over(car)
-        ).cast("double")
-    enough = n >= min_age_laps
-    cols["performance_consistency"] = F.when(enough, F.stddev_pop(t).over(car))
-    cols["tire_age_nonlinear"] = F.when(enough, 0.5 * F.log1p(x.cast("double")))
-    return cols
+    agg = p.groupBy(*CAR).agg(
+        F.count("*").alias("_n"),
+        F.count_if(x.between(lo, hi)).alias("_in_window"),
+        F.regr_slope(t, x).alias("_slope"),
+        F.regr_r2(t, x).alias("_r2"),
+        (F.min(t) == F.max(t)).alias("_y_const"),
+        *[F.regr_slope(F.col(f"sector_{i}"), x).alias(f"_s{i}") for i in (1, 2, 3)],
+        F.stddev_pop(t).alias("_sd_pop"),
+    )
+    n = F.col("_n")
+    good = F.col("_slope").isNotNull() & ~F.col("_y_const") & (F.coalesce(F.col("_r2"), F.lit(0.0)) > min_r2)
+    qualifies = (n >= min_fit_laps) & (F.col("_in_window") >= min_window_laps) & (n >= 5)
+    return agg.select(
+        *CAR,
+        F.when(qualifies, F.when(good, F.col("_slope")).otherwise(F.lit(0.0))).cast("double").alias("tire_degradation_rate"),
+        *[F.when(n >= min_sector_laps, F.col(f"_s{i}")).cast("double").alias(f"s{i}_seconds_degradation") for i in (1, 2, 3)],
+        F.when(n >= min_age_laps, F.col("_sd_pop")).alias("performance_consistency"),
+        (n >= min_age_laps).alias("_age_ok"),
+    )
+
+
+def tire_age_term(lap_number: F.Column) -> F.Column:
+    """Nonlinear tire-age term ``0.5*ln(1 + lap_number)``."""
+    return 0.5 * F.log1p(lap_number.cast("double"))
 
 
 def tire_age_consistency(laps: DataFrame, min_laps: int = 5) -> DataFrame:
@@ -133,12 +143,12 @@ def tire_age_consistency(laps: DataFrame, min_laps: int = 5) -> DataFrame:
     Both are NULL for cars with fewer than ``min_laps`` rows.
     """
     p = prepared_laps(laps)
-    car = Window.partitionBy(*CAR)
-    enough = F.count("*").over(car) >= min_laps
+    p = attach_group_aggregates(p, CAR, F.count("*").alias("_n"), F.stddev_pop("t").alias("_sd"))
+    enough = F.col("_n") >= min_laps
     return p.select(
         "row_ord",
-        F.when(enough, F.stddev_pop("t").over(car)).alias("performance_consistency"),
-        F.when(enough, 0.5 * F.log1p(F.col("lap_number").cast("double"))).alias("tire_age_nonlinear"),
+        F.when(enough, F.col("_sd")).alias("performance_consistency"),
+        F.when(enough, tire_age_term(F.col("lap_number"))).alias("tire_age_nonlinear"),
     )
 
 
@@ -147,16 +157,17 @@ def baseline_pace(laps: DataFrame, fraction: float = 0.4, min_fastest: int = 2)
 
     With ``n`` rows: the mean when ``n < 3``, else the median of the
     ``max(min_fastest, floor(fraction*n))`` smallest lap times.  The median is
-    read off the sorted rank, so no percentile buffer is needed.
+    read off the rank, so no percentile buffer is needed.
     """
     p = prepared_laps(laps) if "t" not in laps.columns else laps
-    car = Window.partitionBy(*CAR)
-    ranked = p.select(
-        *CAR,
-        "t",
-        F.count("*").over(car).alias("_n"),
-        F.row_number().over(car.orderBy("t")).alias("_rk"),
-    ).withColumn("_k", F.greatest(F.lit(min_fastest), F.floor(F.col("_n") * fraction)).cast("bigint"))
+    counted = attach_group_aggregates(p.select(*CAR, "t"), CAR, F.count("*").alias("_n"))
+    # rank by lap time over range partitions: a car with very many laps is spread over many tasks;
+    # tied lap times may take either rank, which leaves the value at every rank unchanged
+    ranked = (
+        group_position(counted, CAR, "t", "_pos")
+        .withColumn("_rk", F.col("_pos") + 1)
+        .withColumn("_k", F.greatest(F.lit(min_fastest), F.floor(F.col("_n") * fraction)).cast("bigint"))
+    )
     mid_lo = F.floor((F.col("_k") + 1) / 2)
     mid_hi = F.floor(F.col("_k") / 2) + 1
     picked = ranked.where((F.col("_n") < 3) | (F.col("_rk") == mid_lo) | (F.col("_rk") == mid_hi))
