@@ -16,7 +16,7 @@ from pitwall.functions.durations import duration_seconds
 from pitwall.functions.tracks import track_constant
 from pitwall.operators.cleaning import CAR, car_number, clean_weather, lap_timestamps, prepared_laps
 from pitwall.operators.features import weather_label
-from pitwall.operators.fuel import fuel_label, matched_lap_rollup
+from pitwall.operators.fuel import labelled_rollup, matched_lap_rollup
 from pitwall.operators.matching import nearest_weather
 from pitwall.operators.pace import car_performance
 from pitwall.operators.race import competitive_position, pit_patterns, strategy_label
@@ -164,9 +164,8 @@ def tire_training_set(laps: DataFrame, telemetry: DataFrame, weather: DataFrame)
 
 def fuel_training_set(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     """One row per matched telemetry lap: 18 fuel features and the fuel-use label."""
-    m = matched_lap_rollup(laps, telemetry)
+    m = labelled_rollup(matched_lap_rollup(laps, telemetry))
     gears = gear_changes(telemetry)
-    label = fuel_label(laps, telemetry).select(*VEHICLE_LAP, FUEL_LABEL)
     t = duration_seconds("lap_time", 0.0)
     secs = [
         F.when(~F.col(f"s{i}").isNull() & (F.trim(F.col(f"s{i}")) != ""), duration_seconds(f"s{i}", None)).otherwise(
@@ -191,7 +190,6 @@ def fuel_training_set(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     return (
         m.withColumns(cols)
         .join(gears, VEHICLE_LAP, "left")
-        .join(label, VEHICLE_LAP, "inner")
         .select(*VEHICLE_LAP, *[F.col(c).cast("double").alias(c) for c in FUEL_FEATURES], F.col(FUEL_LABEL).cast("double"))
     )
 

@@ -59,9 +59,13 @@ def fuel_estimate(avg_speed, abs_accx, avg_gear, top_speed) -> F.Column:
 
 def fuel_label(laps: DataFrame, telemetry: DataFrame, lo: float = 1.0, hi: float = 6.0) -> DataFrame:
     """Estimated litres per matched telemetry lap, clamped and unclamped."""
-    m = matched_lap_rollup(laps, telemetry)
+    return labelled_rollup(matched_lap_rollup(laps, telemetry), lo, hi).select(*VEHICLE_LAP, "raw_litres", "litres_per_lap")
+
+
+def labelled_rollup(matched: DataFrame, lo: float = 1.0, hi: float = 6.0) -> DataFrame:
+    """Matched lap rollups with the fuel label added (``raw_litres`` and clamped ``litres_per_lap``)."""
     raw = fuel_estimate(F.col("avg_speed"), F.col("avg_longitudinal_accel"), F.col("avg_gear"), F.col("top_speed"))
-    return m.select(*VEHICLE_LAP, raw.alias("raw_litres"), clamp(raw, lo, hi).alias("litres_per_lap"))
+    return matched.withColumns({"raw_litres": raw, "litres_per_lap": clamp(raw, lo, hi)})
 
 
 def heuristic_fuel(avg_speed, lap_time, accel) -> F.Column:
