@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.timestamps import epoch_seconds
 from pitwall.functions.vehicles import canonical_vehicle_id, vehicle_number
 from pitwall.operators.cleaning import car_number, clean_telemetry
 
@@ -42,27 +41,31 @@ def lap_telemetry_rollup(telemetry: DataFrame, min_samples: int = 5) -> DataFram
     )
 
 
-def gear_changes(telemetry: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+def gear_changes(telemetry: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per vehicle lap: total gear movement between consecutive samples in time order.
 
-    The sum of absolute differences is split into time buckets so that no
-    single window partition holds a whole (possibly huge) vehicle lap: the
-    differences inside each bucket come from a window over that bucket, and
-    the step between consecutive buckets from each bucket's first and last
-    sample.  The result equals one ordered pass over the lap.
+    Samples are range-partitioned on (vehicle lap, time, row), so a vehicle
+    lap, or a burst of samples sharing one time, is cut into evenly sized
+    slices over many tasks.  The differences inside each slice come from a
+    window over that slice, and the step between consecutive slices from
+    each slice's first and last sample.  The result equals one ordered pass
+    over the lap.
     """
     t = clean_telemetry(telemetry).select(*VEHICLE_LAP, "ts", "row_ord", "gear")
-    t = t.withColumn("_bucket", F.floor(epoch_seconds(F.col("ts")) / bucket_seconds))
-    key = [*VEHICLE_LAP, "_bucket"]
-    w = Window.partitionBy(*key).orderBy("ts", "row_ord")
-    inner = t.withColumn("_d", F.abs(F.col("gear") - F.lag("gear").over(w)))
-    per_bucket = inner.groupBy(*key).agg(
+    n = partitions or int(telemetry.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["ts", "row_ord"]
+    sliced = t.repartitionByRange(n, *VEHICLE_LAP, *order).withColumn("_slice", F.spark_partition_id())
+    key = [*VEHICLE_LAP, "_slice"]
+    w = Window.partitionBy(*key).orderBy(*order)
+    inner = sliced.withColumn("_d", F.abs(F.col("gear") - F.lag("gear").over(w)))
+    per_slice = inner.groupBy(*key).agg(
         F.coalesce(F.sum("_d"), F.lit(0)).alias("_inner"),
         F.min(F.struct("ts", "row_ord", "gear")).getField("gear").alias("_first"),
         F.max(F.struct("ts", "row_ord", "gear")).getField("gear").alias("_last"),
     )
-    wb = Window.partitionBy(*VEHICLE_LAP).orderBy("_bucket")
-    joined = per_bucket.withColumn(
+    # one row per (vehicle lap, slice): a lap has at most as many rows here as there are slices
+    wb = Window.partitionBy(*VEHICLE_LAP).orderBy("_slice")
+    joined = per_slice.withColumn(
         "_cross", F.coalesce(F.abs(F.col("_first") - F.lag("_last").over(wb)), F.lit(0))
     )
     return joined.groupBy(*VEHICLE_LAP).agg(

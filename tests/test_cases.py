@@ -77,15 +77,15 @@ def _ts(sec):
     return (dt.datetime(2024, 1, 1, 12, 0, 0) + dt.timedelta(seconds=sec)).strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"
 
 
-def test_gear_changes_and_buckets(spark):
+def test_gear_changes_and_slices(spark):
     gears = [2, 5, 5, 3, 4]
     rows = [
         {"row_ord": i, "track": "t", "timestamp": _ts(i * 50), "vehicle_id": "GR86-001-000", "lap": 1, "gear": g}
         for i, g in enumerate(gears)
     ]
     df = B.telemetry(spark, rows)
-    for bucket in (1, 60, 3600):
-        assert telemetry.gear_changes(df, bucket_seconds=bucket).collect()[0].gear_changes == 6
+    for slices in (1, 3, 17):
+        assert telemetry.gear_changes(df, partitions=slices).collect()[0].gear_changes == 6
 
 
 def test_gear_changes_match_brute_force(spark):
@@ -106,8 +106,9 @@ def test_gear_changes_match_brute_force(spark):
     for k, v in by_key.items():
         v.sort()
         expected[k] = sum(abs(a[2] - b[2]) for a, b in zip(v[1:], v[:-1]))
-    got = {(r.vehicle_id, r.lap): r.gear_changes for r in telemetry.gear_changes(df, bucket_seconds=30).collect()}
-    assert got == expected
+    for slices in (1, 5, 31):
+        got = {(r.vehicle_id, r.lap): r.gear_changes for r in telemetry.gear_changes(df, partitions=slices).collect()}
+        assert got == expected
 
 
 def test_nearest_lap(spark):
