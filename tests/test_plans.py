@@ -35,3 +35,15 @@ def test_telemetry_never_windowed_by_car(spark):
     plan = plan_text(jobs.lap_telemetry_rollup(spark, str(data_dir() / "sf0.001")))
     assert "Window" not in plan
     assert "HashAggregate" in plan
+
+
+@pytest.mark.parametrize("name", ["clean_laps", "pace_drop", "tire_age_consistency", "lap_feature_table"])
+def test_car_statistics_are_aggregates_not_windows(spark, name):
+    plan = plan_text(getattr(jobs, name)(spark, str(data_dir() / "sf0.001")))
+    assert "Window" not in plan
+    assert "HashAggregate" in plan
+
+
+def test_weather_matching_is_range_partitioned(spark):
+    plan = plan_text(jobs.nearest_weather(spark, str(data_dir() / "sf0.001")))
+    assert "rangepartitioning" in plan.lower()
