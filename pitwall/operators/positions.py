@@ -23,14 +23,18 @@ _PID = "_pos_pid"
 _MID = "_pos_mid"
 
 
-def group_position(df: DataFrame, group: list[str], key: str, name: str, partitions: int | None = None) -> DataFrame:
+def group_position(
+    df: DataFrame, group: list[str], key: str | list[str], name: str, partitions: int | None = None
+) -> DataFrame:
     """Add ``name``: the 0-based position of each row among its group's rows ordered by ``key``.
 
-    ``key`` must be unique within a group (ties would be numbered in an
-    arbitrary but fixed order).  NULL group values form their own group.
+    ``key`` (one column or several) should be unique within a group; tied
+    rows are numbered in an arbitrary order.  NULL group values form their
+    own group.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *group, key).sortWithinPartitions(*group, key)
+    ranged = df.repartitionByRange(n, *group, *keys).sortWithinPartitions(*group, *keys)
     # the low 33 bits of the id count rows in partition order; the partition id is the range slice
     tagged = ranged.withColumns({_PID: F.spark_partition_id(), _MID: F.monotonically_increasing_id()})
     pieces = tagged.groupBy(_PID, *group).agg(F.count("*").alias("_pos_n"), F.min(_MID).alias("_pos_first"))

@@ -3,18 +3,24 @@
 A stint starts at every timing row (cars ordered by lap number, then file
 order) that has at least six rows after it, and covers that row and the
 next four; the following up-to-five rows give the degradation targets.
-Frames are ``rowsBetween`` windows over one car, so each stint is computed
-in a single pass without a self-join.
+
+Each car's rows are numbered over range partitions, then every row is
+copied to the (at most ten) stints whose frames hold it and the stints are
+plain grouped aggregates keyed by (car, first position).  Work is linear in
+the rows, and no task holds more than one stint's rows per key, however many
+laps one car has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.formulas import clamp
 from pitwall.functions.vehicles import canonical_vehicle_id
 from pitwall.operators.cleaning import CAR, prepared_laps
+from pitwall.operators.groups import attach_group_aggregates
+from pitwall.operators.positions import group_position
 from pitwall.operators.telemetry import vehicle_lap_partials
 
 STINT = ["track", "number", "start_row_ord"]
@@ -22,82 +28,95 @@ STINT_LENGTH = 5
 MIN_FOLLOWING = 2
 
 
-def _stint_frames(laps: DataFrame, length: int = STINT_LENGTH):
-    p = prepared_laps(laps)
-    ordered = Window.partitionBy(*CAR).orderBy("lap_number", "row_ord")
-    cur = ordered.rowsBetween(0, length - 1)
-    nxt = ordered.rowsBetween(length, 2 * length - 1)
-    after = ordered.rowsBetween(1, Window.unboundedFollowing)
-    return p, cur, nxt, after
+def _stint_copies(laps: DataFrame, frames: int, length: int = STINT_LENGTH) -> DataFrame:
+    """Prepared rows copied to each kept stint whose first ``frames * length`` rows hold them.
+
+    ``_start`` is the stint's first position in the car, ``_off`` the row's
+    offset from it (``_off < length`` is the stint itself, the next ``length``
+    rows are the following frame).
+    """
+    p = attach_group_aggregates(prepared_laps(laps), CAR, F.count("*").alias("_n"))
+    p = group_position(p, CAR, ["lap_number", "row_ord"], "_i")
+    e = p.withColumn("_off", F.explode(F.sequence(F.lit(0), F.lit(frames * length - 1)))).withColumn(
+        "_start", F.col("_i") - F.col("_off")
+    )
+    rows_after = F.col("_n") - 1 - F.col("_start")
+    return e.where((F.col("_start") >= 0) & (rows_after >= length + MIN_FOLLOWING - 1))
+
+
+def _in_stint(c: F.Column, length: int = STINT_LENGTH) -> F.Column:
+    return F.when(F.col("_off") < length, c)
 
 
-def _keep_stints(df: DataFrame, length: int = STINT_LENGTH) -> DataFrame:
-    return df.where(F.col("_after") >= length + MIN_FOLLOWING - 1)
+def _in_next(c: F.Column, length: int = STINT_LENGTH) -> F.Column:
+    return F.when(F.col("_off") >= length, c)
+
+
+def _start_row() -> F.Column:
+    """The stint's first row (offset 0)."""
+    return F.max(F.when(F.col("_off") == 0, F.col("row_ord"))).alias("start_row_ord")
 
 
 def stint_features(laps: DataFrame) -> DataFrame:
     """Per stint: degradation slopes, fit quality, speeds, improvement and caution shares."""
-    p, cur, _, after = _stint_frames(laps)
+    e = _stint_copies(laps, frames=1)
     t, x = F.col("t"), F.col("lap_number")
-    y_const = F.min(t).over(cur) == F.max(t).over(cur)
-    slope = F.regr_slope(t, x).over(cur)
-    r2 = F.regr_r2(t, x).over(cur)
-    cols = {
-        "_after": F.count("*").over(after),
-        "lap_time_degradation_slope": F.greatest(F.coalesce(slope, F.lit(0.0)), F.lit(0.0)),
-        "lap_time_consistency": F.when(y_const, 0.0).otherwise(F.coalesce(r2, F.lit(0.0))),
-    }
+    aggs = [
+        _start_row(),
+        (F.min(t) == F.max(t)).alias("_y_const"),
+        F.regr_slope(t, x).alias("_slope"),
+        F.regr_r2(t, x).alias("_r2"),
+        F.var_pop(t).alias("lap_time_variance"),
+        F.avg(F.coalesce(F.col("top_speed"), F.lit(0.0))).alias("avg_top_speed"),
+        F.avg(F.coalesce(F.col("kph"), F.lit(0.0))).alias("avg_kph"),
+        F.avg(F.when(F.col("lap_improvement") > 0, 1.0).otherwise(0.0)).alias("lap_improvement_ratio"),
+        F.avg(F.when(F.col("flag_at_fl").rlike("FCY|SC"), 1.0).otherwise(0.0)).alias("caution_flag_ratio"),
+        F.max("lap_number").alias("cumulative_laps"),
+    ]
     for i in (1, 2, 3):
         s = F.col(f"sector_{i}")
-        all_zero = F.max(F.abs(s)).over(cur) == 0
-        sl = F.greatest(F.coalesce(F.regr_slope(s, x).over(cur), F.lit(0.0)), F.lit(0.0))
-        cols[f"sector_{i}_degradation_slope"] = F.when(all_zero, 0.03).otherwise(sl)
-    var = F.var_pop(t).over(cur)
-    cols.update(
-        {
-            "avg_top_speed": F.avg(F.coalesce(F.col("top_speed"), F.lit(0.0))).over(cur),
-            "avg_kph": F.avg(F.coalesce(F.col("kph"), F.lit(0.0))).over(cur),
-            "lap_improvement_ratio": F.avg(F.when(F.col("lap_improvement") > 0, 1.0).otherwise(0.0)).over(cur),
-            "caution_flag_ratio": F.avg(F.when(F.col("flag_at_fl").rlike("FCY|SC"), 1.0).otherwise(0.0)).over(cur),
-            "lap_time_variance": var,
-            "performance_consistency": 1.0 / (1.0 + var),
-            "stint_length": F.lit(STINT_LENGTH).cast("int"),
-            "cumulative_laps": F.max("lap_number").over(cur),
-        }
-    )
-    out = _keep_stints(p.withColumns(cols)).withColumn("start_row_ord", F.col("row_ord"))
-    return out.select(
+        aggs += [(F.max(F.abs(s)) == 0).alias(f"_zero{i}"), F.regr_slope(s, x).alias(f"_sl{i}")]
+    g = e.groupBy(*CAR, "_start").agg(*aggs)
+    var = F.col("lap_time_variance")
+    return g.select(
         *STINT,
-        "lap_time_degradation_slope",
-        "lap_time_consistency",
-        "sector_1_degradation_slope",
-        "sector_2_degradation_slope",
-        "sector_3_degradation_slope",
+        F.greatest(F.coalesce(F.col("_slope"), F.lit(0.0)), F.lit(0.0)).alias("lap_time_degradation_slope"),
+        F.when(F.col("_y_const"), 0.0).otherwise(F.coalesce(F.col("_r2"), F.lit(0.0))).alias("lap_time_consistency"),
+        *[
+            F.when(F.col(f"_zero{i}"), 0.03)
+            .otherwise(F.greatest(F.coalesce(F.col(f"_sl{i}"), F.lit(0.0)), F.lit(0.0)))
+            .alias(f"sector_{i}_degradation_slope")
+            for i in (1, 2, 3)
+        ],
         "avg_top_speed",
         "avg_kph",
         "lap_improvement_ratio",
         "caution_flag_ratio",
-        "lap_time_variance",
-        "performance_consistency",
-        "stint_length",
+        var,
+        (1.0 / (1.0 + var)).alias("performance_consistency"),
+        F.lit(STINT_LENGTH).cast("int").alias("stint_length"),
         "cumulative_laps",
     )
 
 
 def stint_targets(laps: DataFrame) -> DataFrame:
     """Per stint: change of mean sector and lap times over the following up-to-five rows, per row."""
-    p, cur, nxt, after = _stint_frames(laps)
-    m = F.count("*").over(nxt)
-    cols = {"_after": F.count("*").over(after), "_m": m}
+    e = _stint_copies(laps, frames=2)
+    aggs = [_start_row(), F.count(_in_next(F.lit(1))).alias("_m")]
     for i in (1, 2, 3):
         s = F.nullif(F.col(f"sector_{i}"), F.lit(0.0))
-        c_mean, n_mean = F.avg(s).over(cur), F.avg(s).over(nxt)
+        aggs += [F.avg(_in_stint(s)).alias(f"_c{i}"), F.avg(_in_next(s)).alias(f"_x{i}")]
+    aggs += [F.avg(_in_stint(F.col("t"))).alias("_ct"), F.avg(_in_next(F.col("t"))).alias("_xt")]
+    g = e.groupBy(*CAR, "_start").agg(*aggs)
+    m = F.col("_m")
+    cols = []
+    for i in (1, 2, 3):
+        c_mean, n_mean = F.col(f"_c{i}"), F.col(f"_x{i}")
         ok = c_mean.isNotNull() & n_mean.isNotNull() & (c_mean > 0)
-        cols[f"degradation_s{i}"] = F.when(ok, clamp((n_mean - c_mean) / m, 0.001, 0.5)).otherwise(0.03)
-    c_t, n_t = F.avg("t").over(cur), F.avg("t").over(nxt)
-    cols["grip_loss_rate"] = F.when((c_t > 0) & (n_t > 0), clamp((n_t - c_t) / m, 0.001, 1.0)).otherwise(0.05)
-    out = _keep_stints(p.withColumns(cols)).withColumn("start_row_ord", F.col("row_ord"))
-    return out.select(*STINT, "degradation_s1", "degradation_s2", "degradation_s3", "grip_loss_rate")
+        cols.append(F.when(ok, clamp((n_mean - c_mean) / m, 0.001, 0.5)).otherwise(0.03).alias(f"degradation_s{i}"))
+    c_t, n_t = F.col("_ct"), F.col("_xt")
+    grip = F.when((c_t > 0) & (n_t > 0), clamp((n_t - c_t) / m, 0.001, 1.0)).otherwise(0.05)
+    return g.select(*STINT, *cols, grip.alias("grip_loss_rate"))
 
 
 # Figures used when no sample of the stint's laps is found.
@@ -117,10 +136,13 @@ def stint_driving_style(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     partials, so every sample counts once per stint without re-scanning
     telemetry.
     """
-    p, cur, _, after = _stint_frames(laps)
-    stints = _keep_stints(
-        p.withColumns({"_after": F.count("*").over(after), "_laps": F.collect_set("lap_number").over(cur)})
-    ).select(*STINT[:2], F.col("row_ord").alias("start_row_ord"), F.explode("_laps").alias("lap"))
+    e = _stint_copies(laps, frames=1)
+    # a stint's five rows name at most five distinct laps
+    stints = (
+        e.groupBy(*CAR, "_start")
+        .agg(_start_row(), F.collect_set("lap_number").alias("_laps"))
+        .select(*STINT, F.explode("_laps").alias("lap"))
+    )
     stints = stints.withColumn("vehicle_id", canonical_vehicle_id("number"))
     parts = vehicle_lap_partials(telemetry).select(
         "track", "vehicle_id", "lap", "n", "sum_abs_y0", "n_brake", "n_gear_mid", "sum_s0", "sq_s0"

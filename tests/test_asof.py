@@ -48,3 +48,29 @@ def test_nearest_weather_matches_brute_force(spark, partitions):
         for r in matching.nearest_weather(lt, wt, max_seconds=600, partitions=partitions).collect()
     }
     assert got == brute_force(laps, obs, 600)
+
+
+def test_stints_of_a_long_car_match_brute_force(spark):
+    import random
+
+    import builders as B
+    from pitwall.operators import stints
+
+    rnd = random.Random(3)
+    rows = B.lap_rows("t", 7, [100 + 0.1 * i + rnd.random() for i in range(60)])
+    # the lap times as written (minutes and seconds to the millisecond)
+    times = [int(r["lap_time"].split(":")[0]) * 60 + float(r["lap_time"].split(":")[1]) for r in rows]
+    laps = B.laps(spark, rows + B.lap_rows("t", 8, [101, 102, 103, 104, 105, 106, 107], start_ord=100))
+    got = {r.start_row_ord: r for r in stints.stint_targets(laps).collect()}
+    feats = {r.start_row_ord: r for r in stints.stint_features(laps).collect()}
+    # car 7: stints start at every lap with at least six laps after it
+    expected_starts = set(range(1, 60 - 6 + 1)) | {100}
+    assert set(got) == expected_starts and set(feats) == expected_starts
+    for start in range(1, 55):
+        cur = times[start - 1:start + 4]
+        nxt = times[start + 4:start + 9]
+        rate = (sum(nxt) / len(nxt) - sum(cur) / len(cur)) / len(nxt)
+        assert got[start].grip_loss_rate == pytest.approx(min(max(rate, 0.001), 1.0), rel=1e-9)
+        mean = sum(cur) / 5
+        assert feats[start].lap_time_variance == pytest.approx(sum((v - mean) ** 2 for v in cur) / 5, rel=1e-9)
+        assert feats[start].cumulative_laps == start + 4
