@@ -25,9 +25,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white space characters of a regular expression's ``\s``: space, tab, newline,
+# vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Trim leading and trailing white space of any kind (spaces, tabs, newlines)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def duration_seconds(c: Column | str, default: float | None = 0.0) -> Column:

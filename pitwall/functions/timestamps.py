@@ -32,7 +32,8 @@ def _c(c):
 def parse_iso_utc(c: Column | str) -> Column:
     """ISO date-time text with optional fraction and trailing ``Z``; NULL if bad."""
     s = strip_ws(_c(c))
-    return F.when(s.rlike(ISO_DATETIME), F.regexp_replace(s, "Z$", "").try_cast("timestamp_ntz"))
+    no_zone = F.when(s.endswith("Z"), s.substr(F.lit(1), F.length(s) - 1)).otherwise(s)
+    return F.when(s.rlike(ISO_DATETIME), no_zone.try_cast("timestamp_ntz"))
 
 
 def _assemble(y: Column, mo: Column, d: Column, h: Column, mi: Column, se: Column) -> Column:
