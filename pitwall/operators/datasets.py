@@ -20,7 +20,7 @@ from pitwall.operators.fuel import labelled_rollup, matched_lap_rollup
 from pitwall.operators.matching import nearest_weather
 from pitwall.operators.pace import car_performance
 from pitwall.operators.race import competitive_position, pit_patterns, strategy_label
-from pitwall.operators.stints import STINT, stint_driving_style, stint_features, stint_targets
+from pitwall.operators.stints import STINT, stint_driving_style, stint_table
 from pitwall.operators.telemetry import VEHICLE_LAP, gear_changes, lap_telemetry_match
 from pitwall.operators.weather import track_conditions, weather_physics
 from pitwall.session import materialize
@@ -141,15 +141,15 @@ def track_code(track: F.Column | str = "track", buckets: int = 100) -> F.Column:
 
 def tire_training_set(laps: DataFrame, telemetry: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per stint: 25 tire features and four degradation labels."""
-    feats = stint_features(laps)
-    style = stint_driving_style(laps, telemetry)
-    targets = stint_targets(laps)
+    # one grouped pass gives features, targets and lap sets; stored once, it feeds both branches
+    table = materialize(stint_table(laps))
+    style = stint_driving_style(laps, telemetry, stint_laps=table.select(*STINT, "laps"))
     cond = track_conditions(weather, laps).select(
         "track", "avg_track_temp", "track_temp_variance", "avg_air_temp", "humidity_level", "pressure_level"
     )
     return (
-        feats.join(style, STINT, "inner")
-        .join(targets, STINT, "inner")
+        table.drop("laps")
+        .join(style, STINT, "inner")
         .join(cond, "track", "left")
         .withColumns(
             {

@@ -57,29 +57,45 @@ def _start_row() -> F.Column:
     return F.max(F.when(F.col("_off") == 0, F.col("row_ord"))).alias("start_row_ord")
 
 
-def stint_features(laps: DataFrame) -> DataFrame:
-    """Per stint: degradation slopes, fit quality, speeds, improvement and caution shares."""
-    e = _stint_copies(laps, frames=1)
-    t, x = F.col("t"), F.col("lap_number")
+def _feature_aggregates() -> list[F.Column]:
+    t, x = _in_stint(F.col("t")), _in_stint(F.col("lap_number"))
     aggs = [
-        _start_row(),
         (F.min(t) == F.max(t)).alias("_y_const"),
         F.regr_slope(t, x).alias("_slope"),
         F.regr_r2(t, x).alias("_r2"),
         F.var_pop(t).alias("lap_time_variance"),
-        F.avg(F.coalesce(F.col("top_speed"), F.lit(0.0))).alias("avg_top_speed"),
-        F.avg(F.coalesce(F.col("kph"), F.lit(0.0))).alias("avg_kph"),
-        F.avg(F.when(F.col("lap_improvement") > 0, 1.0).otherwise(0.0)).alias("lap_improvement_ratio"),
-        F.avg(F.when(F.col("flag_at_fl").rlike("FCY|SC"), 1.0).otherwise(0.0)).alias("caution_flag_ratio"),
-        F.max("lap_number").alias("cumulative_laps"),
+        F.avg(_in_stint(F.coalesce(F.col("top_speed"), F.lit(0.0)))).alias("avg_top_speed"),
+        F.avg(_in_stint(F.coalesce(F.col("kph"), F.lit(0.0)))).alias("avg_kph"),
+        F.avg(_in_stint(F.when(F.col("lap_improvement") > 0, 1.0).otherwise(0.0))).alias("lap_improvement_ratio"),
+        F.avg(_in_stint(F.when(F.col("flag_at_fl").rlike("FCY|SC"), 1.0).otherwise(0.0))).alias("caution_flag_ratio"),
+        F.max(x).alias("cumulative_laps"),
     ]
     for i in (1, 2, 3):
-        s = F.col(f"sector_{i}")
-        aggs += [(F.max(F.abs(s)) == 0).alias(f"_zero{i}"), F.regr_slope(s, x).alias(f"_sl{i}")]
-    g = e.groupBy(*CAR, "_start").agg(*aggs)
+        sec = _in_stint(F.col(f"sector_{i}"))
+        aggs += [(F.max(F.abs(sec)) == 0).alias(f"_zero{i}"), F.regr_slope(sec, x).alias(f"_sl{i}")]
+    return aggs
+
+
+FEATURE_COLUMNS = [
+    "lap_time_degradation_slope",
+    "lap_time_consistency",
+    "sector_1_degradation_slope",
+    "sector_2_degradation_slope",
+    "sector_3_degradation_slope",
+    "avg_top_speed",
+    "avg_kph",
+    "lap_improvement_ratio",
+    "caution_flag_ratio",
+    "lap_time_variance",
+    "performance_consistency",
+    "stint_length",
+    "cumulative_laps",
+]
+
+
+def _feature_columns() -> list[F.Column]:
     var = F.col("lap_time_variance")
-    return g.select(
-        *STINT,
+    return [
         F.greatest(F.coalesce(F.col("_slope"), F.lit(0.0)), F.lit(0.0)).alias("lap_time_degradation_slope"),
         F.when(F.col("_y_const"), 0.0).otherwise(F.coalesce(F.col("_r2"), F.lit(0.0))).alias("lap_time_consistency"),
         *[
@@ -88,26 +104,29 @@ def stint_features(laps: DataFrame) -> DataFrame:
             .alias(f"sector_{i}_degradation_slope")
             for i in (1, 2, 3)
         ],
-        "avg_top_speed",
-        "avg_kph",
-        "lap_improvement_ratio",
-        "caution_flag_ratio",
+        F.col("avg_top_speed"),
+        F.col("avg_kph"),
+        F.col("lap_improvement_ratio"),
+        F.col("caution_flag_ratio"),
         var,
         (1.0 / (1.0 + var)).alias("performance_consistency"),
         F.lit(STINT_LENGTH).cast("int").alias("stint_length"),
-        "cumulative_laps",
-    )
+        F.col("cumulative_laps"),
+    ]
 
 
-def stint_targets(laps: DataFrame) -> DataFrame:
-    """Per stint: change of mean sector and lap times over the following up-to-five rows, per row."""
-    e = _stint_copies(laps, frames=2)
-    aggs = [_start_row(), F.count(_in_next(F.lit(1))).alias("_m")]
+def _target_aggregates() -> list[F.Column]:
+    aggs = [F.count(_in_next(F.lit(1))).alias("_m")]
     for i in (1, 2, 3):
-        s = F.nullif(F.col(f"sector_{i}"), F.lit(0.0))
-        aggs += [F.avg(_in_stint(s)).alias(f"_c{i}"), F.avg(_in_next(s)).alias(f"_x{i}")]
-    aggs += [F.avg(_in_stint(F.col("t"))).alias("_ct"), F.avg(_in_next(F.col("t"))).alias("_xt")]
-    g = e.groupBy(*CAR, "_start").agg(*aggs)
+        sec = F.nullif(F.col(f"sector_{i}"), F.lit(0.0))
+        aggs += [F.avg(_in_stint(sec)).alias(f"_c{i}"), F.avg(_in_next(sec)).alias(f"_x{i}")]
+    return aggs + [F.avg(_in_stint(F.col("t"))).alias("_ct"), F.avg(_in_next(F.col("t"))).alias("_xt")]
+
+
+TARGET_COLUMNS = ["degradation_s1", "degradation_s2", "degradation_s3", "grip_loss_rate"]
+
+
+def _target_columns() -> list[F.Column]:
     m = F.col("_m")
     cols = []
     for i in (1, 2, 3):
@@ -116,7 +135,30 @@ def stint_targets(laps: DataFrame) -> DataFrame:
         cols.append(F.when(ok, clamp((n_mean - c_mean) / m, 0.001, 0.5)).otherwise(0.03).alias(f"degradation_s{i}"))
     c_t, n_t = F.col("_ct"), F.col("_xt")
     grip = F.when((c_t > 0) & (n_t > 0), clamp((n_t - c_t) / m, 0.001, 1.0)).otherwise(0.05)
-    return g.select(*STINT, *cols, grip.alias("grip_loss_rate"))
+    return cols + [grip.alias("grip_loss_rate")]
+
+
+def stint_features(laps: DataFrame) -> DataFrame:
+    """Per stint: degradation slopes, fit quality, speeds, improvement and caution shares."""
+    g = _stint_copies(laps, frames=1).groupBy(*CAR, "_start").agg(_start_row(), *_feature_aggregates())
+    return g.select(*STINT, *_feature_columns())
+
+
+def stint_targets(laps: DataFrame) -> DataFrame:
+    """Per stint: change of mean sector and lap times over the following up-to-five rows, per row."""
+    g = _stint_copies(laps, frames=2).groupBy(*CAR, "_start").agg(_start_row(), *_target_aggregates())
+    return g.select(*STINT, *_target_columns())
+
+
+def stint_table(laps: DataFrame) -> DataFrame:
+    """Per stint in one grouped pass: its features, its targets and the distinct laps it covers (``laps``)."""
+    g = _stint_copies(laps, frames=2).groupBy(*CAR, "_start").agg(
+        _start_row(),
+        *_feature_aggregates(),
+        *_target_aggregates(),
+        F.collect_set(_in_stint(F.col("lap_number"))).alias("laps"),
+    )
+    return g.select(*STINT, *_feature_columns(), *_target_columns(), "laps")
 
 
 # Figures used when no sample of the stint's laps is found.
@@ -128,21 +170,23 @@ DEFAULT_STYLE = {
 }
 
 
-def stint_driving_style(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
+def stint_driving_style(laps: DataFrame, telemetry: DataFrame, stint_laps: DataFrame | None = None) -> DataFrame:
     """Per stint: driving style from the car's exact-id samples on the stint's laps.
 
     Telemetry is first reduced to per-lap counts, sums and sums of squares;
     each stint's distinct lap numbers are exploded and joined to those
     partials, so every sample counts once per stint without re-scanning
-    telemetry.
+    telemetry.  ``stint_laps`` (the stint key and its ``laps``, as in
+    :func:`stint_table`) can be passed when already computed.
     """
-    e = _stint_copies(laps, frames=1)
-    # a stint's five rows name at most five distinct laps
-    stints = (
-        e.groupBy(*CAR, "_start")
-        .agg(_start_row(), F.collect_set("lap_number").alias("_laps"))
-        .select(*STINT, F.explode("_laps").alias("lap"))
-    )
+    if stint_laps is None:
+        # a stint's five rows name at most five distinct laps
+        stint_laps = (
+            _stint_copies(laps, frames=1)
+            .groupBy(*CAR, "_start")
+            .agg(_start_row(), F.collect_set("lap_number").alias("laps"))
+        )
+    stints = stint_laps.select(*STINT, F.explode("laps").alias("lap"))
     stints = stints.withColumn("vehicle_id", canonical_vehicle_id("number"))
     parts = vehicle_lap_partials(telemetry).select(
         "track", "vehicle_id", "lap", "n", "sum_abs_y0", "n_brake", "n_gear_mid", "sum_s0", "sq_s0"

@@ -30,3 +30,23 @@ def test_feature_table_matches_parts(spark, folder):
     for k in a:
         for c in cols:
             assert close(a[k][c], b[k][c], rel=1e-9, abs_=1e-9), (k, c, a[k][c], b[k][c])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tire_training_set_matches_stint_jobs(spark, folder):
+    root = str(data_dir() / folder)
+    key = ["track", "number", "start_row_ord"]
+    got = jobs.tire_training_set(spark, root)
+    parts = (
+        jobs.stint_features(spark, root)
+        .join(jobs.stint_driving_style(spark, root), key)
+        .join(jobs.stint_targets(spark, root), key)
+    )
+    cols = [c for c in parts.columns if c not in key]
+    assert set(cols) <= set(got.columns)
+    a = {tuple(r[k] for k in key): r for r in got.select(*key, *cols).collect()}
+    b = {tuple(r[k] for k in key): r for r in parts.select(*key, *cols).collect()}
+    assert a.keys() == b.keys() and len(a) > 0
+    for k in a:
+        for c in cols:
+            assert close(float(a[k][c]), float(b[k][c]), rel=1e-9, abs_=1e-9), (k, c, a[k][c], b[k][c])
