@@ -22,6 +22,7 @@ from pitwall.operators.pace import (
 )
 from pitwall.operators.telemetry import lap_telemetry_features
 from pitwall.operators.weather import heuristic_weather_impact, session_weather_impact, tire_temperature_expr
+from pitwall.session import materialize
 
 
 @dataclass
@@ -35,10 +36,20 @@ class RaceTables:
     calendar: DataFrame | None = None
 
 
+def stamped_weather(laps: DataFrame, weather: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cleaned weather and timestamped laps, each stored once in the shared checkpoint folder.
+
+    Both feed several branches of the matching plans (first weather dates,
+    the as-of join, baselines); stored, they are computed once and the plans
+    stay small.
+    """
+    cw = materialize(clean_weather(weather))
+    return cw, materialize(lap_timestamps(laps, calendar, cw))
+
+
 def weather_matches(laps: DataFrame, weather: DataFrame, calendar: DataFrame) -> DataFrame:
     """Timing rows matched to their nearest weather observation (within 10 minutes)."""
-    cw = clean_weather(weather)
-    stamped = lap_timestamps(laps, calendar, cw)
+    cw, stamped = stamped_weather(laps, weather, calendar)
     return nearest_weather(stamped, cw)
 
 
@@ -85,9 +96,9 @@ def weather_label(
     ``min_laps`` of them).  Callers that already cleaned the weather, stamped
     the laps or matched them can pass those frames to avoid recomputing them.
     """
-    cw = cleaned_weather if cleaned_weather is not None else clean_weather(weather)
-    stamped = stamped if stamped is not None else lap_timestamps(laps, calendar, cw)
-    matched = matched if matched is not None else nearest_weather(stamped, cw)
+    if cleaned_weather is None or stamped is None:
+        cleaned_weather, stamped = stamped_weather(laps, weather, calendar)
+    matched = matched if matched is not None else nearest_weather(stamped, cleaned_weather)
     p = prepared_laps(laps).join(stamped.select("row_ord"), "row_ord", "inner")
     counts = p.groupBy(*CAR).agg(F.count("*").alias("_n"))
     p = p.join(counts.where(F.col("_n") >= min_laps).select(*CAR), CAR, "inner")
