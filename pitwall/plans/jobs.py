@@ -83,8 +83,8 @@ def vehicle_crosswalk(spark, root):
 
 def lap_timestamps(spark, root):
     """UTC crossing time of every timing row."""
-    w = cleaning.clean_weather(_t(spark, root, "weather"))
-    return cleaning.lap_timestamps(_t(spark, root, "laps"), _t(spark, root, "race_calendar"), w)
+    _, stamped = features.stamped_weather(_t(spark, root, "laps"), _t(spark, root, "weather"), _t(spark, root, "race_calendar"))
+    return stamped
 
 
 # ------------------------------------------------------------- pace and aggregates
