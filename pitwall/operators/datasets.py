@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.durations import duration_seconds
 from pitwall.functions.tracks import track_constant
-from pitwall.operators.cleaning import CAR, car_number, clean_weather, lap_timestamps, prepared_laps
+from pitwall.operators.cleaning import CAR, car_number, clean_weather, lap_timestamps
 from pitwall.operators.features import weather_label
 from pitwall.operators.fuel import labelled_rollup, matched_lap_rollup
 from pitwall.operators.matching import nearest_weather

@@ -10,17 +10,13 @@ from pyspark.sql import functions as F
 from pitwall.functions.formulas import clamp
 from pitwall.functions.tracks import track_constant
 from pitwall.operators.cleaning import CAR, clean_weather, lap_timestamps, prepared_laps
-from pitwall.operators.fuel import lap_fuel_proxies
 from pitwall.operators.matching import nearest_weather
 from pitwall.operators.pace import (
     baseline_pace,
     overtaking_potential,
-    sector_degradation,
     strategy_summary,
-    tire_age_consistency,
     tire_degradation,
 )
-from pitwall.operators.telemetry import lap_telemetry_features
 from pitwall.operators.weather import heuristic_weather_impact, session_weather_impact, tire_temperature_expr
 from pitwall.session import materialize
 

@@ -4,7 +4,6 @@ import random
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from pitwall.operators.modeling import (
