@@ -67,3 +67,14 @@ def test_file_order_fallbacks(spark):
     # NULL lap numbers become the 1-based file-order position among the car's rows
     keys = {r.row_ord: r.lap_number for r in cleaning.resolve_lap_keys(laps).collect()}
     assert keys == {3: 1, 5: 2, 7: 3}
+
+
+def test_group_aggregates_keep_every_row_and_null_groups(spark):
+    from pyspark.sql import functions as F
+
+    from pitwall.operators.groups import attach_group_aggregates
+
+    rows = [(1, "a", 1, 10.0), (2, "a", 1, 14.0), (3, "a", None, 5.0), (4, None, None, 7.0), (5, None, None, 9.0), (6, "b", 2, None)]
+    df = spark.createDataFrame(rows, "id int, g string, h int, v double")
+    got = {r.id: (r.lo, r.n) for r in attach_group_aggregates(df, ["g", "h"], F.min("v").alias("lo"), F.count("*").alias("n")).collect()}
+    assert got == {1: (10.0, 2), 2: (10.0, 2), 3: (5.0, 1), 4: (7.0, 2), 5: (7.0, 2), 6: (None, 1)}
