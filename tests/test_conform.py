@@ -57,3 +57,22 @@ def test_strip_and_timestamp_text(spark):
     assert [r.s for r in got] == [None if v is None else v.strip(" \t\n\x0b\f\r") for v in vals]
     assert [r.t for r in got] == [None] * 6 + [dt.datetime(2024, 8, 8, 7, 5, 9, 250000), None, None, dt.datetime(2024, 8, 8, 17, 0)]
     assert df.select(F.lit(1)).count() == len(vals)
+
+
+def test_scan_tracks_keeps_loading_past_missing_and_bad_files(spark, tmp_path):
+    from pitwall.sources.conform import SCHEMAS
+    from pitwall.sources.landing_csv import scan_tracks
+
+    # made-up landing files: a timing file with upper-case headers, a results file without its
+    # required columns, and no telemetry or weather file at all
+    (tmp_path / "sim_pit_data.csv").write_text("NUMBER;LAP_NUMBER;LAP_TIME\n7;1;1:40.5\n7;2; 1:41.0\n7;2; 1:41.0\n")
+    (tmp_path / "sim_race_data.csv").write_text("number;class\n7;Am\n")
+    paths = [str(tmp_path / "sim_pit_data.csv"), str(tmp_path / "sim_race_data.csv")]
+    tables = scan_tracks(spark, paths)
+    laps = tables["laps"].collect()
+    assert len(laps) == 3 and {r.track for r in laps} == {"sim"}
+    assert sorted(r.lap_number for r in laps) == [1, 2, 2] and all(r.number == 7 for r in laps)
+    assert laps[0].kph == 0.0
+    for name in ("results", "telemetry", "weather"):
+        assert tables[name].count() == 0
+        assert set(SCHEMAS[name]) | {"track"} <= set(tables[name].columns)
