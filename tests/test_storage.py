@@ -47,9 +47,25 @@ def test_streaming_load_takes_only_new_files(spark, tmp_path):
     laps.where(F.col("row_ord") % 2 == 0).write.parquet(f"{landing}/part_a")
     schema = laps.schema
     load_new_files(spark, f"{landing}/*", "laps", store, schema)
-    n1 = spark.read.parquet(f"{store}/curated/laps").count()
+    n1 = spark.read.parquet(f"{store}/streamed/laps").count()
     load_new_files(spark, f"{landing}/*", "laps", store, schema)
-    assert spark.read.parquet(f"{store}/curated/laps").count() == n1
+    assert spark.read.parquet(f"{store}/streamed/laps").count() == n1
     laps.where(F.col("row_ord") % 2 == 1).write.parquet(f"{landing}/part_b")
     load_new_files(spark, f"{landing}/*", "laps", store, schema)
-    assert spark.read.parquet(f"{store}/curated/laps").count() == laps.count()
+    assert spark.read.parquet(f"{store}/streamed/laps").count() == laps.count()
+    streamed = spark.read.parquet(f"{store}/streamed/laps")
+    assert streamed.select("row_ord").distinct().count() == laps.count()
+    manifest = spark.read.parquet(f"{store}/streamed_manifest/laps")
+    assert manifest.agg(F.sum("row_count")).first()[0] == laps.count()
+
+
+def test_streaming_batch_replay_is_idempotent(spark, tmp_path):
+    from pitwall.streaming.landing import _load_batch
+
+    laps = spark.read.parquet(str(data_dir() / "sf0.001" / "laps.parquet"))
+    store = str(tmp_path / "store")
+    write_batch = _load_batch("laps", store)
+    write_batch(laps, 0)
+    write_batch(laps, 0)  # the same batch again, as after a restart before the commit
+    assert spark.read.parquet(f"{store}/streamed/laps").count() == laps.count()
+    assert spark.read.parquet(f"{store}/streamed_manifest/laps").agg(F.sum("row_count")).first()[0] == laps.count()
