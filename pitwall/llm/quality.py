@@ -14,8 +14,10 @@ sample reach the driver.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from operator import eq
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ SYMBOLS = b"!\"#$%&*+/<=>@[\\]^_`{|}~"
 UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 RULES = ("repeated_words", "few_distinct_words", "symbols", "capitals", "table_debris", "toxic_words")
 BUCKETS = 1 << 18
+#: The share of a text's words from which marked ones make it toxic.
+TOXIC_SHARE = 0.005
 
 
 def style(text: bytes, words: list[bytes]) -> tuple[float, float, float, float, float]:
@@ -42,10 +46,22 @@ def style(text: bytes, words: list[bytes]) -> tuple[float, float, float, float,
     )
 
 
-def read(text: bytes | None, toxic: frozenset[bytes]) -> tuple[int, set[bytes], tuple[float, ...]]:
+class Lexicon(NamedTuple):
+    """What marks toxic texts: whole words, and stems that longer words begin with."""
+
+    words: tuple[bytes, ...]
+    stems: tuple[bytes, ...]
+
+    def hits(self, plain: bytes) -> int:
+        """Marked words in a text whose words stand between spaces."""
+        whole = sum(plain.count(b" %b " % w) for w in self.words)
+        return whole + sum(plain.count(b" %b" % s) - plain.count(b" %b " % s) for s in self.stems)
+
+
+def read(text: bytes | None, toxic: Lexicon) -> tuple[int, set[bytes], tuple[float, ...]]:
     """The rules that object to a text, as bits in the order of ``RULES``; its distinct words; its style."""
     text = text or b""
-    words, plain = text.split(), set(text.translate(WORDS).split())
+    words, plain = text.split(), b" %b " % text.translate(WORDS)
     shares = repeated, distinct, symbols, capitals, bars = style(text, words)
     found = (
         repeated > 0.2,
@@ -53,9 +69,9 @@ def read(text: bytes | None, toxic: frozenset[bytes]) -> tuple[int, set[bytes],
         symbols > 0.06,
         capitals > 0.3,
         bars > 0.1,
-        not toxic.isdisjoint(plain),
+        toxic.hits(plain) >= max(1, TOXIC_SHARE * len(words)),
     )
-    return sum(bit << i for i, bit in enumerate(found)), plain, shares
+    return sum(bit << i for i, bit in enumerate(found)), set(plain.split()), shares
 
 
 def style_marks(shares: tuple[float, ...], digest) -> list[int]:
@@ -63,27 +79,51 @@ def style_marks(shares: tuple[float, ...], digest) -> list[int]:
     return [digest(b"%d:%d" % (i, int(min(1.0, x) * 20))) % BUCKETS for i, x in enumerate(shares)]
 
 
-def features(text: bytes | None, toxic: frozenset[bytes], digest) -> tuple[int, np.ndarray]:
+def features(text: bytes | None, toxic: Lexicon, digest) -> tuple[int, np.ndarray]:
     """The votes on a text, and its indicators: hashed words, hashed style, then the rules that object."""
     pattern, words, shares = read(text, toxic)
     rules = [BUCKETS + i for i in range(len(RULES)) if pattern >> i & 1]
     return pattern, np.array([digest(w) % BUCKETS for w in words] + style_marks(shares, digest) + rules, np.int32)
 
 
-def toxic_words(docs: DataFrame, labels: DataFrame, sample_rows: int) -> frozenset[bytes]:
-    """Words that at least a twentieth of the toxic texts hold and next to no other text does.
+def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Lexicon:
+    """Words and stems that many toxic texts hold and few others do, from at most ``sample_rows`` labelled documents.
 
-    Learned from at most ``sample_rows`` labelled documents; copies count once.
+    A stem counts for a text where several longer words begin with it, and
+    often enough for the text's length.  Copies of a text count once.
     """
-    marked = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in utf8(batch.column(1)):
+                words = Counter((text or b"").translate(WORDS).split())
+                stems = Counter()
+                for word, n in words.items():
+                    letters = word.decode()
+                    for size in range(4, min(9, len(letters))):
+                        stems[letters[:size] + "*"] += n
+                least = max(2, TOXIC_SHARE * words.total())
+                found.append([w.decode() for w in words] + [s for s, n in stems.items() if n >= least])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], names=["toxic", "marks"])
+
+    marked = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("is_toxic"))
     chosen = marked.orderBy(F.xxhash64("doc_id")).limit(sample_rows)
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
-    plain = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = texts.select("toxic", F.explode(F.array_distinct(F.split(plain, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))).alias("word"))
-    counts = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other"))
+    texts = docs.select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id").groupBy("text").agg(F.max("is_toxic").alias("toxic"))
+    each = texts.select("toxic", "text").mapInArrow(marks, "toxic int, marks array<string>")
+    counts = each.select("toxic", F.explode("marks").alias("mark")).groupBy("mark").agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other")
+    )
     total = texts.agg(F.sum("toxic")).first()[0] or 0
-    found = counts.where((F.col("toxic") >= max(3, total / 20)) & (F.col("other") <= F.col("toxic") / 20) & (F.col("word") != ""))
-    return frozenset(w.encode() for (w,) in found.select("word").orderBy(F.desc("toxic"), "word").limit(1000).collect())
+    share = F.when(F.col("mark").endswith("*"), total / 25).otherwise(total / 12)
+    telling = counts.where((F.col("toxic") >= F.greatest(F.lit(3.0), share)) & (F.col("other") <= F.col("toxic") / 6))
+    found = sorted(r.mark for r in telling.orderBy(F.desc("toxic"), "mark").limit(500).collect())
+    stems: list[str] = []
+    for mark in found:
+        if mark.endswith("*") and not any(mark.startswith(s) for s in stems):
+            stems.append(mark[:-1])
+    words = [m for m in found if not m.endswith("*") and not any(m.startswith(s) and m != s for s in stems)]
+    return Lexicon(tuple(w.encode() for w in words), tuple(s.encode() for s in stems))
 
 
 def fit_rules(patterns: np.ndarray, labels: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -127,7 +167,7 @@ def fit_scorer(rows: list[np.ndarray], target: np.ndarray, rounds: int = 120, de
     return out
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> DataFrame:
     """``docs`` with ``quality_score`` (0 to 1) and ``keep``, in place of columns of those names.
 
     ``labels`` holds ``doc_id``, ``quality`` and ``toxic`` (1 or 0) for some
@@ -140,7 +180,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -
 
     base = docs.drop("quality_score", "keep")
     spark, digest = docs.sparkSession, xxhash.xxh3_64_intdigest
-    toxic = toxic_words(docs, labels, sample_rows)
+    toxic = learn_lexicon(docs, labels, sample_rows)
     known = labels.groupBy("doc_id").agg(
         F.max(F.when((F.col("toxic") == 1) | (F.col("quality") == 0), 1).otherwise(0)).alias("bad")
     )
@@ -183,7 +223,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -
     return base.mapInArrow(score, base.withColumns({"quality_score": F.lit(0.0), "keep": F.lit(True)}).schema)
 
 
-def _score(text: bytes | None, toxic: frozenset[bytes], weights: np.ndarray, seen: dict[bytes, float], digest) -> float:
+def _score(text: bytes | None, toxic: Lexicon, weights: np.ndarray, seen: dict[bytes, float], digest) -> float:
     """The probability that a text is good; words are looked up once per task while memory lasts."""
     if not text or not text.strip():
         return 1.0

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.decontaminate import find_passages
 from pitwall.llm.line_dedup import drop_repeated_lines
+from pitwall.llm.neighbours import nearest_vectors
 from pitwall.llm.packing import pack_documents
+from pitwall.llm.pseudonyms import pseudonymize
 from pitwall.llm.quality import score_quality
+from pitwall.llm.repeats import remove_repeats
+from pitwall.llm.secrets import BASE, KINDS, find_secrets
 from pitwall.llm.simhash import simhash_groups
+from pitwall.llm.token_counts import count_tokens
 from pitwall.sources.tables import read_table
 
 
@@ -53,3 +58,47 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its SimHash fingerprint and the smallest document of its group of near copies."""
     groups = simhash_groups(read_table(spark, root, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    vectors = read_table(spark, root, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every text with its personal values replaced, and how many of each kind there were."""
+    docs = pseudonymize(read_table(spark, root, "documents").select("doc_id", "text"), key="rotate this key for each release")
+    return docs.select("doc_id", "text", "pseudonyms")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, where it holds credentials; added kinds count while few sources share the value."""
+    found = find_secrets(read_table(spark, root, "documents"))
+    names = F.array(*[F.lit(k) for k in KINDS])
+    base = F.filter("secrets", lambda s: s["kind"] < len(BASE))
+    kept = F.filter("secrets", lambda s: (s["kind"] < len(BASE)) | s["live"])
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ","
+    )
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == list(KINDS).index(kind))).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in BASE],
+        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+        listed(kept).alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"),
+        F.size(F.filter("secrets", lambda s: ~s["live"])).cast("long").alias("n_widely_copied"),
+    )
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return count_tokens(read_table(spark, root, "documents"), vocabulary)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the bytes it loses to strings of 100 bytes that occur earlier, and a digest of the rest."""
+    kept = remove_repeats(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
