@@ -9,9 +9,11 @@ light side of the other.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import json
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +22,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.texts import utf8
+from pitwall.llm.texts import LOWER, utf8
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 #: Words whose ids a worker remembers before it starts afresh.
-MOST_WORDS = 400_000
+MOST_WORDS = 800_000
 
 
 def deal(lengths: np.ndarray, count: int) -> list[list[int]]:
@@ -125,40 +127,57 @@ class WordEncoder:
     only in marks and case share their letters' ids.
     """
 
-    MARKS = b".,!?:;|%$&*#"
+    MARKS = ".,!?:;|%$&*#"
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.whole = Tokenizer.from_file(path)
-        # runs of a-z pass the first steps unchanged, so the model alone encodes them
-        self.letters = Tokenizer.from_str(json.dumps(json.loads(self.whole.to_str()) | {"normalizer": None, "pre_tokenizer": None}))
+        # runs of lower-case Latin letters pass the first steps unchanged, so they may skip them
+        steps = {"normalizer": None, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}}
+        self.letters = Tokenizer.from_str(json.dumps(json.loads(self.whole.to_str()) | steps))
         self.words: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {b"": b""}
+        self.parts: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[bytes | None], end: bytes) -> Iterator[bytes]:
         """The ids of each text, then ``end``."""
         for at in range(0, len(texts), 256):
-            split = [(t or b"").split() for t in texts[at : at + 256]]
+            split = [self._split(t or b"") for t in texts[at : at + 256]]
             if len(self.words) > MOST_WORDS:
-                self.words, self.parts = {}, {b"": b""}
+                self.words, self.parts = {}, {"": b""}
             self._learn(set().union(*split).difference(self.words))
             for words in split:
                 yield b"".join(map(self.words.__getitem__, words)) + end
 
+    @staticmethod
+    def _split(text: bytes) -> list[bytes]:
+        # special tokens begin like this, and their case matters
+        return text.split() if b"<|" in text else text.translate(LOWER).split()
+
     def _learn(self, words: set[bytes]) -> None:
-        cut = {}
+        letters, others, cut = set(), set(), []
         for word in words:
-            letters = word.rstrip(self.MARKS)
-            plain = letters.isascii() and letters.isalpha()
-            cut[word] = (letters.lower(), word[len(letters) :]) if plain else (word, b"")
-        new = {part for pair in cut.values() for part in pair}.difference(self.parts)
-        plain = [p for p in new if p.isascii() and p.isalpha() and p.islower()]
-        for encoder, parts in ((self.letters, plain), (self.whole, list(new.difference(plain)))):
-            found = encoder.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
-            self.parts.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(parts, found))
-        self.words.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in cut.items())
+            text = word.decode()
+            run = text.rstrip(self.MARKS)
+            if run.isalpha() and (run.isascii() or max(run) < "\u0130"):
+                run = run.lower()
+                mark = text[len(run) :]
+                letters.add(run)
+                others.add(mark)
+                cut.append((run, mark))
+            else:
+                others.add(text)
+                cut.append((text, ""))
+        self._encode(self.letters, letters)
+        self._encode(self.whole, others)
+        parts = self.parts
+        self.words.update(zip(words, [parts[run] + parts[mark] for run, mark in cut]))
+
+    def _encode(self, encoder, parts: set[str]) -> None:
+        new = list(parts.difference(self.parts))
+        found = encoder.encode_batch_fast(new, add_special_tokens=False)
+        self.parts.update(zip(new, [array("I", e.ids).tobytes() for e in found]))
 
 
 def pack_documents(
@@ -175,6 +194,7 @@ def pack_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 36
+        gc.disable()  # millions of short strings and no cycles
         encoder, end = WordEncoder(tokenizer), end_id.to_bytes(4, "little")
         names, ids, size = [], [], 0
         for batch in batches:
