@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.session import materialize
+
 _PID = "_pos_pid"
 _MID = "_pos_mid"
 
@@ -36,7 +38,8 @@ def group_position(
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *group, *keys).sortWithinPartitions(*group, *keys)
     # the low 33 bits of the id count rows in partition order; the partition id is the range slice
-    tagged = ranged.withColumns({_PID: F.spark_partition_id(), _MID: F.monotonically_increasing_id()})
+    # Stored once: planned anew for each branch, the range slices would be sampled anew and disagree.
+    tagged = materialize(ranged.withColumns({_PID: F.spark_partition_id(), _MID: F.monotonically_increasing_id()}))
     pieces = tagged.groupBy(_PID, *group).agg(F.count("*").alias("_pos_n"), F.min(_MID).alias("_pos_first"))
     earlier = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(

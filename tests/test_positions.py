@@ -78,3 +78,19 @@ def test_group_aggregates_keep_every_row_and_null_groups(spark):
     df = spark.createDataFrame(rows, "id int, g string, h int, v double")
     got = {r.id: (r.lo, r.n) for r in attach_group_aggregates(df, ["g", "h"], F.min("v").alias("lo"), F.count("*").alias("n")).collect()}
     assert got == {1: (10.0, 2), 2: (10.0, 2), 3: (5.0, 1), 4: (7.0, 2), 5: (7.0, 2), 6: (None, 1)}
+
+
+def test_every_row_of_a_large_table_keeps_its_position(spark, tmp_path):
+    """More rows than the range sampler reads, from files, with columns that the branches prune differently."""
+    from pyspark.sql import functions as F
+
+    from pitwall.operators.positions import group_position
+
+    path = str(tmp_path / "rows")
+    ids = spark.range(1_000_000).withColumns({"g": F.xxhash64("id") % 3, "k": F.xxhash64("id", F.lit(1)), "extra": F.md5(F.col("id").cast("string"))})
+    ids.write.parquet(path)
+    got = group_position(spark.read.parquet(path), ["g"], "k", "position", 16)
+    stats = got.groupBy("g").agg(F.count("*").alias("n"), F.count_distinct("position").alias("d"), F.max("position").alias("m")).collect()
+    assert sum(r.n for r in stats) == 1_000_000 and all(r.n == r.d == r.m + 1 for r in stats)
+    before = got.alias("a").join(got.alias("b"), F.expr("a.g = b.g AND a.position + 1 = b.position"))
+    assert before.where("a.k > b.k").count() == 0
