@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.timestamps import micros_between, parse_iso_utc
 from pitwall.functions.vehicles import vehicle_number
+from pitwall.session import materialize
 
 
 def telemetry_vehicle_laps(telemetry: DataFrame, suffix: str = "-000") -> DataFrame:
@@ -96,14 +97,17 @@ def nearest_weather(
     )
     # an observation at the lap's own time sorts before the lap (kind 0 < 1), so it counts as earlier
     order = ["_t", "_kind", "_id"]
-    events = (
+    # stored once, so that both branches below see the same slices
+    events = materialize(
         obs.unionByName(laps)
         .repartitionByRange(n, "track", *order)
         .withColumn("_pid", F.spark_partition_id())
     )
     in_slice = Window.partitionBy("_pid", "track").orderBy(*order)
     before = F.last("_w", ignorenulls=True).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    after = F.first("_w", ignorenulls=True).over(in_slice.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # the next observation is the last one seen from the other end: a running value, linear in the slice
+    backwards = Window.partitionBy("_pid", "track").orderBy(*[F.desc(c) for c in order])
+    after = F.last("_w", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     lap_rows = events.select("track", "_t", "_kind", "_id", "_pid", before.alias("_prev"), after.alias("_next")).where(
         F.col("_kind") == 1
     )

@@ -74,3 +74,19 @@ def test_stints_of_a_long_car_match_brute_force(spark):
         mean = sum(cur) / 5
         assert feats[start].lap_time_variance == pytest.approx(sum((v - mean) ** 2 for v in cur) / 5, rel=1e-9)
         assert feats[start].cumulative_laps == start + 4
+
+
+def test_nearest_weather_is_linear_in_a_busy_track(spark):
+    """240,000 laps against 60,000 observations of one track, at known distances."""
+    from pyspark.sql import functions as F
+
+    from pitwall.operators.matching import nearest_weather
+
+    at = lambda seconds: F.timestamp_seconds(seconds).cast("timestamp_ntz")
+    weather = spark.range(60_000).select(F.col("id").alias("row_ord"), F.lit("t").alias("track"), at(F.col("id") * 60).alias("ts"))
+    laps = spark.range(240_000).select(F.col("id").alias("row_ord"), F.lit("t").alias("track"), at(F.col("id") * 15).alias("lap_ts_utc"))
+    got = nearest_weather(laps, weather)
+    seen = got.select("row_ord", [c for c in got.columns if "weather" in c and "ord" in c or c == "matched_row_ord"][0]).toDF("lap", "obs")
+    # a lap 30 s between two observations takes the earlier one
+    assert seen.count() == 240_000
+    assert seen.where(F.col("obs") != F.least(F.floor((F.col("lap") * 15 + 29) / 60), F.lit(59_999))).count() == 0
