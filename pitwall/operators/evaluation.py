@@ -102,11 +102,12 @@ def scorecard(holdout: DataFrame) -> DataFrame:
     """Grade each (model, target) from scored holdout rows.
 
     ``holdout`` has model, target, metric ('r2' or 'accuracy'), label and
-    prediction columns.  R-squared = 1 - SSE/SST and accuracy are one
+    prediction columns; one row without a label stands for an untrained
+    model, which is graded FAILED.  R-squared = 1 - SSE/SST and accuracy are one
     grouped aggregate.
     """
     agg = holdout.groupBy("model", "target", "metric").agg(
-        F.count("*").alias("rows"),
+        F.count("label").alias("rows"),
         F.sum((F.col("label") - F.col("prediction")) ** 2).alias("_sse"),
         F.var_pop("label").alias("_var"),
         F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("_acc"),
@@ -117,7 +118,9 @@ def scorecard(holdout: DataFrame) -> DataFrame:
     scored = agg.withColumn("value", value)
     graded = scored.withColumn(
         "grade",
-        F.when(F.col("metric") == "accuracy", grade("accuracy", F.col("value"))).otherwise(grade("r2", F.col("value"))),
+        F.when(F.col("value").isNull(), "FAILED")
+        .when(F.col("metric") == "accuracy", grade("accuracy", F.col("value")))
+        .otherwise(grade("r2", F.col("value"))),
     )
     # one row per (model, target): the summary is a window over this tiny table
     summary = graded.withColumn(

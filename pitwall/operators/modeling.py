@@ -167,6 +167,8 @@ class TrainResult:
     features: list[str]
     rows: int = 0
     tracks: int = 0
+    holdout: DataFrame | None = None
+    """The rows kept out of training."""
 
 
 def _counts(df: DataFrame) -> tuple[int, int]:
@@ -184,11 +186,17 @@ def train_regressors(
     min_rows: int = 10,
     min_tracks: int = 1,
 ) -> TrainResult:
-    """Fit one forest per label on the training split; report train and test R-squared per label."""
+    """Fit one forest per label on the training split; report train and test R-squared per label.
+
+    Labels that never vary have nothing to learn: the status is then ``constant_label``.
+    """
     rows = complete_rows(data, features + labels)
     n, t = _counts(rows)
     if n < min_rows or t < min_tracks:
         return TrainResult(name, "insufficient_data", None, [], features, n, t)
+    spreads = rows.agg(*[F.var_pop(lab).alias(lab) for lab in labels]).first()
+    if not any(spreads[lab] for lab in labels):
+        return TrainResult(name, "constant_label", None, [], features, n, t)
     split = holdout_split(rows, key, seed=params.seed).checkpoint(eager=True)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
@@ -199,7 +207,7 @@ def train_regressors(
         for lab in labels:
             ev = RegressionEvaluator(labelCol=lab, predictionCol=f"pred_{lab}", metricName="r2")
             metrics.append({"model": name, "target": lab, "split": part, "metric": "r2", "value": float(ev.evaluate(scored))})
-    return TrainResult(name, "trained", model, metrics, features, n, t)
+    return TrainResult(name, "trained", model, metrics, features, n, t, test)
 
 
 def train_classifier(
@@ -227,7 +235,7 @@ def train_classifier(
         ev = MulticlassClassificationEvaluator(labelCol="label_idx", predictionCol="pred_idx", metricName="accuracy")
         value = float(ev.evaluate(scored)) if part == "train" or df.take(1) else None
         metrics.append({"model": name, "target": label, "split": part, "metric": "accuracy", "value": value})
-    return TrainResult(name, "trained", model, metrics, features, n, t)
+    return TrainResult(name, "trained", model, metrics, features, n, t, test)
 
 
 def forest_stages(model: PipelineModel):

@@ -9,6 +9,7 @@ and reloads the models for scoring.  Scoring jobs mark each prediction with
 
 from __future__ import annotations
 
+import hashlib
 import json
 import traceback
 
@@ -24,18 +25,21 @@ from pitwall.operators.modeling import (
     ForestParams,
     TrainResult,
     feature_importance_rows,
-    holdout_split,
     train_classifier,
     train_regressors,
 )
 from pitwall.operators.scoring import DEFAULT_STRATEGY_PROBABILITIES, DEFAULT_TIRE_RATES, optimal_stint_length_expr
-from pitwall.session import run_dir
+from pitwall.session import run_dir, shared_dir
 from pitwall.sources.tables import read_table
 
 MODELS = ["tire", "fuel", "strategy", "weather"]
 
-# Forests used by the batch jobs: big enough to learn, small enough for a short run.
-JOB_FOREST = ForestParams(num_trees=40, max_depth=8)
+# Forests of the batch jobs.
+JOB_FOREST = ForestParams()
+# Fewest tracks a model is trained on; the fuel model also learns from one.
+MIN_TRACKS = 2
+
+HOLDOUT_SCHEMA = "model string, target string, metric string, label double, prediction double"
 
 METRICS_SCHEMA = T.StructType(
     [
@@ -70,7 +74,7 @@ def _persisted(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def train_one(name: str, data: DataFrame, params: ForestParams = JOB_FOREST, min_tracks: int = 1) -> TrainResult:
+def train_one(name: str, data: DataFrame, params: ForestParams = JOB_FOREST, min_tracks: int = MIN_TRACKS) -> TrainResult:
     if name == "tire":
         return train_regressors("tire", data, D.TIRE_FEATURES, D.TIRE_LABELS, ["track", "number", "start_row_ord"], params, 10, min_tracks)
     if name == "fuel":
@@ -91,10 +95,8 @@ def _metric_rows(res: TrainResult, error: str | None = None) -> list[tuple]:
     ]
 
 
-def train_models(spark, root, names=MODELS, params: ForestParams = JOB_FOREST, min_tracks: int = 1, store: str | None = None):
+def train_models(spark, root, names=MODELS, params: ForestParams = JOB_FOREST, min_tracks: int = MIN_TRACKS, store: str | None = None):
     """Train the named models; returns (results by name, metrics DataFrame). Saves models when ``store`` is given."""
-    from pitwall.session import shared_dir
-
     shared_dir(spark)
     sets = training_sets(spark, root)
     results, rows = {}, []
@@ -118,10 +120,27 @@ def train_models(spark, root, names=MODELS, params: ForestParams = JOB_FOREST, m
 
 
 def load_model(store: str, name: str) -> PipelineModel | None:
-    try:
-        return PipelineModel.load(f"{store}/models/{name}")
-    except Exception:
+    """The published model, or None where the store has none; a model that cannot be read is an error."""
+    spark = SparkSession.getActiveSession()
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store}/models/{name}")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return None
+    return PipelineModel.load(f"{store}/models/{name}")
+
+
+def published_store(spark: SparkSession, root: str) -> str:
+    """Where the models of a dataset folder are published unless a job is given a store."""
+    return f"{shared_dir(spark)}/pitwall/published/{hashlib.md5(root.encode()).hexdigest()}"
+
+
+def published_models(spark: SparkSession, root: str, names: list[str], store: str | None = None) -> dict[str, PipelineModel | None]:
+    """The published models of ``store``; those it lacks are trained and published first."""
+    store = store or published_store(spark, root)
+    models = {n: load_model(store, n) for n in names}
+    if missing := [n for n, m in models.items() if m is None]:
+        train_models(spark, root, missing, store=store)
+        models |= {n: load_model(store, n) for n in missing}
+    return models
 
 
 # ------------------------------------------------------------- scoring
@@ -193,7 +212,7 @@ SCORERS = {"tire": score_tire_rows, "fuel": score_fuel_rows, "strategy": score_s
 
 
 def _train_job(spark, root, name):
-    _, metrics = train_models(spark, root, [name], min_tracks=1)
+    _, metrics = train_models(spark, root, [name])
     return metrics
 
 
@@ -219,7 +238,7 @@ def train_weather(spark, root):
 
 def train_and_publish(spark, root, store: str | None = None):
     """Train all four models, save models and metrics, reload them and report per-model status."""
-    store = store or run_dir(spark, "models")
+    store = store or published_store(spark, root)
     _, metrics = train_models(spark, root, MODELS, store=store)
     reloaded = {n: load_model(store, n) is not None for n in MODELS}
     flags = spark.createDataFrame([(n, v) for n, v in reloaded.items()], "model string, reloaded boolean")
@@ -227,9 +246,7 @@ def train_and_publish(spark, root, store: str | None = None):
 
 
 def _score_with(spark, root, name, store=None):
-    store = store or run_dir(spark, f"score_{name}")
-    train_models(spark, root, [name], store=store)
-    model = load_model(store, name)
+    model = published_models(spark, root, [name], store)[name]
     return SCORERS[name](training_sets(spark, root)[name], model)
 
 
@@ -250,25 +267,24 @@ def strategy_confidence(spark, root):
 
 
 def batch_scoring(spark, root, store: str | None = None):
-    """Publish the four models, reload them and score every current feature row.
+    """Load the published models and score every current feature row.
 
     Returns one long table: model, key (as text), target, prediction, source.
     """
-    store = store or run_dir(spark, "batch")
-    train_models(spark, root, MODELS, store=store)
+    models = published_models(spark, root, MODELS, store)
     sets = training_sets(spark, root)
     parts = []
-    tire = score_tire_rows(sets["tire"], load_model(store, "tire"))
+    tire = score_tire_rows(sets["tire"], models["tire"])
     for lab in D.TIRE_LABELS:
         parts.append(tire.select(F.lit("tire").alias("model"), F.concat_ws("|", "track", "number", "start_row_ord").alias("key"),
                                  F.lit(lab).alias("target"), F.col(f"pred_{lab}").alias("prediction"), F.lit(None).cast("string").alias("label"), "source"))
-    fuel = score_fuel_rows(sets["fuel"], load_model(store, "fuel"))
+    fuel = score_fuel_rows(sets["fuel"], models["fuel"])
     parts.append(fuel.select(F.lit("fuel").alias("model"), F.concat_ws("|", "track", "vehicle_id", "lap").alias("key"),
                              F.lit("litres_per_lap").alias("target"), F.col("predicted_fuel").alias("prediction"), F.lit(None).cast("string").alias("label"), "source"))
-    strat = score_strategy_rows(sets["strategy"], load_model(store, "strategy"))
+    strat = score_strategy_rows(sets["strategy"], models["strategy"])
     parts.append(strat.select(F.lit("strategy").alias("model"), F.col("row_ord").cast("string").alias("key"),
                               F.lit("strategy").alias("target"), F.lit(None).cast("double").alias("prediction"), F.col("predicted_strategy").alias("label"), "source"))
-    wea = score_weather_rows(sets["weather"], load_model(store, "weather"))
+    wea = score_weather_rows(sets["weather"], models["weather"])
     parts.append(wea.select(F.lit("weather").alias("model"), F.col("row_ord").cast("string").alias("key"),
                             F.lit("weather_impact").alias("target"), F.col("predicted_impact").alias("prediction"), F.lit(None).cast("string").alias("label"), "source"))
     out = parts[0]
@@ -285,17 +301,18 @@ def feature_importance(spark, root):
 
 
 def model_scorecard(spark, root):
-    """Grade each model from its scored holdout rows, with the share of successful evaluations."""
+    """Grade each model from the rows held out of its training, with the share of successful evaluations.
+
+    A model that could not be trained is graded FAILED.
+    """
     results, _ = train_models(spark, root, MODELS)
-    sets = training_sets(spark, root)
     parts = []
-    keys = {"tire": ["track", "number", "start_row_ord"], "fuel": ["track", "vehicle_id", "lap"], "strategy": ["row_ord"], "weather": ["row_ord"]}
     for name, res in results.items():
+        strat = name == "strategy"
         if res.model is None:
+            parts.append(spark.createDataFrame([(name, None, "accuracy" if strat else "r2", None, None)], HOLDOUT_SCHEMA))
             continue
-        strat = name == "strategy"
-        split = holdout_split(sets[name], keys[name], seed=JOB_FOREST.seed, stratify="strategy" if strat else None)
-        test = res.model.transform(split.where(F.col("split") == "test"))
+        test = res.model.transform(res.holdout)
         if strat:
             parts.append(test.select(F.lit(name).alias("model"), F.lit("strategy").alias("target"), F.lit("accuracy").alias("metric"),
                                      F.col("label_idx").alias("label"), F.col("pred_idx").alias("prediction")))
@@ -304,8 +321,6 @@ def model_scorecard(spark, root):
             for lab in labels:
                 parts.append(test.select(F.lit(name).alias("model"), F.lit(lab).alias("target"), F.lit("r2").alias("metric"),
                                          F.col(lab).cast("double").alias("label"), F.col(f"pred_{lab}").alias("prediction")))
-    if not parts:
-        return spark.createDataFrame([], "model string, target string, metric string, rows bigint, value double, grade string, success_share double, overall string")
     holdout = parts[0]
     for p in parts[1:]:
         holdout = holdout.unionByName(p)

@@ -88,3 +88,31 @@ def test_standardize_and_encode(spark, planted):
     assert stats.m == pytest.approx(0.0, abs=1e-9) and stats.s == pytest.approx(1.0)
     enc = {r.strategy: r.label_index for r in encode_labels(planted).collect()}
     assert enc == {"early": 0, "late": 1, "middle": 2}
+
+
+def test_scoring_uses_the_published_model(spark, tmp_path, monkeypatch):
+    import os
+
+    from pitwall.plans import models
+
+    root, store = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), str(tmp_path / "store")
+    monkeypatch.setattr(models.train_models, "__defaults__", (models.MODELS, SMALL, 1, None))
+    first = models.published_models(spark, root, ["weather"], store)["weather"]
+    assert first is not None
+    monkeypatch.setattr(models, "train_models", None)
+    assert models.published_models(spark, root, ["weather"], store)["weather"] is not None
+    assert models.load_model(store, "tire") is None
+
+
+def test_jobs_train_full_forests():
+    from pitwall.plans import models
+
+    assert (models.JOB_FOREST.num_trees, models.MIN_TRACKS) == (100, 2)
+
+
+def test_untrained_models_count_as_failed(spark):
+    from pitwall.operators.evaluation import scorecard
+
+    rows = [("tire", "a", "r2", float(i), float(i)) for i in range(5)] + [("fuel", None, "r2", None, None)]
+    got = {r.model: r for r in scorecard(spark.createDataFrame(rows, "model string, target string, metric string, label double, prediction double")).collect()}
+    assert got["fuel"].grade == "FAILED" and got["fuel"].rows == 0 and got["tire"].success_share == 0.5
