@@ -518,9 +518,9 @@ def weather_training_set(spark, root):
 def union_aligned(spark, root):
     """Per-track stint feature frames stacked and aligned to the tire model's feature list.
 
-    The stint features and the driving-style features come from different
-    builders; each is aligned to the full tire feature list (absent columns
-    0.0, extras dropped) before stacking.
+    Stints with telemetry have driving-style features besides the timing ones,
+    stints without lack them.  Both frames are aligned to the full tire feature
+    list (absent columns 0.0, extras dropped) before stacking.
     """
     from pitwall.operators.datasets import TIRE_FEATURES
     from pitwall.operators.datasets import union_aligned as align
@@ -529,7 +529,8 @@ def union_aligned(spark, root):
     feats = stints.stint_features(laps).withColumn("car_number", F.col("number").cast("double"))
     style = stints.stint_driving_style(laps, _t(spark, root, "telemetry"))
     keys = ["track", "number", "start_row_ord"]
-    return align([feats, style], TIRE_FEATURES, keys)
+    extra = style.select(*keys, *[c for c in style.columns if c not in feats.columns])
+    return align([feats.join(extra, keys), feats.join(extra, keys, "left_anti")], TIRE_FEATURES, keys)
 
 
 def standardize_features(spark, root):

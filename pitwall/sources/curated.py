@@ -110,12 +110,14 @@ def ingest(
         part = conform(tables[name].join(tracks, "track", "left_semi"), name)
         write_partitions(part, f"{store}/curated/{name}")
     report = load_counts(tracks, tables)
-    manifest_rows = report.select(
+    empty = report.groupBy("track").agg((F.sum("rows_loaded") == 0).alias("track_is_empty"))
+    manifest_rows = report.join(empty, "track").select(
         "track",
         "table_name",
         F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
         F.col("rows_loaded").alias("row_count"),
-        F.when(F.col("status") == "loaded", "loaded").otherwise("failed").alias("status"),
+        # a track without any rows is finished too, or every later run would try it again
+        F.when((F.col("status") == "loaded") | F.col("track_is_empty"), "loaded").otherwise("failed").alias("status"),
     )
     manifest_rows.write.mode("append").parquet(f"{store}/manifest")
     return (
@@ -126,7 +128,7 @@ def ingest(
         .select(
             "track",
             "table_name",
-            F.when(F.col("status") == "loaded", "loaded").otherwise("missing").alias("status"),
+            F.when(F.col("row_count") > 0, "loaded").otherwise("missing").alias("status"),
             F.col("row_count").alias("rows_loaded"),
         )
     )
