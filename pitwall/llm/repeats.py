@@ -30,7 +30,7 @@ TRIGGER = 32
 #: Bytes that are parsed together; positions in a block take 20 bits.
 BLOCK = 1 << 19
 NO_ID = (1 << 63) - 1
-PARSE = "known boolean, trigger long, phrase long, id long, version long, start int, size int"
+PARSE = "known boolean, trigger long, phrase long, id long, version int, start int, size int"
 
 
 class Hashes:
@@ -120,7 +120,7 @@ def _sorted_out(ids, versions, starts, sizes, triggers, phrases) -> pa.RecordBat
     hashed = merged[0] ^ merged[2]  # spreads the rows; they meet no phrase
     full = [np.r_[a, b] for a, b in zip(fresh, [hashed, hashed, *merged])]
     flags = np.r_[np.zeros(len(fresh[0]), bool), np.ones(len(first), bool)]
-    kinds = [pa.int64()] * 4 + [pa.int32()] * 2
+    kinds = [pa.int64()] * 3 + [pa.int32()] * 3
     return pa.RecordBatch.from_arrays(
         [pa.array(flags), *[pa.array(c.astype(np.int64)).cast(k) for c, k in zip(full, kinds)]],
         names=[x.split()[0] for x in PARSE.split(", ")],
@@ -199,15 +199,16 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     if length < TRIGGER:
         raise ValueError(f"strings of at least {TRIGGER} bytes can be compared")
-    named = docs.select(
-        "doc_id",
+    body = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("body"),
-    ).withColumn("version", F.xxhash64("body"))
-    texts = named.select("id", "version", "body")
+        F.pmod(F.xxhash64(body), F.lit((1 << 31) - 1)).cast("int").alias("version"),
+        body.alias("body"),
+    )
     phrases = materialize(_compared(texts.mapInArrow(_mapped(_Phrases(length)), PARSE)))
     opened = phrases.where("NOT known").groupBy("id", "version").agg(F.collect_list(F.struct("start", "size")).alias("opened"))
-    edges = texts.join(opened, ["id", "version"]).select("id", "version", "body", "opened")
+    dealt = texts.repartition("id", "version")  # texts are shuffled once, for both joins
+    edges = dealt.join(opened, ["id", "version"]).select("id", "version", "body", "opened")
     positions = _compared(edges.mapInArrow(_mapped(_Positions(length)), PARSE))
     repeats = phrases.where("known").unionByName(positions.where("known"))
     spans = repeats.groupBy("id", "version").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
@@ -220,8 +221,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             if columns:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    kind = f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, n_removed long, n_spans long, kept binary"
-    return named.join(spans, ["id", "version"], "left").select("doc_id", "body", "spans").mapInArrow(cut, kind)
+    named = dealt.join(spans, ["id", "version"], "left").select(F.nullif("id", F.lit(NO_ID)), "body", "spans")
+    return named.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def _cut(text: bytes, spans: list[dict] | None, length: int) -> tuple[int, int, int, bytes]:
