@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pitwall.llm.texts import LOWER, utf8
 from pitwall.session import materialize, run_dir
@@ -117,7 +118,7 @@ def _line_keys(texts: DataFrame, min_chars: int) -> DataFrame:
     return texts.mapInArrow(run, "id long, version long, line int, high long, low long")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _remaining(texts: pd.Series, dropped: pd.Series) -> pd.Series:
     def rest(text, gone):
         if gone is None or not len(gone):
