@@ -6,9 +6,11 @@ repeated anywhere is cut at the same places.  The trigger of a string of
 consecutive start positions that share a trigger.  Phrases with equal bytes
 are one entry of the dictionary, and the parse, one short row per phrase, is
 put in order by trigger, entry and place in the corpus.  All but the first of
-each entry are repeats at every position.  Only where a trigger stands in
-different phrases, at the edges of repeated passages, are single positions
-compared, by the same ordering.
+each entry are repeats at every position.  Where a trigger stands in different
+phrases, at the edges of repeated passages, the phrases are cut into cells of
+eight starts, counted from the trigger, and compared by the bytes that all
+strings of a cell share and the few before and after them.  Only where those
+few bytes differ are single positions compared, each time by the same ordering.
 
 Equality over ``length`` bytes is all that counts here, so the order within
 the dictionary is that of 64-bit hashes of the phrases, not of their letters.
@@ -31,6 +33,10 @@ TRIGGER = 32
 BLOCK = 1 << 19
 NO_ID = (1 << 63) - 1
 PARSE = "known boolean, trigger long, phrase long, id long, version int, start int, size int"
+#: Starts in a cell; the bytes on either side of what its strings share fit in a long.
+CELL = 8
+#: ``core`` is the hash of the shared bytes, ``far`` how many bytes before them the first string starts.
+CELLS = "core long, left long, right long, far int, id long, version int, start int, size int"
 
 
 class Hashes:
@@ -127,17 +133,16 @@ def _sorted_out(ids, versions, starts, sizes, triggers, phrases) -> pa.RecordBat
     )
 
 
-def _mapped(describe: Callable) -> Callable:
-    """A function over batches that gathers what ``describe`` finds in each block of each batch."""
+def _phrases(length: int) -> Callable:
+    """A function over batches of texts that finds the phrases of each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Hashes(5), Hashes(6)
+        hashes = Hashes(5)
         for batch in batches:
             ids, versions = (batch.column(i).to_numpy() for i in (0, 1))
-            texts, found = utf8(batch.column(2)), []
-            opened = batch.column(3).to_pylist() if batch.num_columns > 3 else None
-            for block, rows, offsets, places in _blocks(texts, describe.length):
-                first, size, trigger, phrase = describe(block, rows, offsets, places, opened, hashes)
+            found = []
+            for block, rows, offsets, places in _blocks(utf8(batch.column(2)), length):
+                first, size, trigger, phrase = parse(block, places, length, hashes)
                 piece = np.searchsorted(places, first, side="right") - 1
                 row = rows[piece]
                 found.append((ids[row], versions[row], first - places[piece] + offsets[piece], size, trigger.view(np.int64), phrase.view(np.int64)))
@@ -147,45 +152,81 @@ def _mapped(describe: Callable) -> Callable:
     return run
 
 
-class _Phrases:
-    """Finds every phrase of a block."""
+def cells(block: np.ndarray, first: np.ndarray, size: np.ndarray, length: int, hashes: Hashes) -> tuple[np.ndarray, ...]:
+    """The cells of some phrases of a block: phrase, core, left, right, far, first start, number of starts."""
+    sums = hashes.sums(block)
+    at = first[:, None] + np.arange(length - TRIGGER + 1)
+    away = np.argmin(hashes.ranges(sums, at, at + TRIGGER) & ~np.uint64((1 << 20) - 1), axis=1)
+    last = away - size + 1
+    count = away // CELL - last // CELL + 1
+    phrase = np.repeat(np.arange(len(first)), count)
+    base = CELL * (last[phrase] // CELL + np.arange(len(phrase)) - np.repeat(np.cumsum(count) - count, count))
+    far, near = np.minimum(CELL - 1, away[phrase] - base), np.maximum(0, last[phrase] - base)
+    core = first[phrase] + away[phrase] - base
+    end = core + length - CELL + 1
+    step = np.arange(CELL - 1)
 
-    def __init__(self, length: int):
-        self.length = length
+    def packed(places: np.ndarray, used: np.ndarray) -> np.ndarray:
+        values = np.where(step < used[:, None], block[np.clip(places, 0, len(block) - 1)], 0)
+        return (values.astype(np.int64) << (8 * step)).sum(axis=1)
 
-    def __call__(self, block, rows, offsets, places, opened, hashes):
-        return parse(block, places, self.length, hashes[0])
+    left, right = packed(core[:, None] - 1 - step, far), packed(end[:, None] + step, CELL - 1 - near)
+    return phrase, hashes.ranges(sums, core, end).view(np.int64), left, right, far, core - far, far - near + 1
 
 
-class _Positions:
-    """Finds every single string whose start lies in an opened phrase."""
+def _cells(length: int) -> Callable:
+    """A function over batches of texts with their opened phrases that finds the cells of those."""
 
-    def __init__(self, length: int):
-        self.length = length
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = Hashes(5)
+        for batch in batches:
+            ids, versions = (batch.column(i).to_numpy() for i in (0, 1))
+            lists = batch.column(3)
+            ends = np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
+            starts, sizes = (c.to_numpy().astype(np.int64) for c in lists.flatten().flatten())
+            for block, rows, offsets, places in _blocks(utf8(batch.column(2)), length):
+                first, size = [], []
+                for row, offset, place in zip(rows.tolist(), offsets.tolist(), places.tolist()):
+                    start, long = starts[ends[row] : ends[row + 1]], sizes[ends[row] : ends[row + 1]]
+                    here = (start >= offset) & (start < offset + BLOCK // 2)
+                    first.append(start[here] - offset + place)
+                    size.append(long[here])
+                phrase, core, left, right, far, start, count = cells(block, np.concatenate(first), np.concatenate(size), length, hashes)
+                piece = np.searchsorted(places, start, side="right") - 1
+                row = rows[piece]
+                columns = core, left, right, far, ids[row], versions[row], start - places[piece] + offsets[piece], count
+                kinds = [pa.int64()] * 3 + [pa.int32(), pa.int64()] + [pa.int32()] * 3
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c).cast(k) for c, k in zip(columns, kinds)], names=[x.split()[0] for x in CELLS.split(", ")]
+                )
 
-    def __call__(self, block, rows, offsets, places, opened, hashes):
-        at = []
-        for row, offset, place, end in zip(rows.tolist(), offsets.tolist(), places.tolist(), places[1:].tolist()):
-            last = min(end - place - self.length + 1, BLOCK // 2)
-            for phrase in opened[row]:
-                low, high = max(0, phrase["start"] - offset), min(last, phrase["start"] + phrase["size"] - offset)
-                if high > low:
-                    at.append(np.arange(place + low, place + high))
-        at = np.concatenate(at) if at else np.zeros(0, np.int64)
-        one, two = (h.ranges(h.sums(block), at, at + self.length) for h in hashes)
-        return at, np.ones(len(at), np.int64), one, two
+    return run
 
 
-def _compared(parsed: DataFrame) -> DataFrame:
-    """The rows of a parse that are repeats (``known``), and those whose trigger stands in several phrases."""
-    place = F.struct("id", "version", "start")
-    whole = Window.partitionBy("known", "trigger")
-    entry = Window.partitionBy("known", "trigger", "phrase")
-    together = parsed.repartition("known", "trigger").withColumns(
-        {"several": F.min("phrase").over(whole) != F.max("phrase").over(whole), "first": F.min(place).over(entry)}
+def _compared(parsed: DataFrame, group: list[str], entry: list[str]) -> DataFrame:
+    """The rows that repeat an earlier one of their entry (``known``), and those whose group has several entries."""
+    place, kind = F.struct("id", "version", "start"), F.struct(*entry)
+    whole, same = Window.partitionBy("known", *group), Window.partitionBy("known", *group, *entry)
+    together = parsed.repartition("known", *group).withColumns(
+        {"several": F.min(kind).over(whole) != F.max(kind).over(whole), "first": F.min(place).over(same)}
+    )
+    return together.withColumn("known", F.col("known") | (place != F.col("first"))).drop("first").where("known OR several")
+
+
+def _single(compared: DataFrame) -> DataFrame:
+    """Compared cells with those that are no known repeats cut into single starts; known ones are spread at random."""
+    steps = F.when(F.col("known"), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("size") - 1))
+    return compared.withColumn("step", F.explode(steps)).selectExpr(
+        "known",
+        "if(known, xxhash64(id, start), core) AS core",
+        "far - step AS far",
+        "left & (shiftleft(1L, 8 * (far - step)) - 1) AS left",
+        f"right & (shiftleft(1L, 8 * ({CELL - 1} - far + step)) - 1) AS right",
+        "id",
+        "version",
+        "start + step AS start",
+        "if(known, size, 1) AS size",
     )
-    repeat = F.col("known") | (place != F.col("first"))
-    return together.select(repeat.alias("known"), "several", "id", "version", "start", "size").where("known OR several")
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -202,15 +243,20 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     body = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
-        F.pmod(F.xxhash64(body), F.lit((1 << 31) - 1)).cast("int").alias("version"),
+        # never null, so that both joins below read one shuffle of the texts
+        F.coalesce(F.pmod(F.xxhash64(body), F.lit((1 << 31) - 1)).cast("int"), F.lit(0)).alias("version"),
         body.alias("body"),
     )
-    phrases = materialize(_compared(texts.mapInArrow(_mapped(_Phrases(length)), PARSE)))
+    phrases = materialize(
+        _compared(texts.mapInArrow(_phrases(length), PARSE), ["trigger"], ["phrase"]).select("known", "id", "version", "start", "size")
+    )
     opened = phrases.where("NOT known").groupBy("id", "version").agg(F.collect_list(F.struct("start", "size")).alias("opened"))
-    dealt = texts.repartition("id", "version")  # texts are shuffled once, for both joins
+    dealt = texts.repartition("id", "version")
     edges = dealt.join(opened, ["id", "version"]).select("id", "version", "body", "opened")
-    positions = _compared(edges.mapInArrow(_mapped(_Positions(length)), PARSE))
-    repeats = phrases.where("known").unionByName(positions.where("known"))
+    cut_up = edges.mapInArrow(_cells(length), CELLS).withColumn("known", F.lit(False))
+    starts = _single(_compared(cut_up, ["core"], ["left", "right", "far", "size"]))
+    starts = _compared(starts, ["core", "far", "left", "right"], ["size"])
+    repeats = phrases.where("known").unionByName(starts.where("known").select(*phrases.columns))
     spans = repeats.groupBy("id", "version").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
