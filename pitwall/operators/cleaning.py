@@ -103,8 +103,8 @@ def parse_duration_columns(laps: DataFrame) -> DataFrame:
     )
 
 
-def resolve_lap_keys(laps: DataFrame) -> DataFrame:
-    """Car and lap keys for every timing row.
+def keyed_laps(laps: DataFrame, *columns: str) -> DataFrame:
+    """Car and lap keys for every timing row, with the named raw columns.
 
     Per track the car key column is ``number`` when any row of the track has
     it, else ``driver_number`` (missing values become 0).  A NULL
@@ -112,7 +112,8 @@ def resolve_lap_keys(laps: DataFrame) -> DataFrame:
     file order.
     """
     has_number = laps.groupBy("track").agg(F.max(F.col("number").isNotNull().cast("int")).alias("_has_number"))
-    keyed = laps.join(has_number, "track", "left").withColumn(
+    rows = laps.select("row_ord", "track", "number", "driver_number", "lap_number", *columns)
+    keyed = rows.join(has_number, "track", "left").withColumn(
         "number",
         F.coalesce(F.when(F.col("_has_number") == 1, F.col("number")).otherwise(F.col("driver_number")), F.lit(0)).cast(
             "bigint"
@@ -123,9 +124,15 @@ def resolve_lap_keys(laps: DataFrame) -> DataFrame:
         "track",
         "number",
         F.coalesce(F.col("lap_number"), F.col("_pos") + 1).cast("bigint").alias("lap_number"),
+        *columns,
     )
 
 
+def resolve_lap_keys(laps: DataFrame) -> DataFrame:
+    """Car and lap keys for every timing row (see :func:`keyed_laps`)."""
+    return keyed_laps(laps)
+
+
 # ---------------------------------------------------------------- results
 
 

@@ -73,6 +73,11 @@ def sector_degradation(laps: DataFrame, min_laps: int = 5) -> DataFrame:
 
 def car_performance(laps: DataFrame) -> DataFrame:
     """Per-car performance metrics: floored degradation slopes, consistency, speeds and best-lap timing."""
+    return car_performance_with_laps(laps).drop("laps")
+
+
+def car_performance_with_laps(laps: DataFrame) -> DataFrame:
+    """:func:`car_performance` with the number of timing rows it rests on (``laps``)."""
     p = prepared_laps(laps)
 
     def floored_slope(y: str) -> F.Column:
@@ -98,6 +103,7 @@ def car_performance(laps: DataFrame) -> DataFrame:
         "avg_kph",
         "lap_improvement_ratio",
         (F.col("_best_lap") / F.col("_n")).alias("best_lap_occurrence"),
+        F.col("_n").alias("laps"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators import cleaning, features, fuel, matching, pace, race, stints, telemetry, weather
+from pitwall.operators import charts, cleaning, features, fuel, matching, pace, race, stints, telemetry, weather
 from pitwall.sources.tables import read_table
 
 
@@ -299,6 +299,30 @@ def race_fuel_plan(spark, root):
     return fuel.race_fuel_plan(score_fuel(spark, root), _t(spark, root, "race_calendar"))
 
 
+# ------------------------------------------------------------- race reports
+
+
+def driver_consistency_ranking(spark, root):
+    """Per track, cars ranked by steady lap times and low tire degradation."""
+    return charts.driver_consistency_ranking(_t(spark, root, "laps"))
+
+
+def race_lap_chart(spark, root):
+    """Every car's position, gaps and places gained, lap by lap."""
+    return charts.race_lap_chart(_t(spark, root, "laps"))
+
+
+def stint_pit_windows(spark, root):
+    """Per car, the laps between pit stops and how much pace drops inside each stint."""
+    return charts.stint_pit_windows(_t(spark, root, "laps"))
+
+
+def race_stop_plan(spark, root):
+    """Per car, the number of pit stops that loses least time within its fuel range."""
+    laps = _t(spark, root, "laps")
+    return charts.race_stop_plan(laps, stints.stint_targets(laps), race_fuel_plan(spark, root))
+
+
 # ------------------------------------------------------------- enriched table
 
 
