@@ -22,7 +22,7 @@ from pitwall.operators.pace import car_performance
 from pitwall.operators.race import competitive_position, pit_patterns, strategy_label
 from pitwall.operators.stints import STINT, stint_driving_style, stint_table
 from pitwall.operators.telemetry import VEHICLE_LAP, gear_changes, lap_telemetry_match
-from pitwall.operators.weather import track_conditions, weather_physics
+from pitwall.operators.weather import observed_impact, track_conditions, weather_physics
 from pitwall.session import materialize
 
 TIRE_FEATURES = [
@@ -263,6 +263,36 @@ def weather_training_set(laps: DataFrame, weather: DataFrame, telemetry: DataFra
     )
 
 
+def observation_features(weather: DataFrame) -> DataFrame:
+    """The weather model's features for every weather row, as an average afternoon lap would meet it.
+
+    The lap is the same everywhere (lap 10 at 14:00, speed 120, accelerations
+    0.3 and 0.4, gear 3), so only weather and track tell rows apart.
+    ``heuristic_impact`` is the impact without a model.
+    """
+    filled = {"air_temp": 25.0, "humidity": 50.0, "pressure": 1013.0, "wind_speed": 0.0, "wind_direction": 0.0, "rain": 0.0}
+    rows = weather.withColumn("heuristic_impact", observed_impact()).withColumns(
+        {
+            **{c: F.coalesce(F.col(c).cast("double"), F.lit(v)) for c, v in filled.items()},
+            "track_temp": F.coalesce(F.nullif(F.col("track_temp").cast("double"), F.lit(0.0)), F.lit(30.0)),
+        }
+    )
+    lap = {
+        "lap_number": 10.0,
+        "time_of_day": 14.0,
+        "is_afternoon": 1.0,
+        "avg_speed": 120.0,
+        "driving_aggressiveness": (0.3 + 0.4) / 2.0,
+        "gear_usage": 3.0,
+        "speed_normalized": 120.0 / 200.0,
+    }
+    physics = weather_physics(*[F.col(c) for c in ["air_temp", "track_temp", "humidity", "pressure", "wind_speed", "wind_direction"]])
+    columns = {**physics, "track_weather_sensitivity": track_constant("weather_sensitivity"), **{c: F.lit(v) for c, v in lap.items()}}
+    return rows.withColumns(columns).select(
+        "row_ord", "track", *[F.col(c).cast("double").alias(c) for c in WEATHER_FEATURES], "heuristic_impact"
+    )
+
+
 def union_aligned(frames: list[DataFrame], expected: list[str], keys: list[str] | None = None, fill: float = 0.0) -> DataFrame:
     """Align each frame to ``expected`` (absent columns become ``fill``, extras dropped), then stack by name."""
     keys = keys or []

@@ -109,6 +109,12 @@ def holdout_split(
     return j.withColumn("split", F.when(test, "test").otherwise("train")).drop("_h", "_bin", "_before", "_c", "_k", "_rk")
 
 
+def holdout_groups(df: DataFrame, group: list[str], seed: int = SEED, test_share: float = 0.2) -> DataFrame:
+    """Each group of ``df`` once with its ``split``: ``round(test_share * groups)`` whole groups are 'test'."""
+    groups = df.select(*group).distinct().withColumn("_every", F.lit(1))
+    return holdout_split(groups, group, seed, test_share, stratify="_every").drop("_every")
+
+
 def encode_labels(df: DataFrame, label: str = "strategy") -> DataFrame:
     """Alphabetical 0-based index and row count of each label present."""
     counts = df.groupBy(label).agg(F.count("*").alias("rows"))
@@ -169,6 +175,8 @@ class TrainResult:
     tracks: int = 0
     holdout: DataFrame | None = None
     """The rows kept out of training."""
+    data: DataFrame | None = None
+    """The whole training table, incomplete rows included."""
 
 
 def _counts(df: DataFrame) -> tuple[int, int]:
@@ -189,6 +197,7 @@ def train_regressors(
     """Fit one forest per label on the training split; report train and test R-squared per label.
 
     Labels that never vary have nothing to learn: the status is then ``constant_label``.
+    Rows that already have a ``split`` ('train' or 'test') keep it.
     """
     rows = complete_rows(data, features + labels)
     n, t = _counts(rows)
@@ -197,16 +206,20 @@ def train_regressors(
     spreads = rows.agg(*[F.var_pop(lab).alias(lab) for lab in labels]).first()
     if not any(spreads[lab] for lab in labels):
         return TrainResult(name, "constant_label", None, [], features, n, t)
-    split = holdout_split(rows, key, seed=params.seed).checkpoint(eager=True)
+    split = (rows if "split" in rows.columns else holdout_split(rows, key, seed=params.seed)).checkpoint(eager=True)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
+    if train.isEmpty():
+        return TrainResult(name, "insufficient_data", None, [], features, n, t)
+    tested = not test.isEmpty()
     model = regression_pipeline(train, features, labels, params).fit(train)
     metrics = []
     for part, df in (("train", train), ("test", test)):
         scored = model.transform(df)
         for lab in labels:
             ev = RegressionEvaluator(labelCol=lab, predictionCol=f"pred_{lab}", metricName="r2")
-            metrics.append({"model": name, "target": lab, "split": part, "metric": "r2", "value": float(ev.evaluate(scored))})
+            value = float(ev.evaluate(scored)) if part == "train" or tested else None
+            metrics.append({"model": name, "target": lab, "split": part, "metric": "r2", "value": value})
     return TrainResult(name, "trained", model, metrics, features, n, t, test)
 
 

@@ -114,16 +114,20 @@ def heuristic_weather_impact(air, humidity, wind, rain, sensitivity) -> F.Column
     return sensitivity * (0.08 * F.abs(air - 22.0) + rain_term + 0.02 * F.abs(humidity - 50.0) + 0.1 * wind)
 
 
-def score_weather(weather: DataFrame) -> DataFrame:
-    """Heuristic weather impact per weather observation."""
-    impact = heuristic_weather_impact(
+def observed_impact() -> F.Column:
+    """Heuristic impact of a raw weather row."""
+    return heuristic_weather_impact(
         F.coalesce(F.col("air_temp"), F.lit(25.0)),
         F.coalesce(F.col("humidity"), F.lit(50.0)),
         F.coalesce(F.col("wind_speed"), F.lit(0.0)),
         F.coalesce(F.col("rain"), F.lit(0)).cast("double"),
         track_constant("weather_sensitivity"),
     )
-    return weather.select("row_ord", "track", impact.alias("impact"), F.lit("heuristic").alias("source"))
+
+
+def score_weather(weather: DataFrame) -> DataFrame:
+    """Heuristic weather impact per weather observation."""
+    return weather.select("row_ord", "track", observed_impact().alias("impact"), F.lit("heuristic").alias("source"))
 
 
 def tire_temperature_expr(air, track_temp, laps, sensitivity) -> F.Column:

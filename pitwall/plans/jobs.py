@@ -41,6 +41,19 @@ def conform_schema(spark, root):
     return conform(_t(spark, root, "weather"), "weather")
 
 
+def conform_race_tables(spark, root, store=None):
+    """Store laps, results and telemetry in their declared types; count the cells that did not fit, per column."""
+    from pitwall.session import run_dir
+    from pitwall.sources import conform, curated
+
+    store = store or run_dir(spark, "conformed")
+    tables = {n: _t(spark, root, n) for n in ("laps", "results", "telemetry")}
+    reports = [conform.unfit_cells(df, n) for n, df in tables.items()]
+    for name, df in tables.items():
+        curated.write_partitions(conform.conform_cells(df, name), f"{store}/{name}")
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+
 def parse_duration_columns(spark, root):
     """Timing-table duration texts in seconds."""
     return cleaning.parse_duration_columns(_t(spark, root, "laps"))

@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.functions.formulas import clamp
+from pitwall.functions.formulas import clamp, share
 from pitwall.operators import datasets as D
+from pitwall.operators.cleaning import CAR
 from pitwall.operators.evaluation import no_model_probabilities, scorecard
 from pitwall.operators.modeling import (
     ForestParams,
     TrainResult,
     feature_importance_rows,
+    holdout_groups,
     train_classifier,
     train_regressors,
 )
@@ -76,6 +78,8 @@ def _persisted(df: DataFrame) -> DataFrame:
 
 def train_one(name: str, data: DataFrame, params: ForestParams = JOB_FOREST, min_tracks: int = MIN_TRACKS) -> TrainResult:
     if name == "tire":
+        # stints of a car overlap, so whole cars are held out
+        data = data.join(holdout_groups(data, CAR, params.seed), CAR)
         return train_regressors("tire", data, D.TIRE_FEATURES, D.TIRE_LABELS, ["track", "number", "start_row_ord"], params, 10, min_tracks)
     if name == "fuel":
         return train_regressors("fuel", data, D.FUEL_FEATURES, [D.FUEL_LABEL], ["track", "vehicle_id", "lap"], params, 10)
@@ -102,7 +106,9 @@ def train_models(spark, root, names=MODELS, params: ForestParams = JOB_FOREST, m
     results, rows = {}, []
     for name in names:
         try:
-            res = train_one(name, _persisted(sets[name]), params, min_tracks)
+            data = _persisted(sets[name])
+            res = train_one(name, data, params, min_tracks)
+            res.data = data
             if store and res.model is not None:
                 res.model.write().overwrite().save(f"{store}/models/{name}")
             rows += _metric_rows(res)
@@ -138,7 +144,9 @@ def published_models(spark: SparkSession, root: str, names: list[str], store: st
     store = store or published_store(spark, root)
     models = {n: load_model(store, n) for n in names}
     if missing := [n for n, m in models.items() if m is None]:
-        train_models(spark, root, missing, store=store)
+        results, _ = train_models(spark, root, missing, store=store)
+        if failed := [n for n in missing if results[n].status == "failed"]:
+            raise RuntimeError(f"training failed for {failed}")
         models |= {n: load_model(store, n) for n in missing}
     return models
 
@@ -260,6 +268,16 @@ def score_strategy(spark, root):
     return _score_with(spark, root, "strategy")
 
 
+def score_weather_observations(spark, root, store: str | None = None):
+    """Weather impact of every weather observation by the published model, beside the heuristic one."""
+    model = published_models(spark, root, ["weather"], store)["weather"]
+    rows = D.observation_features(read_table(spark, root, "weather"))
+    if model is None:
+        return rows.select("row_ord", "track", F.col("heuristic_impact").alias("impact"), F.lit("heuristic").alias("source"), "heuristic_impact")
+    impact = clamp(F.col(f"pred_{D.WEATHER_LABEL}"), -8.0, 8.0)
+    return model.transform(rows).select("row_ord", "track", impact.alias("impact"), F.lit("model").alias("source"), "heuristic_impact")
+
+
 def strategy_confidence(spark, root):
     """Probability of each trained strategy class per result row, one row per class."""
     scored = _score_with(spark, root, "strategy")
@@ -327,6 +345,66 @@ def model_scorecard(spark, root):
     return scorecard(holdout)
 
 
+# model -> name in the report and the least measure it should reach
+TARGETS = {"tire": ("tire_degradation", 0.7), "fuel": ("fuel_consumption", 0.8), "strategy": ("pit_strategy", 0.7), "weather": ("weather_impact", None)}
+
+
+def _measure(spark, root, name: str, res: TrainResult) -> float | None:
+    """Share of plausible predictions of a trained model; for the strategy model, its accuracy on held-out rows."""
+    if name == "strategy":
+        good, rows = F.col("label_idx") == F.col("pred_idx"), res.holdout
+    elif name == "tire":
+        in_range = [F.col(f"pred_degradation_s{i}").between(0.01, 0.5).cast("int") for i in (1, 2, 3)]
+        good, rows = in_range[0] + in_range[1] + in_range[2] >= 2, res.data
+    elif name == "fuel":
+        good, rows = F.col(f"pred_{D.FUEL_LABEL}").between(1.5, 4.0), res.data
+    else:
+        good, rows = F.col(f"pred_{D.WEATHER_LABEL}").between(-5.0, 5.0), D.observation_features(read_table(spark, root, "weather"))
+    return res.model.transform(rows).agg(share(good)).first()[0]
+
+
+def evaluation_report(spark, root, store: str | None = None):
+    """Which of the four trained models miss their target, with an overall assessment; also stored as JSON."""
+    results, _ = train_models(spark, root, MODELS)
+    rows = []
+    for name, (title, target) in TARGETS.items():
+        measure = None
+        if results[name].model is not None:
+            try:
+                measure = _measure(spark, root, name, results[name])
+            except Exception:  # reported as failed; the other models are still evaluated
+                traceback.print_exc()
+        done = measure is not None
+        rows.append((title, "success" if done else "failed", measure, target, not done or (target is not None and measure < target)))
+    succeeded = sum(r[1] == "success" for r in rows) / len(rows)
+    assessment = "EXCELLENT" if succeeded >= 0.8 else "GOOD" if succeeded >= 0.6 else "NEEDS IMPROVEMENT"
+    report = spark.createDataFrame(
+        [(*r, assessment) for r in rows],
+        "model string, status string, measure double, target double, needs_work boolean, assessment string",
+    )
+    report.coalesce(1).write.mode("overwrite").json(f"{store or run_dir(spark, 'evaluation')}/report")
+    return report
+
+
+def tire_unseen_cars(spark, root, store: str | None = None, params: ForestParams = JOB_FOREST):
+    """Tire model errors on cars that were held out whole; R-squared of each rate is stored beside."""
+    shared_dir(spark)
+    data = _persisted(training_sets(spark, root)["tire"])
+    cars = _persisted(holdout_groups(data, CAR, params.seed))
+    res = train_one("tire", data, params)
+    spark.createDataFrame(_metric_rows(res), METRICS_SCHEMA).coalesce(1).write.mode("overwrite").json(
+        f"{store or run_dir(spark, 'tire_unseen_cars')}/metrics"
+    )
+    counts = cars.join(data.groupBy(*CAR).agg(F.count("*").alias("stints")), CAR)
+    names = dict(zip(["degradation_s1", "degradation_s2", "degradation_s3", "grip_loss_rate"], ["error_s1", "error_s2", "error_s3", "error_grip"]))
+    if res.model is None:
+        return counts.select(*CAR, "split", "stints", *[F.lit(None).cast("double").alias(e) for e in names.values()])
+    errors = res.model.transform(res.holdout).groupBy(*CAR).agg(
+        *[F.avg(F.abs(F.col(f"pred_{label}") - F.col(label))).alias(e) for label, e in names.items()]
+    )
+    return counts.join(errors, CAR, "left").select(*CAR, "split", "stints", *names.values())
+
+
 def optimal_stint_length_scored(spark, root):
     """Optimal stint length per stint from model-predicted sector rates."""
     scored = score_tire(spark, root)

@@ -34,9 +34,14 @@ KIND_TABLES = list(FILE_KINDS.items())
 
 
 def write_partitions(df: DataFrame, path: str) -> None:
-    """Write ``df`` partitioned by track, replacing only the partitions present in ``df``."""
+    """Write ``df`` partitioned by track, replacing only the partitions present in ``df``.
+
+    Rows are gathered by track first, so a track is few large files; adaptive
+    execution splits a track that is too large for one task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "track")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("track")
         .parquet(path)

@@ -116,3 +116,48 @@ def test_untrained_models_count_as_failed(spark):
     rows = [("tire", "a", "r2", float(i), float(i)) for i in range(5)] + [("fuel", None, "r2", None, None)]
     got = {r.model: r for r in scorecard(spark.createDataFrame(rows, "model string, target string, metric string, label double, prediction double")).collect()}
     assert got["fuel"].grade == "FAILED" and got["fuel"].rows == 0 and got["tire"].success_share == 0.5
+
+
+def test_unseen_cars_are_held_out_whole(spark, tmp_path):
+    import os
+
+    from pitwall.plans import jobs, models
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = models.tire_unseen_cars(spark, root, str(tmp_path), SMALL).collect()
+    stints = {(r.track, r.number): r.n for r in jobs.stint_features(spark, root).groupBy("track", "number").agg(F.count("*").alias("n")).collect()}
+    assert {(r.track, r.number): r.stints for r in rows} == stints
+    tested = [r for r in rows if r.split == "test"]
+    assert abs(len(tested) - 0.2 * len(rows)) <= 1
+    assert any(r.error_s1 is not None for r in tested) and all(r.error_s1 is None for r in rows if r.split == "train")
+    assert all(0 <= r.error_grip <= 1 and r.error_s1 <= 0.5 for r in tested if r.error_s1 is not None)
+    stored = spark.read.json(f"{tmp_path}/metrics")
+    assert stored.where("split = 'test'").count() == 4
+
+
+def test_every_weather_row_is_scored(spark, tmp_path, monkeypatch):
+    import os
+
+    from pitwall.plans import models
+
+    root, store = os.path.join(os.environ["TEST_DATA_DIR"], "odd"), str(tmp_path / "store")
+    weather = spark.read.parquet(f"{root}/weather.parquet")
+    monkeypatch.setattr(models, "train_models", lambda *a, **k: ({"weather": models.TrainResult("weather", "insufficient_data", None, [], [])}, None))
+    rows = models.score_weather_observations(spark, root, store).collect()
+    assert len(rows) == weather.count() and {r.source for r in rows} == {"heuristic"}
+    assert all(r.impact == r.heuristic_impact for r in rows)
+
+
+def test_report_lists_all_models(spark, tmp_path, monkeypatch):
+    import os
+
+    from pitwall.plans import models
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    monkeypatch.setattr(models.train_models, "__defaults__", (models.MODELS, SMALL, 2, None))
+    rows = {r.model: r for r in models.evaluation_report(spark, root, str(tmp_path)).collect()}
+    assert set(rows) == {"tire_degradation", "fuel_consumption", "pit_strategy", "weather_impact"}
+    for r in rows.values():
+        assert (r.status == "failed") == (r.measure is None)
+        assert r.needs_work == (r.measure is None or (r.target is not None and r.measure < r.target))
+    assert rows["weather_impact"].measure is not None and spark.read.json(f"{tmp_path}/report").count() == 4
