@@ -325,6 +325,17 @@ def race_lap_chart(spark, root):
     return charts.race_lap_chart(_t(spark, root, "laps"))
 
 
+def live_timing_board(spark, root, store=None):
+    """Live standings: every car's place, last lap and best lap after the lap lines received so far."""
+    from pitwall.session import run_dir
+    from pitwall.streaming import timing
+
+    store = store or run_dir(spark, "timing")
+    # as a pattern, since a stream's plain path must be a folder and the table may be one file
+    timing.follow_laps(spark, f"{root.rstrip('/')}/{{laps}}.parquet", store)
+    return timing.timing_board(spark, store)
+
+
 def stint_pit_windows(spark, root):
     """Per car, the laps between pit stops and how much pace drops inside each stint."""
     return charts.stint_pit_windows(_t(spark, root, "laps"))
@@ -350,9 +361,9 @@ def race_tables(spark, root) -> features.RaceTables:
 
 
 def lap_feature_table(spark, root):
-    """One wide enriched row per timing row (the strategy summary is built beside it)."""
-    wide, _ = features.lap_feature_table(race_tables(spark, root))
-    return wide
+    """One wide enriched row per timing row, with the strategy summary of its car."""
+    wide, summary = features.lap_feature_table(race_tables(spark, root))
+    return wide.join(summary, cleaning.CAR, "left")
 
 
 # ------------------------------------------------------------- landing and curated storage
@@ -397,10 +408,10 @@ def incremental_refresh(spark, root, store=None):
         curated.seed_manifest(_t(spark, root, "track_manifest"), store)
 
     def enrich(subset):
-        wide, _ = features.lap_feature_table(
+        wide, summary = features.lap_feature_table(
             features.RaceTables(subset["laps"], subset["results"], subset["telemetry"], subset["weather"])
         )
-        return wide
+        return {"laps": wide, "strategy": summary}
 
     return curated.incremental_refresh(spark, _t(spark, root, "landing_files"), _raw_tables(spark, root), store, enrich)
 

@@ -162,9 +162,8 @@ def incremental_refresh(
 ) -> DataFrame:
     """Load, clean and enrich only tracks not yet recorded, then record them.
 
-    ``enrich`` (optional) maps the pending tracks' raw tables to a
-    track-partitioned feature table that is written beside the curated
-    tables.  A rerun against the updated manifest finds nothing pending,
+    ``enrich`` (optional) maps the pending tracks' raw tables to named
+    feature tables, which are written by track beside the curated tables.  A rerun against the updated manifest finds nothing pending,
     writes nothing and returns no rows.
     """
     manifest = read_manifest(spark, store)
@@ -175,6 +174,7 @@ def incremental_refresh(
         return spark.createDataFrame([], "track string, table_name string, rows_loaded bigint")
     if enrich is not None:
         subset = {n: df.join(pending, "track", "left_semi") for n, df in tables.items()}
-        write_partitions(enrich(subset), f"{store}/features/laps")
+        for name, table in enrich(subset).items():
+            write_partitions(table, f"{store}/features/{name}")
     report = ingest(spark, pending, tables, store)
     return report.select("track", "table_name", "rows_loaded")

@@ -69,3 +69,16 @@ def test_streaming_batch_replay_is_idempotent(spark, tmp_path):
     write_batch(laps, 0)  # the same batch again, as after a restart before the commit
     assert spark.read.parquet(f"{store}/streamed/laps").count() == laps.count()
     assert spark.read.parquet(f"{store}/streamed_manifest/laps").agg(F.sum("row_count")).first()[0] == laps.count()
+
+
+def test_board_resumes_and_ignores_arrival_order(spark, tmp_path):
+    from pitwall.plans import jobs
+    from pitwall.streaming import timing
+
+    root = str(data_dir() / "odd")
+    laps, feed, store = spark.read.parquet(f"{root}/laps.parquet"), str(tmp_path / "feed"), str(tmp_path / "store")
+    for part in (2, 0, 1):
+        laps.where(F.abs("row_ord") % 3 == part).write.mode("append").parquet(feed)
+        timing.follow_laps(spark, feed, store)
+    timing.follow_laps(spark, feed, store)
+    assert sorted(timing.timing_board(spark, store).collect(), key=str) == sorted(jobs.live_timing_board(spark, root).collect(), key=str)
