@@ -23,6 +23,16 @@ FORMS = {
     "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
     "phone": r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{3})[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])",
 }
+#: Digits that follow each other with at most one space or hyphen between them, as many as there are.
+DIGIT_RUN = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,}+"
+#: How card numbers are printed; where two of them fit at one place, the first counts.
+CARD_GROUPS = (
+    r"[0-9]{13,19}",
+    r"[0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4}",
+    r"[0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5}",
+    r"[0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4}\2[0-9]{3}",
+    r"[0-9]{6}[ -][0-9]{13}",
+)
 FIRST_DAY, DAYS = "1900-01-01", 73049
 #: Factors of the number of days from 1900 to 2099.
 DAY_HALVES = (17, 4297)
@@ -84,6 +94,33 @@ def check_sum(digits: Column) -> Column:
     return F.aggregate(each, F.lit(0), lambda total, x: total + F.floor(x / 10).cast("int") + x % 10) % 10
 
 
+def _cards(text: Column) -> Column:
+    """The distinct card numbers in a text whose check digit is right, as they are written.
+
+    Every group of digits may begin one, so numbers beside a card do not hide
+    it.  Digits grouped in another way than cards are printed count only where
+    they stand alone and hold no date or phone number.
+    """
+    runs = F.regexp_extract_all(text, F.lit(DIGIT_RUN), F.lit(0))
+    size = lambda x: F.length(F.translate(x, " -", ""))
+    alone = F.filter(runs, lambda x: (size(x) <= 19) & ~x.rlike(f"{FORMS['date']}|{FORMS['phone']}"))
+    printed = [
+        F.regexp_extract_all(F.array_join(runs, "|"), F.lit(f"(?<![0-9])(?=({groups})(?![0-9]))"), F.lit(1)) for groups in CARD_GROUPS
+    ]
+    right = F.filter(F.concat(*printed, alone), lambda x: check_sum(F.translate(x, " -", "")) == 0)
+    return F.when(text.rlike(DIGIT_RUN), F.array_distinct(right))
+
+
+def _any_form(cards: Column) -> Column:
+    """The pattern of all forms in a text that holds ``cards``; no other number may run into one of them."""
+    forms = FORMS | {"card": "(?<![0-9])(?:CARDS)(?![0-9])"}
+    forms["phone"] = forms["phone"].replace("[ .-][0-9]{3,4}", "[ .-](?!(?:CARDS)(?![0-9]))[0-9]{3,4}")
+    with_cards = "|".join(f"(?:{form})" for form in forms.values()).split("CARDS")
+    known = F.array_join(cards, "|")
+    pattern = F.concat(*[x for part in with_cards for x in (known, F.lit(part))][1:])
+    return F.when(F.size(cards) > 0, pattern).otherwise("|".join(f"(?:{form})" for kind, form in FORMS.items() if kind != "card"))
+
+
 def _card(found: Column, key: str) -> Column:
     digits = F.translate(found, " -", "")
     body = permuted_text(F.substring(found, F.lit(1), F.length(found) - 1), key, "card")
@@ -122,7 +159,6 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     name; it is empty where nothing was replaced.  Values that fail their check
     stay as they are.  A null text stays null.
     """
-    any_form = "|".join(f"(?:{form})" for form in FORMS.values())
     makers = {"email": _email, "address": _address, "date": _date, "card": _card, "phone": _phone}
 
     def replaced(found: Column) -> Column:
@@ -139,9 +175,10 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
     text = F.col("text").cast("string")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    found = docs.select(row, text.alias("body"), F.regexp_extract_all(text, F.lit(any_form), F.lit(0)).alias("found"))
+    held = docs.select(row, text.alias("body"), _cards(text).alias("cards")).withColumn("form", _any_form(F.col("cards")))
+    found = held.withColumn("found", F.regexp_extract_all("body", F.col("form"), F.lit(0)))
     marked = found.withColumn("values", F.when(F.size("found") > 0, F.transform(F.transform("found", replaced), renewed)))
-    rest = F.split("body", any_form, -1)
+    rest = F.split("body", F.col("form"), -1)
     joined = F.array_join(
         F.zip_with(rest, "values", lambda a, b: F.concat(a, F.coalesce(b["new"], b["old"], F.lit("")))), ""
     )

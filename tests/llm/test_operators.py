@@ -229,6 +229,33 @@ def test_pseudonyms_keep_form_and_link_equal_values(spark):
     assert sorted(r.n for r in moved.collect()) == list(range(17 * 43))
 
 
+def test_numbers_beside_each_other_are_all_replaced(spark):
+    from pitwall.llm.pseudonyms import pseudonymize
+
+    card = "4111 1111 1111 1111"
+    # invented personal values, each beside other digits
+    texts = {
+        card: {"card": 1},
+        f"{card} 123": {"card": 1},
+        f"{card} 12/27": {"card": 1},
+        f"2024 {card}": {"card": 1},
+        f"123 {card}": {"card": 1},
+        f"{card} 5500-0000-0000-0004 10.0.0.255": {"card": 2, "address": 1},
+        f"{card} 555.123.4567": {"card": 1, "phone": 1},
+        "90210 555-123-4567": {"phone": 1},
+        "48213 2024-05-17": {"date": 1},
+        "41111111 11111111": {"card": 1},
+        "1234 5678 9012 3456 7890 1234": {},
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = rows_of(pseudonymize(docs, "k"))
+    assert {text: got[i].pseudonyms for i, text in enumerate(texts)} == texts
+    for i, text in enumerate(texts):
+        assert card not in text or got[0].text in got[i].text
+    assert got[7].text.startswith("90210 ") and "555-123-4567" not in got[7].text
+    assert got[8].text.startswith("48213 ") and "2024-05-17" not in got[8].text
+
+
 def test_secrets_are_placed_and_told_apart_by_owner(spark):
     from pitwall.llm.secrets import KINDS, find_secrets
 
