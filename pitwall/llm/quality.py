@@ -174,7 +174,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -
     documents; a document is bad if it is toxic or of quality 0.  It may be
     empty: the rules are then weighed by how they agree.  ``sample_rows``
     bounds the labelled rows the lexicon is learned from, and the documents the
-    scorer is fitted on.  A null or empty text has no features and is kept.
+    scorer is fitted on.  A null or blank text is kept, and nothing is learned from it.
     """
     import xxhash
 
@@ -190,7 +190,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -
             found = pa.array([read(t, toxic)[0] for t in utf8(batch.column(1))], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), found], names=["doc_id", "pattern"])
 
-    named = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    named = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(F.col("text").rlike(r"\S"))
     voted = named.mapInArrow(vote, "doc_id long, pattern long")
     counted = voted.join(known, "doc_id", "left").groupBy("pattern", F.coalesce("bad", F.lit(-1)).alias("bad")).count()
     table = np.array([tuple(r) for r in counted.collect()], np.int64).reshape(-1, 3)
@@ -201,11 +201,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -
             found = [features(t, toxic, digest) for t in utf8(batch.column(1))]
             rows = pa.array([marks.tobytes() for _, marks in found], pa.binary())
             bad = pa.array([posterior.get(pattern, 0.5) for pattern, _ in found], pa.float64())
-            yield pa.RecordBatch.from_arrays([rows, bad], names=["features", "bad"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), rows, bad], names=["place", "features", "bad"])
 
+    # texts with many copies are chosen as often as they occur, and a row that is repeated whole counts once
     share = min(1.0, sample_rows / max(1, int(table[:, 2].sum())))
-    chosen = named.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))) if share < 1 else named
-    fitted = chosen.mapInArrow(sample, "features binary, bad double").limit(2 * sample_rows).collect()
+    placed = named.select(F.xxhash64("doc_id", "text").alias("place"), "text")
+    chosen = placed.where(F.pmod("place", F.lit(1 << 40)) < int(share * (1 << 40)))
+    each = chosen.mapInArrow(sample, "place long, features binary, bad double").dropDuplicates(["place"])
+    fitted = each.orderBy("place").limit(2 * sample_rows).collect()
     rows = [np.frombuffer(r.features, np.int32) for r in fitted]
     weights = spark.sparkContext.broadcast(
         fit_scorer(rows, np.array([r.bad for r in fitted])) if rows else np.zeros(BUCKETS + len(RULES) + 1)

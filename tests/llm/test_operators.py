@@ -295,6 +295,24 @@ def test_quality_on_held_out_labels(spark):
     assert right.count() >= 0.95 * scored.count()
 
 
+def test_quality_is_learned_from_texts_only(spark, monkeypatch):
+    from pitwall.llm import quality
+
+    fitted = []
+    fit = quality.fit_scorer
+    monkeypatch.setattr(quality, "fit_scorer", lambda rows, target: fitted.extend(rows) or fit(rows, target))
+    # made-up texts behind many rows without one, many copies of one text and one row repeated whole
+    texts = [None, " \n"] * 1500 + ["the same few words"] * 1000 + [f"plain words number {i}" for i in range(1000)]
+    rows = [*enumerate(texts), *[(-1, "a row that is there again")] * 1000]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    scored = quality.score_quality(docs, labels, sample_rows=300)
+    assert scored.where("trim(text) = '\n' OR text IS NULL").where("keep").count() == 3000
+    sizes = collections.Counter(r.tobytes() for r in fitted)
+    assert all(len(r) > 5 for r in fitted) and 120 <= len(fitted) <= 300
+    assert 60 <= len(sizes) and max(sizes.values()) <= 0.7 * len(fitted)
+
+
 def test_odd_rows_and_empty_tables(spark, odd):
     from pitwall.llm.decontaminate import find_passages
     from pitwall.llm.line_dedup import drop_repeated_lines
