@@ -12,7 +12,7 @@ Large lists are cut into parts of bounded size that different tasks scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,18 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray
     return np.concatenate(out) if out else np.zeros((0, count), np.int64)
 
 
+def lists_to_scan(vectors: np.ndarray, centres: np.ndarray, sizes: np.ndarray, count: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Vector and list of each scan: the ``count`` nearest lists of a vector, and more until they hold ``least`` vectors."""
+    rows, lists = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for at in range(0, len(vectors), 1024):
+        order = _nearest(vectors[at : at + 1024], centres, len(centres))
+        nearer = np.cumsum(sizes[order], axis=1) - sizes[order]
+        row, place = np.nonzero((np.arange(len(centres)) < count) | (nearer < least))
+        rows.append(row + at)
+        lists.append(order[row, place])
+    return np.concatenate(rows), np.concatenate(lists)
+
+
 def lists_needed(sample: np.ndarray, centres: np.ndarray, k: int, recall: float) -> int:
     """How many of its nearest lists a query must scan to meet ``recall``, as measured within the sample."""
     asked = sample[:: max(1, len(sample) // 200)]
@@ -89,6 +101,7 @@ def nearest_vectors(
     non-finite numbers take no part; of rows repeated under one id the smallest
     vector counts.  ``sample_rows`` bounds the sample that the centroids and the
     number of lists to scan for ``recall`` are fitted on; every vector is indexed.
+    A query gets fewer than ``k`` rows only where there are fewer other vectors.
     """
     spark = vectors.sparkSession
     rows = _usable(vectors)
@@ -104,19 +117,18 @@ def nearest_vectors(
     sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     taken = np.array([r.embedding for r in sample.select("embedding").limit(sample_rows).collect()], float).reshape(-1, size)
     centres = fit_lists(taken, int(max(1, min(total**0.5, len(taken) / 16)))) if len(taken) else np.zeros((1, size))
-    probes = lists_needed(taken, centres, k, recall) if len(taken) else 1
     shared = spark.sparkContext.broadcast(centres)
 
-    def dealt(count: int):
+    def dealt(choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 values = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
-                lists = _nearest(values, shared.value, min(count, len(shared.value)))
+                chosen, lists = choose(values)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(pa.array(np.repeat(np.arange(len(values)), lists.shape[1]))),
-                        pa.array([v.tobytes() for v in np.repeat(values, lists.shape[1], axis=0)], pa.binary()),
-                        pa.array(lists.ravel().astype(np.int32)),
+                        batch.column(0).take(pa.array(chosen)),
+                        pa.array([v.tobytes() for v in values[chosen]], pa.binary()),
+                        pa.array(lists.astype(np.int32)),
                     ],
                     names=["vec_id", "vector", "list"],
                 )
@@ -124,11 +136,19 @@ def nearest_vectors(
         return run
 
     kind = "vec_id long, vector binary, list int"
-    index = materialize(rows.mapInArrow(dealt(1), kind))
+    index = materialize(rows.mapInArrow(dealt(lambda v: (np.arange(len(v)), _nearest(v, shared.value, 1)[:, 0])), kind))
+    # lists without vectors are not scanned
+    filled, sizes = np.array(sorted(tuple(r) for r in index.groupBy("list").count().collect()), np.int64).reshape(-1, 2).T
+    probes = lists_needed(taken, centres[filled], k, recall) if len(taken) else 1
+
+    def near_lists(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        chosen, lists = lists_to_scan(values, shared.value[filled], sizes, probes, k + 1)  # a query may be among them
+        return chosen, filled[lists]
+
     parts = index.groupBy("list").agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part")
     held = index.join(F.broadcast(parts), "list").select("list", part, "vec_id", "vector")
-    asked = wanted.mapInArrow(dealt(probes), kind).join(F.broadcast(parts), "list")
+    asked = wanted.mapInArrow(dealt(near_lists), kind).join(F.broadcast(parts), "list")
     asked = asked.select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "vec_id", "vector")
     turn = np.linalg.qr(np.random.default_rng(11).normal(size=(size, size)))[0]
 

@@ -204,6 +204,17 @@ def test_nearest_vectors_are_found(spark):
     assert nearest_vectors(table.where("false"), table).count() == 0
 
 
+def test_queries_among_small_lists_get_all_their_neighbours(spark):
+    from pitwall.llm.neighbours import nearest_vectors
+
+    random = np.random.default_rng(5)
+    lone = np.repeat(random.normal(size=(20, 8)) * 100, 3, axis=0) + random.normal(size=(60, 8))
+    points = np.concatenate([np.ones((1940, 8)), lone])
+    vectors = spark.createDataFrame([(i, p) for i, p in enumerate(points.tolist())], "vec_id long, embedding array<double>")
+    got = nearest_vectors(vectors, vectors.where("vec_id >= 1930")).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in got} == {i: 10 for i in range(1930, 2000)}
+
+
 def test_pseudonyms_keep_form_and_link_equal_values(spark):
     from pitwall.llm.pseudonyms import permuted_number, pseudonymize
 
