@@ -36,7 +36,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every piece of every document in sequences of 4096 tokens, with a checksum of its ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    packed = pack_documents(read_table(spark, root, "documents"), tokenizer)
+    packed = pack_documents(read_table(spark, root, "documents"), tokenizer, cut=False)
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -184,6 +184,14 @@ def test_sequences_are_nearly_equal_and_within_capacity(cut):
         assert all(n == lengths[d] or lengths[d] > 1024 for s in packed for d, _, n in s)
 
 
+def test_only_documents_longer_than_a_sequence_are_cut(spark):
+    from pitwall.llm.queries import packed_sequences
+
+    packed = packed_sequences(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
+    pieces = packed.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("doc_tokens").alias("size"))
+    assert pieces.where(F.col("n") != F.ceil(F.col("size") / 4096)).count() == 0
+
+
 def test_nearest_vectors_are_found(spark):
     from pitwall.llm.neighbours import nearest_vectors
 
