@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.decontaminate import find_passages
@@ -43,16 +43,20 @@ def drop_seen_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest id of each group of near copies; rows without an id stay."""
-    groups = simhash_groups(docs, shingle_words=4, max_bits=4)
-    others = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    kept = docs.join(others, docs["doc_id"] == others["copy_id"], "left_anti")
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    row = "row_of_this_id"
-    while row in docs.columns:
-        row += "_"
-    numbered = kept.withColumn(row, F.row_number().over(first))
-    return numbered.where((F.col(row) == 1) | F.col("doc_id").isNull()).drop(row)
+    """The document of smallest id of each group of near copies; rows without an id stay.
+
+    Different texts under one id are documents of their own.
+    """
+    place = "place"
+    while place in docs.columns:
+        place += "_"
+    named = docs.where("doc_id IS NOT NULL").withColumn(place, F.xxhash64("doc_id", "text"))
+    groups = simhash_groups(named.select(F.col(place).alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    members = groups.select(F.col("doc_id").alias("member"), "component_id").distinct()
+    ids = named.select(F.col(place).alias("member"), "doc_id").distinct()
+    first = members.join(ids, "member").groupBy("component_id").agg(F.min(F.struct("doc_id", "member")).alias("first"))
+    kept = named.join(first.select(F.col("first.member").alias(place)), place, "left_semi").dropDuplicates([place])
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns]).unionByName(docs.where("doc_id IS NULL"))
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

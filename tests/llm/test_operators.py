@@ -102,6 +102,16 @@ def test_simhash_groups_match_all_pairs(docs):
     assert [got[i].component_id for i in range(len(prints))] == group
 
 
+def test_different_texts_under_one_id_stay(spark):
+    from corpus_pipeline import keep_one_of_each_group
+
+    one, two, three = (" ".join(f"{name}{i}" for i in range(80)) for name in ("lap", "tire", "fuel"))
+    rows = [(7, one), (7, two), (7, two), (3, one), (9, three), (9, three.upper()), (None, three), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = collections.Counter((r.doc_id, r.text.lower()) for r in keep_one_of_each_group(spark, docs, "").collect())
+    assert got == {(3, one): 1, (7, two): 1, (9, three): 1, (None, three): 2}
+
+
 def test_every_near_fingerprint_is_linked(spark):
     from pitwall.llm.components import connected_components
     from pitwall.llm.simhash import _links, _reached
