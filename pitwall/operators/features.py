@@ -115,7 +115,7 @@ def lap_feature_table(t: RaceTables) -> tuple[DataFrame, DataFrame]:
     """
     from pitwall.operators.fuel import fuel_proxy_columns
     from pitwall.operators.pace import car_statistics, tire_age_term
-    from pitwall.operators.telemetry import car_lap_telemetry
+    from pitwall.operators.telemetry import attach_lap_telemetry
 
     laps = t.laps
     p = prepared_laps(laps).withColumns(fuel_proxy_columns())
@@ -124,33 +124,32 @@ def lap_feature_table(t: RaceTables) -> tuple[DataFrame, DataFrame]:
     p = p.join(stats, same_car, "left").withColumn(
         "tire_age_nonlinear", F.when(F.col("_age_ok"), tire_age_term(F.col("lap_number")))
     )
-    tel = car_lap_telemetry(t.telemetry)
     over = overtaking_potential(laps)
     wimpact = session_weather_impact(t.weather, laps)
+    timing = p.select(
+        "row_ord",
+        "track",
+        "number",
+        "lap_number",
+        F.col("t").alias("lap_time_seconds"),
+        F.col("sector_1").alias("s1_seconds"),
+        F.col("sector_2").alias("s2_seconds"),
+        F.col("sector_3").alias("s3_seconds"),
+        F.coalesce(F.col("kph"), F.lit(0.0)).alias("kph"),
+        F.coalesce(F.col("top_speed"), F.lit(0.0)).alias("top_speed"),
+        "flag_at_fl",
+        "tire_degradation_rate",
+        "s1_seconds_degradation",
+        "s2_seconds_degradation",
+        "s3_seconds_degradation",
+        "performance_consistency",
+        "tire_age_nonlinear",
+        "fuel_efficiency_est",
+        "fuel_consumption_rate",
+        F.col("raw_lap_number"),
+    )
     wide = (
-        p.select(
-            "row_ord",
-            "track",
-            "number",
-            "lap_number",
-            F.col("t").alias("lap_time_seconds"),
-            F.col("sector_1").alias("s1_seconds"),
-            F.col("sector_2").alias("s2_seconds"),
-            F.col("sector_3").alias("s3_seconds"),
-            F.coalesce(F.col("kph"), F.lit(0.0)).alias("kph"),
-            F.coalesce(F.col("top_speed"), F.lit(0.0)).alias("top_speed"),
-            "flag_at_fl",
-            "tire_degradation_rate",
-            "s1_seconds_degradation",
-            "s2_seconds_degradation",
-            "s3_seconds_degradation",
-            "performance_consistency",
-            "tire_age_nonlinear",
-            "fuel_efficiency_est",
-            "fuel_consumption_rate",
-            F.col("raw_lap_number"),
-        )
-        .join(tel, ["track", "number", "raw_lap_number"], "left")
+        attach_lap_telemetry(timing, t.telemetry)
         .drop("raw_lap_number")
         .join(over, "track", "left")
         .join(wimpact, "track", "left")

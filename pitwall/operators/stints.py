@@ -4,76 +4,77 @@ A stint starts at every timing row (cars ordered by lap number, then file
 order) that has at least six rows after it, and covers that row and the
 next four; the following up-to-five rows give the degradation targets.
 
-Each car's rows are numbered over range partitions, then every row is
-copied to the (at most ten) stints whose frames hold it and the stints are
-plain grouped aggregates keyed by (car, first position).  Work is linear in
-the rows, and no task holds more than one stint's rows per key, however many
-laps one car has.
+Each car's rows are numbered over range partitions and cut into blocks of
+``BLOCK`` consecutive rows.  Every block also receives the next nine rows of
+its neighbour, so ordinary row frames over one block see a whole stint and
+what follows it.  Work is linear in the rows, and no task holds more than a
+block at a time, however many laps one car has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.formulas import clamp
 from pitwall.functions.vehicles import canonical_vehicle_id
 from pitwall.operators.cleaning import CAR, prepared_laps
-from pitwall.operators.groups import attach_group_aggregates
 from pitwall.operators.positions import group_position
-from pitwall.operators.telemetry import vehicle_lap_partials
+from pitwall.operators.telemetry import VEHICLE_LAP, merge_partials, vehicle_lap_partials
 
 STINT = ["track", "number", "start_row_ord"]
 STINT_LENGTH = 5
 MIN_FOLLOWING = 2
 
 
-def _stint_copies(laps: DataFrame, frames: int, length: int = STINT_LENGTH) -> DataFrame:
-    """Prepared rows copied to each kept stint whose first ``frames * length`` rows hold them.
+BLOCK = 512
+NEEDED = ["row_ord", *CAR, "lap_number", "t", "top_speed", "kph", "lap_improvement", "flag_at_fl", "sector_1", "sector_2", "sector_3"]
 
-    ``_start`` is the stint's first position in the car, ``_off`` the row's
-    offset from it (``_off < length`` is the stint itself, the next ``length``
-    rows are the following frame).
-    """
-    p = attach_group_aggregates(prepared_laps(laps), CAR, F.count("*").alias("_n"))
-    p = group_position(p, CAR, ["lap_number", "row_ord"], "_i")
-    e = p.withColumn("_off", F.explode(F.sequence(F.lit(0), F.lit(frames * length - 1)))).withColumn(
-        "_start", F.col("_i") - F.col("_off")
-    )
-    rows_after = F.col("_n") - 1 - F.col("_start")
-    return e.where((F.col("_start") >= 0) & (rows_after >= length + MIN_FOLLOWING - 1))
 
+def _frames(laps: DataFrame, figures: dict[str, Column], block: int = BLOCK, length: int = STINT_LENGTH) -> DataFrame:
+    """Each stint's key and ``figures``, which are aggregates over :data:`STINT_ROWS` or :data:`NEXT_ROWS`.
 
-def _in_stint(c: F.Column, length: int = STINT_LENGTH) -> F.Column:
-    return F.when(F.col("_off") < length, c)
+    A block's last rows reach ``2 * length - 1`` rows into the next block, which
+    copies them back; ``block`` is at least that long.
+    """
+    rows = group_position(prepared_laps(laps).select(*NEEDED), CAR, ["lap_number", "row_ord"], "_i")
+    own = F.floor(F.col("_i") / block)
+    borrowed = (F.col("_i") % block < 2 * length - 1) & (own > 0)
+    rows = rows.withColumn("_own", own).withColumn(
+        "_block", F.explode(F.when(borrowed, F.array(own, own - 1)).otherwise(F.array(own)))
+    )
+    framed = rows.withColumns({**figures, "_rows": F.count(F.lit(1)).over(_rows(0, length + MIN_FOLLOWING - 1))})
+    return framed.where((F.col("_block") == F.col("_own")) & (F.col("_rows") == length + MIN_FOLLOWING)).select(
+        "track", "number", F.col("row_ord").alias("start_row_ord"), *figures
+    )
 
 
-def _in_next(c: F.Column, length: int = STINT_LENGTH) -> F.Column:
-    return F.when(F.col("_off") >= length, c)
+def _rows(first: int, last: int):
+    return Window.partitionBy(*CAR, "_block").orderBy("_i").rowsBetween(first, last)
 
 
-def _start_row() -> F.Column:
-    """The stint's first row (offset 0)."""
-    return F.max(F.when(F.col("_off") == 0, F.col("row_ord"))).alias("start_row_ord")
+STINT_ROWS = (0, STINT_LENGTH - 1)
+NEXT_ROWS = (STINT_LENGTH, 2 * STINT_LENGTH - 1)
 
 
-def _feature_aggregates() -> list[F.Column]:
-    t, x = _in_stint(F.col("t")), _in_stint(F.col("lap_number"))
-    aggs = [
-        (F.min(t) == F.max(t)).alias("_y_const"),
-        F.regr_slope(t, x).alias("_slope"),
-        F.regr_r2(t, x).alias("_r2"),
-        F.var_pop(t).alias("lap_time_variance"),
-        F.avg(_in_stint(F.coalesce(F.col("top_speed"), F.lit(0.0)))).alias("avg_top_speed"),
-        F.avg(_in_stint(F.coalesce(F.col("kph"), F.lit(0.0)))).alias("avg_kph"),
-        F.avg(_in_stint(F.when(F.col("lap_improvement") > 0, 1.0).otherwise(0.0))).alias("lap_improvement_ratio"),
-        F.avg(_in_stint(F.when(F.col("flag_at_fl").rlike("FCY|SC"), 1.0).otherwise(0.0))).alias("caution_flag_ratio"),
-        F.max(x).alias("cumulative_laps"),
-    ]
+def _feature_figures() -> dict[str, Column]:
+    w = _rows(*STINT_ROWS)
+    t, x = F.col("t"), F.col("lap_number")
+    figures = {
+        "_y_const": F.min(t).over(w) == F.max(t).over(w),
+        "_slope": F.regr_slope(t, x).over(w),
+        "_r2": F.regr_r2(t, x).over(w),
+        "lap_time_variance": F.var_pop(t).over(w),
+        "avg_top_speed": F.avg(F.coalesce(F.col("top_speed"), F.lit(0.0))).over(w),
+        "avg_kph": F.avg(F.coalesce(F.col("kph"), F.lit(0.0))).over(w),
+        "lap_improvement_ratio": F.avg(F.when(F.col("lap_improvement") > 0, 1.0).otherwise(0.0)).over(w),
+        "caution_flag_ratio": F.avg(F.when(F.col("flag_at_fl").rlike("FCY|SC"), 1.0).otherwise(0.0)).over(w),
+        "cumulative_laps": F.max(x).over(w),
+    }
     for i in (1, 2, 3):
-        sec = _in_stint(F.col(f"sector_{i}"))
-        aggs += [(F.max(F.abs(sec)) == 0).alias(f"_zero{i}"), F.regr_slope(sec, x).alias(f"_sl{i}")]
-    return aggs
+        sector = F.col(f"sector_{i}")
+        figures |= {f"_zero{i}": F.max(F.abs(sector)).over(w) == 0, f"_sl{i}": F.regr_slope(sector, x).over(w)}
+    return figures
 
 
 FEATURE_COLUMNS = [
@@ -115,12 +116,18 @@ def _feature_columns() -> list[F.Column]:
     ]
 
 
-def _target_aggregates() -> list[F.Column]:
-    aggs = [F.count(_in_next(F.lit(1))).alias("_m")]
+def _target_figures() -> dict[str, Column]:
+    now, later = _rows(*STINT_ROWS), _rows(*NEXT_ROWS)
+    figures = {"_m": F.count(F.lit(1)).over(later), "_ct": F.avg("t").over(now), "_xt": F.avg("t").over(later)}
     for i in (1, 2, 3):
-        sec = F.nullif(F.col(f"sector_{i}"), F.lit(0.0))
-        aggs += [F.avg(_in_stint(sec)).alias(f"_c{i}"), F.avg(_in_next(sec)).alias(f"_x{i}")]
-    return aggs + [F.avg(_in_stint(F.col("t"))).alias("_ct"), F.avg(_in_next(F.col("t"))).alias("_xt")]
+        sector = F.nullif(F.col(f"sector_{i}"), F.lit(0.0))
+        figures |= {f"_c{i}": F.avg(sector).over(now), f"_x{i}": F.avg(sector).over(later)}
+    return figures
+
+
+def _lap_figures() -> dict[str, Column]:
+    """The distinct laps a stint covers: at most five."""
+    return {"laps": F.collect_set("lap_number").over(_rows(*STINT_ROWS))}
 
 
 TARGET_COLUMNS = ["degradation_s1", "degradation_s2", "degradation_s3", "grip_loss_rate"]
@@ -140,28 +147,21 @@ def _target_columns() -> list[F.Column]:
 
 def stint_features(laps: DataFrame) -> DataFrame:
     """Per stint: degradation slopes, fit quality, speeds, improvement and caution shares."""
-    g = _stint_copies(laps, frames=1).groupBy(*CAR, "_start").agg(_start_row(), *_feature_aggregates())
-    return g.select(*STINT, *_feature_columns())
+    return _frames(laps, _feature_figures()).select(*STINT, *_feature_columns())
 
 
 def stint_targets(laps: DataFrame) -> DataFrame:
     """Per stint: change of mean sector and lap times over the following up-to-five rows, per row."""
-    g = _stint_copies(laps, frames=2).groupBy(*CAR, "_start").agg(_start_row(), *_target_aggregates())
-    return g.select(*STINT, *_target_columns())
+    return _frames(laps, _target_figures()).select(*STINT, *_target_columns())
 
 
 def stint_table(laps: DataFrame) -> DataFrame:
-    """Per stint in one grouped pass: its features, its targets and the distinct laps it covers (``laps``)."""
-    g = _stint_copies(laps, frames=2).groupBy(*CAR, "_start").agg(
-        _start_row(),
-        *_feature_aggregates(),
-        *_target_aggregates(),
-        F.collect_set(_in_stint(F.col("lap_number"))).alias("laps"),
-    )
-    return g.select(*STINT, *_feature_columns(), *_target_columns(), "laps")
+    """Per stint in one pass: its features, its targets and the distinct laps it covers (``laps``)."""
+    framed = _frames(laps, _feature_figures() | _target_figures() | _lap_figures())
+    return framed.select(*STINT, *_feature_columns(), *_target_columns(), "laps")
 
 
-# Figures used when no sample of the stint's laps is found.
+# Figures used when no sample of the stint's laps is found; a single sample has no spread of speed either.
 DEFAULT_STYLE = {
     "estimated_lateral_force": 0.5,
     "estimated_braking_force": 0.3,
@@ -180,35 +180,28 @@ def stint_driving_style(laps: DataFrame, telemetry: DataFrame, stint_laps: DataF
     :func:`stint_table`) can be passed when already computed.
     """
     if stint_laps is None:
-        # a stint's five rows name at most five distinct laps
-        stint_laps = (
-            _stint_copies(laps, frames=1)
-            .groupBy(*CAR, "_start")
-            .agg(_start_row(), F.collect_set("lap_number").alias("laps"))
-        )
+        stint_laps = _frames(laps, _lap_figures())
     stints = stint_laps.select(*STINT, F.explode("laps").alias("lap"))
     stints = stints.withColumn("vehicle_id", canonical_vehicle_id("number"))
-    parts = vehicle_lap_partials(telemetry).select(
-        "track", "vehicle_id", "lap", "n", "sum_abs_y0", "n_brake", "n_gear_mid", "sum_s0", "sq_s0"
-    )
+    figures = ["n", "sum_abs_y0", "n_brake", "n_gear_mid", "sum_s0", "dev_s0"]
+    parts = merge_partials(vehicle_lap_partials(telemetry).select(*VEHICLE_LAP, *figures), VEHICLE_LAP)
     j = stints.join(parts, ["track", "vehicle_id", "lap"], "left")
+    n = F.col("n")
+    # squared deviations from the stint's mean speed: those inside each lap and those of the laps' means
+    between = F.sum(F.col("sum_s0") * F.col("sum_s0") / n) - F.sum("sum_s0") * F.sum("sum_s0") / F.sum(n)
     agg = j.groupBy(*STINT).agg(
-        F.sum("n").alias("n"),
         F.sum("sum_abs_y0").alias("ay"),
         F.sum("n_brake").alias("nb"),
         F.sum("n_gear_mid").alias("ng"),
-        F.sum("sum_s0").alias("ss"),
-        F.sum("sq_s0").alias("sq"),
+        (F.sum("dev_s0") + F.greatest(between, F.lit(0.0))).alias("dev"),
+        F.sum("n").alias("n"),
     )
-    n = F.col("n")
     has = n > 0
-    var = F.when(n >= 2, F.greatest((F.col("sq") - F.col("ss") * F.col("ss") / n) / (n - 1), F.lit(0.0)))
+    shares = {"estimated_lateral_force": "ay", "estimated_braking_force": "nb", "gear_usage_efficiency": "ng"}
     return agg.select(
         *STINT,
-        F.when(has, F.col("ay") / n).otherwise(DEFAULT_STYLE["estimated_lateral_force"]).alias("estimated_lateral_force"),
-        F.when(has, F.col("nb") / n).otherwise(DEFAULT_STYLE["estimated_braking_force"]).alias("estimated_braking_force"),
-        F.when(has, F.col("ng") / n).otherwise(DEFAULT_STYLE["gear_usage_efficiency"]).alias("gear_usage_efficiency"),
-        F.when(has, F.least(F.lit(1.0), var / 500.0))
+        *[F.when(has, F.col(c) / n).otherwise(DEFAULT_STYLE[name]).alias(name) for name, c in shares.items()],
+        F.when(n >= 2, F.least(F.lit(1.0), F.col("dev") / (n - 1) / 500.0))
         .otherwise(DEFAULT_STYLE["driving_aggressiveness"])
         .alias("driving_aggressiveness"),
     )

@@ -17,27 +17,19 @@ from pitwall.operators.cleaning import car_number, clean_telemetry
 VEHICLE_LAP = ["track", "vehicle_id", "lap"]
 
 
-def lap_telemetry_rollup(telemetry: DataFrame, min_samples: int = 5) -> DataFrame:
+def lap_telemetry_rollup(telemetry: DataFrame, min_samples: int = 5, *, partials: DataFrame | None = None) -> DataFrame:
     """Per vehicle lap with at least ``min_samples`` samples: speed, acceleration and gear summary."""
-    t = clean_telemetry(telemetry)
-    agg = t.groupBy(*VEHICLE_LAP).agg(
-        F.count("*").alias("samples"),
-        F.avg("speed").alias("avg_speed"),
-        F.max("speed").alias("max_speed"),
-        F.stddev_samp("speed").alias("_sd"),
-        F.avg(F.abs("accx_can")).alias("avg_longitudinal_accel"),
-        F.avg(F.abs("accy_can")).alias("avg_lateral_accel"),
-        F.avg("gear").alias("avg_gear"),
-    )
-    return agg.where(F.col("samples") >= min_samples).select(
+    partials = vehicle_lap_partials(telemetry) if partials is None else partials
+    n = F.col("n")
+    return merge_partials(partials, VEHICLE_LAP).where(n >= min_samples).select(
         *VEHICLE_LAP,
-        "samples",
-        "avg_speed",
-        "max_speed",
-        (1.0 / (1.0 + F.col("_sd"))).alias("speed_consistency"),
-        "avg_longitudinal_accel",
-        "avg_lateral_accel",
-        F.col("avg_gear").cast("double").alias("avg_gear"),
+        n.alias("samples"),
+        (F.col("sum_s0") / n).alias("avg_speed"),
+        F.col("max_s0").alias("max_speed"),
+        (1.0 / (1.0 + F.sqrt(_sample_var("s0")))).alias("speed_consistency"),
+        (F.col("sum_abs_x0") / n).alias("avg_longitudinal_accel"),
+        (F.col("sum_abs_y0") / n).alias("avg_lateral_accel"),
+        (F.col("sum_g0") / n).alias("avg_gear"),
     )
 
 
@@ -74,14 +66,15 @@ def gear_changes(telemetry: DataFrame, partitions: int | None = None) -> DataFra
 
 
 def vehicle_lap_partials(telemetry: DataFrame) -> DataFrame:
-    """Per (track, vehicle_id, lap) sums and counts, the shared input of every lap join.
+    """Per (track, vehicle_id, lap) counts, sums and spreads, the shared input of every lap join.
 
-    Timestamps must parse; sensor NULLs are kept so consumers can choose to
-    skip them or read them as 0.
+    Timestamps must parse.  Samples without a lap form a group of their own,
+    and sensor NULLs are kept apart, so consumers can choose to skip them or
+    read them as 0.  ``dev_*`` is the sum of squared deviations from the mean.
     """
     from pitwall.functions.timestamps import parse_iso_utc
 
-    t = telemetry.where(parse_iso_utc("timestamp").isNotNull() & F.col("lap").isNotNull())
+    t = telemetry.where(parse_iso_utc("timestamp").isNotNull())
     zero = F.lit(0.0)
     sx = F.coalesce(F.col("accx_can"), zero)
     sy = F.coalesce(F.col("accy_can"), zero)
@@ -91,13 +84,14 @@ def vehicle_lap_partials(telemetry: DataFrame) -> DataFrame:
         F.count("*").alias("n"),
         # sensor NULL read as 0
         F.sum(sx).alias("sum_x0"),
-        F.sum(sx * sx).alias("sq_x0"),
+        F.sum(F.abs(sx)).alias("sum_abs_x0"),
         F.sum(sy).alias("sum_y0"),
-        F.sum(sy * sy).alias("sq_y0"),
+        F.sum(F.abs(sy)).alias("sum_abs_y0"),
+        (F.var_pop(sy) * F.count("*")).alias("dev_y0"),
         F.sum(sp).alias("sum_s0"),
-        F.sum(sp * sp).alias("sq_s0"),
+        F.max(sp).alias("max_s0"),
+        (F.var_pop(sp) * F.count("*")).alias("dev_s0"),
         F.sum(gr).alias("sum_g0"),
-        F.sum(F.abs(sy)).alias("sum_abs_y0"),
         F.count_if(sx < -0.3).alias("n_brake"),
         F.count_if(gr.between(2, 6)).alias("n_gear_mid"),
         # sensor NULL skipped
@@ -112,62 +106,100 @@ def vehicle_lap_partials(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def _sample_var(n, s, sq):
-    """Sample variance from count, sum and sum of squares; NULL below 2 samples."""
-    return F.when(n >= 2, F.greatest((sq - s * s / n) / (n - 1), F.lit(0.0)))
+def _merged_dev(sensor: str, count: str = "n") -> F.Column:
+    """Squared deviations of several parts together: the parts' own and those of their means."""
+    n, total = F.col(count), F.col(f"sum_{sensor}")
+    between = F.sum(total * total / n) - F.sum(total) * F.sum(total) / F.sum(n)
+    return F.sum(f"dev_{sensor}") + F.greatest(between, F.lit(0.0))
 
 
-def car_lap_partials(partials: DataFrame) -> DataFrame:
-    """Re-aggregate vehicle-lap partials by parsed car number (all id suffixes)."""
-    cols = [c for c in partials.columns if c not in VEHICLE_LAP]
-    return partials.withColumn("number", vehicle_number("vehicle_id")).groupBy("track", "number", "lap").agg(
-        *[F.sum(c).alias(c) for c in cols]
+def merge_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Vehicle-lap partials summed over ``keys``; a missing lap reads as lap 0."""
+    rows = partials.withColumn("lap", F.coalesce(F.col("lap"), F.lit(0)).cast("bigint"))
+    merged = {"dev": lambda c: _merged_dev(c[4:]), "max": F.max}
+    return rows.groupBy(*keys).agg(
+        *[merged.get(c[:3], F.sum)(c).alias(c) for c in partials.columns if c not in [*VEHICLE_LAP, *keys]]
     )
 
 
+def _sample_var(sensor: str, count: str = "n") -> F.Column:
+    """Sample variance of merged partials; NULL below 2 samples."""
+    return F.when(F.col(count) >= 2, F.col(f"dev_{sensor}") / (F.col(count) - 1))
+
+
+def with_car_number(partials: DataFrame) -> DataFrame:
+    """Vehicle-lap partials with the car number parsed from the vehicle id (any suffix)."""
+    return partials.withColumn("number", vehicle_number("vehicle_id"))
+
+
+GFORCE = ["lateral_g_mean", "lateral_g_std", "longitudinal_g_mean"]
+SPEED_GEAR = ["telemetry_speed_mean", "telemetry_speed_std", "avg_gear"]
+
+
 def car_lap_telemetry(telemetry: DataFrame) -> DataFrame:
-    """Per (track, car number, lap): g-force and speed/gear statistics, keyed for a join to timing rows.
+    """Per (track, car number, lap): g-force and speed/gear statistics.
 
-    The lap key is named ``raw_lap_number``: timing rows match on their lap
-    number as written (a NULL lap matches nothing).
+    A missing lap is lap 0 for the g-force figures; the speed and gear
+    figures leave samples without a lap out.
     """
-    return car_lap_partials(vehicle_lap_partials(telemetry)).select(
+    logged = {c: F.when(F.col("lap").isNotNull(), F.col(c)) for c in ("sum_s0", "dev_s0", "sum_g0")}
+    rows = with_car_number(vehicle_lap_partials(telemetry)).withColumns(
+        {**logged, "n_lap": F.when(F.col("lap").isNotNull(), F.col("n")), "lap": F.coalesce(F.col("lap"), F.lit(0))}
+    )
+    sums = rows.groupBy("track", "number", "lap").agg(
+        *[F.sum(c).alias(c) for c in ("n", "n_lap", "sum_x0", "sum_y0", "sum_s0", "sum_g0")],
+        _merged_dev("y0").alias("dev_y0"),
+        _merged_dev("s0", "n_lap").alias("dev_s0"),
+    )
+    return sums.select(
         "track",
         "number",
-        F.col("lap").alias("raw_lap_number"),
+        F.col("lap").alias("lap_number"),
         (F.col("sum_y0") / F.col("n")).alias("lateral_g_mean"),
-        F.sqrt(_sample_var(F.col("n"), F.col("sum_y0"), F.col("sq_y0"))).alias("lateral_g_std"),
+        F.sqrt(_sample_var("y0")).alias("lateral_g_std"),
         (F.col("sum_x0") / F.col("n")).alias("longitudinal_g_mean"),
-        (F.col("sum_s0") / F.col("n")).alias("telemetry_speed_mean"),
-        F.sqrt(_sample_var(F.col("n"), F.col("sum_s0"), F.col("sq_s0"))).alias("telemetry_speed_std"),
-        (F.col("sum_g0") / F.col("n")).alias("avg_gear"),
+        (F.col("sum_s0") / F.col("n_lap")).alias("telemetry_speed_mean"),
+        F.sqrt(_sample_var("s0", "n_lap")).alias("telemetry_speed_std"),
+        (F.col("sum_g0") / F.col("n_lap")).alias("avg_gear"),
     )
 
 
+def attach_lap_telemetry(rows: DataFrame, telemetry: DataFrame, raw_lap: str = "raw_lap_number") -> DataFrame:
+    """``rows`` with the telemetry figures of their (track, number, lap_number).
+
+    ``lap_number`` is 0 where the timing row has no lap; such a row gets the
+    g-force figures of lap 0, but no speed and gear figures.
+    """
+    has_lap = {c: F.when(F.col(raw_lap).isNotNull(), F.col(c)) for c in SPEED_GEAR}
+    return rows.join(car_lap_telemetry(telemetry), ["track", "number", "lap_number"], "left").withColumns(has_lap)
+
+
 def lap_telemetry_features(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Per timing row: g-force and speed/gear statistics of the same car's samples on that lap.
 
     One aggregate over telemetry feeds both the g-force and the speed/gear
     features; the timing table is left-joined to it by (track, number, lap).
     """
-    keyed = laps.select("row_ord", "track", car_number(laps).alias("number"), F.col("lap_number").alias("raw_lap_number"))
-    return keyed.join(car_lap_telemetry(telemetry), ["track", "number", "raw_lap_number"], "left").withColumnRenamed(
-        "raw_lap_number", "lap_number"
+    keyed = laps.select(
+        "row_ord",
+        "track",
+        car_number(laps).alias("number"),
+        F.coalesce(F.col("lap_number"), F.lit(0)).alias("lap_number"),
+        F.col("lap_number").alias("raw_lap_number"),
     )
+    return attach_lap_telemetry(keyed, telemetry)
 
 
 def lap_gforce(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """Mean and spread of lateral and longitudinal acceleration per timing row."""
+    """Mean and spread of lateral and longitudinal acceleration per timing row; a missing lap is lap 0 on both sides."""
     return lap_telemetry_features(laps, telemetry).select(
-        "row_ord", "track", "number", "lap_number", "lateral_g_mean", "lateral_g_std", "longitudinal_g_mean"
+        "row_ord", "track", "number", F.col("raw_lap_number").alias("lap_number"), *GFORCE
     )
 
 
 def lap_speed_gear(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """Telemetry speed mean, speed spread and mean gear per timing row."""
-    return lap_telemetry_features(laps, telemetry).select(
-        "row_ord", "telemetry_speed_mean", "telemetry_speed_std", "avg_gear"
-    )
+    """Telemetry speed mean, speed spread and mean gear per timing row; a missing lap matches nothing."""
+    return lap_telemetry_features(laps, telemetry).select("row_ord", *SPEED_GEAR)
 
 
 # Figures used when no telemetry matches a lap.
@@ -184,7 +216,8 @@ def lap_telemetry_match(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     exact = partials.select("track", F.col("vehicle_id").alias("_vid"), F.col("lap").alias("lap_number"), *[
         F.col(c).alias(f"e_{c}") for c in keep
     ])
-    loose = car_lap_partials(partials.select(*VEHICLE_LAP, *keep)).select(
+    logged = with_car_number(partials.where(F.col("lap").isNotNull()).select(*VEHICLE_LAP, *keep))
+    loose = merge_partials(logged, ["track", "number", "lap"]).select(
         "track", "number", F.col("lap").alias("lap_number"), *[F.col(c).alias(f"l_{c}") for c in keep]
     )
     keyed = laps.select("row_ord", "track", car_number(laps).alias("number"), "lap_number").withColumn(

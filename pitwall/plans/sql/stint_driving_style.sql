@@ -29,11 +29,11 @@ tel AS (
 laps_set AS (SELECT DISTINCT track, number, start_row_ord, lap_number FROM cur),
 smp AS (SELECT s.track, s.number, s.start_row_ord, COALESCE(o.accx_can, 0.0) AS ax, COALESCE(o.accy_can, 0.0) AS ay,
    COALESCE(o.gear, 0) AS g, COALESCE(o.speed, 0.0) AS sp
-  FROM laps_set s JOIN tel o ON o.track = s.track AND o.ts IS NOT NULL AND o.lap = s.lap_number
+  FROM laps_set s JOIN tel o ON o.track = s.track AND o.ts IS NOT NULL AND COALESCE(o.lap, 0) = s.lap_number
    AND o.vehicle_id = printf('GR86-%03d-000', s.number)),
 a AS (SELECT track, number, start_row_ord, count(*) AS n, avg(abs(ay)) AS lat, avg(CASE WHEN ax < -0.3 THEN 1.0 ELSE 0.0 END) AS brk,
    avg(CASE WHEN g BETWEEN 2 AND 6 THEN 1.0 ELSE 0.0 END) AS gu, var_samp(sp) AS v FROM smp GROUP BY ALL),
 st AS (SELECT DISTINCT track, number, start_row_ord FROM cur)
 SELECT st.track, st.number, st.start_row_ord, COALESCE(lat, 0.5) AS estimated_lateral_force, COALESCE(brk, 0.3) AS estimated_braking_force,
-  COALESCE(gu, 0.7) AS gear_usage_efficiency, CASE WHEN n IS NULL THEN 0.6 WHEN n < 2 THEN 1.0 ELSE least(1.0, v / 500) END AS driving_aggressiveness
+  COALESCE(gu, 0.7) AS gear_usage_efficiency, CASE WHEN n IS NULL OR n < 2 THEN 0.6 ELSE least(1.0, v / 500) END AS driving_aggressiveness
 FROM st LEFT JOIN a USING (track, number, start_row_ord)

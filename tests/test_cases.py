@@ -197,3 +197,37 @@ def test_weather_label_cases(spark):
     assert len(out) == 10
     assert out[1].baseline == pytest.approx(100.0)
     assert [out[i].weather_impact for i in range(7, 11)] == pytest.approx([0.0, 6.0, 8.0, -8.0])
+
+
+def test_missing_laps_are_lap_zero_for_gforce_and_match_no_speed(spark):
+    laps = B.laps(spark, [{"row_ord": 1, "track": "t", "number": 2}, {"row_ord": 2, "track": "t", "number": 2, "lap_number": 0},
+                          {"row_ord": 3, "track": "t", "number": 2, "lap_number": 1}])
+    sample = {"track": "t", "vehicle_id": "GR86-002-000", "timestamp": "2025-05-04T10:00:00Z", "speed": 100.0, "gear": 4}
+    tel = B.telemetry(spark, [{**sample, "row_ord": 1, "accy_can": 0.2, "accx_can": 0.4},
+                              {**sample, "row_ord": 2, "accy_can": 0.6, "lap": 0, "speed": 50.0}])
+    g = {r.row_ord: r for r in telemetry.lap_gforce(laps, tel).collect()}
+    for row, lap in ((1, None), (2, 0)):
+        assert (g[row].lap_number, g[row].lateral_g_mean, g[row].longitudinal_g_mean) == (lap, pytest.approx(0.4), pytest.approx(0.2))
+        assert g[row].lateral_g_std == pytest.approx(0.08**0.5)
+    assert g[3].lateral_g_mean is None
+    speed = {r.row_ord: r.telemetry_speed_mean for r in telemetry.lap_speed_gear(laps, tel).collect()}
+    assert speed == {1: None, 2: 50.0, 3: None}
+
+
+def test_driving_style_of_single_samples_and_samples_without_a_lap(spark):
+    rows = B.lap_rows("t", 1, [100] * 7) + [dict(r, lap_number=None if i == 0 else i) for i, r in enumerate(B.lap_rows("t", 2, [100] * 7, 50))]
+    sample = {"track": "t", "timestamp": "2025-05-04T10:00:00Z", "accy_can": -0.8, "gear": 3}
+    tel = B.telemetry(spark, [{**sample, "row_ord": 1, "vehicle_id": "GR86-001-000", "lap": 3, "speed": 90.0},
+                              {**sample, "row_ord": 2, "vehicle_id": "GR86-002-000", "speed": 90.0},
+                              {**sample, "row_ord": 3, "vehicle_id": "GR86-002-000", "lap": 1, "accx_can": -0.5, "speed": 110.0}])
+    out = {r.number: r for r in stints.stint_driving_style(B.laps(spark, rows), tel).collect()}
+    assert (out[1].estimated_lateral_force, out[1].driving_aggressiveness) == (pytest.approx(0.8), 0.6)
+    assert (out[2].estimated_braking_force, out[2].driving_aggressiveness) == (0.5, pytest.approx(0.4))
+
+
+def test_stints_across_short_blocks_equal_those_of_one_block(spark):
+    rows = B.lap_rows("t", 1, [100 + i * i % 13 for i in range(70)], kph=120.0) + B.lap_rows("t", 2, [100] * 8, start_ord=90)
+    laps = B.laps(spark, rows)
+    figures = stints._feature_figures() | stints._target_figures()
+    cut, whole = ({r.start_row_ord: r for r in stints._frames(laps, figures, block=b).collect()} for b in (9, 512))
+    assert len(whole) == 70 - 6 + 2 and cut == whole

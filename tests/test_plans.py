@@ -3,7 +3,9 @@
 import pytest
 
 from conftest import data_dir
+from pitwall.operators import matching
 from pitwall.plans import jobs
+from pitwall.session import materialize
 
 JOBS = [
     "clean_laps", "tire_degradation", "stint_features", "stint_driving_style", "gear_changes", "lap_gforce",
@@ -44,6 +46,13 @@ def test_car_statistics_are_aggregates_not_windows(spark, name):
     assert "HashAggregate" in plan
 
 
-def test_weather_matching_is_range_partitioned(spark):
-    plan = plan_text(jobs.nearest_weather(spark, str(data_dir() / "sf0.001")))
-    assert "rangepartitioning" in plan.lower()
+def test_weather_matching_is_range_partitioned(spark, monkeypatch):
+    stored = []
+
+    def keep_plan(df):
+        stored.append(plan_text(df))
+        return materialize(df)
+
+    monkeypatch.setattr(matching, "materialize", keep_plan)
+    jobs.nearest_weather(spark, str(data_dir() / "sf0.001"))
+    assert any("rangepartitioning" in plan.lower() for plan in stored)
