@@ -11,12 +11,14 @@ from pitwall.llm.decontaminate import find_passages
 from pitwall.llm.line_dedup import drop_repeated_lines
 from pitwall.llm.neighbours import nearest_vectors
 from pitwall.llm.packing import pack_documents
+from pitwall.llm.pieces import encode_pieces
 from pitwall.llm.pseudonyms import pseudonymize
 from pitwall.llm.quality import score_quality
 from pitwall.llm.repeats import remove_repeats
 from pitwall.llm.secrets import BASE, KINDS, find_secrets
 from pitwall.llm.simhash import simhash_groups
 from pitwall.llm.token_counts import count_tokens
+from pitwall.llm.vector_codes import encode_vectors
 from pitwall.sources.tables import read_table
 
 
@@ -102,3 +104,19 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the bytes it loses to strings of 100 bytes that occur earlier, and a digest of the rest."""
     kept = remove_repeats(read_table(spark, root, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encoded_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, digests of its SentencePiece ids and of the text they decode to."""
+    coded = encode_pieces(read_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return coded.select(
+        "doc_id",
+        F.size("ends").cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Per embedding, its sixteen-byte code, what the code loses, and what its label's vectors lose together."""
+    return encode_vectors(read_table(spark, root, "embeddings"))

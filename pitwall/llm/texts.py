@@ -22,3 +22,28 @@ def replace_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.Rec
     at = batch.schema.get_field_index(name)
     columns = [values.cast(c.type) if i == at else c for i, c in enumerate(batch.columns)]
     return pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+
+
+class Remembered(dict):
+    """What a worker has learned about words, forgotten when its keys and values pass ``most_bytes``.
+
+    Values are bytes or tuples of bytes.  Texts without spaces make long words,
+    so the bound is on bytes, not on the number of words.
+    """
+
+    #: What Python keeps beside the characters of a key and its values.
+    OVERHEAD = 300
+
+    def __init__(self, most_bytes: int = 192 << 20):
+        super().__init__()
+        self.most_bytes, self.bytes = most_bytes, 0
+
+    def make_room(self) -> None:
+        """Forget everything if the bound is passed; called between blocks of texts."""
+        if self.bytes > self.most_bytes:
+            self.clear()
+            self.bytes = 0
+
+    def add(self, key, value) -> None:
+        self[key] = value
+        self.bytes += self.OVERHEAD + 4 * len(key) + (sum(map(len, value)) if isinstance(value, tuple) else len(value))
