@@ -8,6 +8,7 @@ values reach the driver.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -196,16 +197,13 @@ def train_regressors(
 ) -> TrainResult:
     """Fit one forest per label on the training split; report train and test R-squared per label.
 
-    Labels that never vary have nothing to learn: the status is then ``constant_label``.
+    A label that never varies is learned like any other; it has no R-squared.
     Rows that already have a ``split`` ('train' or 'test') keep it.
     """
     rows = complete_rows(data, features + labels)
     n, t = _counts(rows)
     if n < min_rows or t < min_tracks:
         return TrainResult(name, "insufficient_data", None, [], features, n, t)
-    spreads = rows.agg(*[F.var_pop(lab).alias(lab) for lab in labels]).first()
-    if not any(spreads[lab] for lab in labels):
-        return TrainResult(name, "constant_label", None, [], features, n, t)
     split = (rows if "split" in rows.columns else holdout_split(rows, key, seed=params.seed)).checkpoint(eager=True)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
@@ -219,6 +217,7 @@ def train_regressors(
         for lab in labels:
             ev = RegressionEvaluator(labelCol=lab, predictionCol=f"pred_{lab}", metricName="r2")
             value = float(ev.evaluate(scored)) if part == "train" or tested else None
+            value = None if value is None or not math.isfinite(value) else value
             metrics.append({"model": name, "target": lab, "split": part, "metric": "r2", "value": value})
     return TrainResult(name, "trained", model, metrics, features, n, t, test)
 
@@ -258,15 +257,15 @@ def forest_stages(model: PipelineModel):
     return [s for s in model.stages if isinstance(s, (RandomForestRegressionModel, RandomForestClassificationModel))]
 
 
-def feature_importance_rows(result: TrainResult) -> list[tuple]:
+def feature_importance_rows(name: str, model: PipelineModel | None, features: list[str]) -> list[tuple]:
     """(model, feature, importance, rank) rows; for several forests the mean importance."""
-    if result.model is None:
+    if model is None:
         return []
-    forests = forest_stages(result.model)
-    imps = [0.0] * len(result.features)
+    forests = forest_stages(model)
+    imps = [0.0] * len(features)
     for f in forests:
         v = f.featureImportances.toArray()
         for i in range(len(imps)):
             imps[i] += float(v[i]) / len(forests)
-    order = sorted(range(len(imps)), key=lambda i: (-imps[i], result.features[i]))
-    return [(result.name, result.features[i], imps[i], r + 1) for r, i in enumerate(order)]
+    order = sorted(range(len(imps)), key=lambda i: (-imps[i], features[i]))
+    return [(name, features[i], imps[i], r + 1) for r, i in enumerate(order)]

@@ -1,16 +1,15 @@
 """Training, publishing and batch scoring of the four models.
 
-``train_and_publish`` builds the four training tables from the raw race
-tables, trains each model (one failing model does not stop the others),
-saves every fitted ``PipelineModel`` and the metrics under a store folder,
-and reloads the models for scoring.  Scoring jobs mark each prediction with
-``source`` = ``model`` or ``heuristic`` (no published model).
+A published model keeps the state of the rows it was trained on.  Scoring jobs
+compare it with the tables they are given: a model is trained again when its
+training rows changed, and only then (:func:`refresh_models`).  One failing
+model does not stop the others.  Scoring jobs mark each prediction with
+``source`` = ``model`` or ``heuristic`` (no model can be trained).
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 import traceback
 
 from pyspark.ml import PipelineModel
@@ -25,14 +24,20 @@ from pitwall.operators.evaluation import no_model_probabilities, scorecard
 from pitwall.operators.modeling import (
     ForestParams,
     TrainResult,
+    complete_rows,
     feature_importance_rows,
     holdout_groups,
     train_classifier,
     train_regressors,
 )
-from pitwall.operators.scoring import DEFAULT_STRATEGY_PROBABILITIES, DEFAULT_TIRE_RATES, optimal_stint_length_expr
+from pitwall.operators.scoring import DEFAULT_STRATEGY_PROBABILITIES, DEFAULT_TIRE_RATES
+from pitwall.operators.features import RaceTables
+from pitwall.plans import jobs, registry
+from pitwall.plans.jobs import race_tables
+from pitwall.plans.registry import load_model
 from pitwall.session import run_dir, shared_dir
 from pitwall.sources.tables import read_table
+from pitwall.sources.versions import data_version, row_states, same_rows
 
 MODELS = ["tire", "fuel", "strategy", "weather"]
 
@@ -58,17 +63,23 @@ METRICS_SCHEMA = T.StructType(
 )
 
 
-def training_sets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    laps, results = read_table(spark, root, "laps"), read_table(spark, root, "results")
-    tel, wea = read_table(spark, root, "telemetry"), read_table(spark, root, "weather")
-    cal = read_table(spark, root, "race_calendar")
-    # Tracks with laps only; every builder starts from the timing table.
+# model -> key, features, labels and fewest rows of its training set
+TRAINING = {
+    "tire": (["track", "number", "start_row_ord"], D.TIRE_FEATURES, D.TIRE_LABELS, 10),
+    "fuel": (["track", "vehicle_id", "lap"], D.FUEL_FEATURES, [D.FUEL_LABEL], 10),
+    "strategy": (["row_ord"], D.STRATEGY_FEATURES, [D.STRATEGY_LABEL], 10),
+    "weather": (["row_ord"], D.WEATHER_FEATURES, [D.WEATHER_LABEL], 15),
+}
+
+
+def training_set(t: RaceTables, name: str) -> DataFrame:
+    """The training table of a model; every builder starts from the timing table."""
     return {
-        "tire": D.tire_training_set(laps, tel, wea),
-        "fuel": D.fuel_training_set(laps, tel),
-        "strategy": D.strategy_training_set(results, laps, wea),
-        "weather": D.weather_training_set(laps, wea, tel, cal),
-    }
+        "tire": lambda: D.tire_training_set(t.laps, t.telemetry, t.weather),
+        "fuel": lambda: D.fuel_training_set(t.laps, t.telemetry),
+        "strategy": lambda: D.strategy_training_set(t.results, t.laps, t.weather),
+        "weather": lambda: D.weather_training_set(t.laps, t.weather, t.telemetry, t.calendar),
+    }[name]()
 
 
 def _persisted(df: DataFrame) -> DataFrame:
@@ -76,18 +87,19 @@ def _persisted(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def least_tracks(name: str, min_tracks: int = MIN_TRACKS) -> int:
+    return 1 if name == "fuel" else min_tracks
+
+
 def train_one(name: str, data: DataFrame, params: ForestParams = JOB_FOREST, min_tracks: int = MIN_TRACKS) -> TrainResult:
+    key, features, labels, min_rows = TRAINING[name]
+    limits = (min_rows, least_tracks(name, min_tracks))
+    if name == "strategy":
+        return train_classifier(name, data, features, labels[0], key, params, *limits)
     if name == "tire":
         # stints of a car overlap, so whole cars are held out
         data = data.join(holdout_groups(data, CAR, params.seed), CAR)
-        return train_regressors("tire", data, D.TIRE_FEATURES, D.TIRE_LABELS, ["track", "number", "start_row_ord"], params, 10, min_tracks)
-    if name == "fuel":
-        return train_regressors("fuel", data, D.FUEL_FEATURES, [D.FUEL_LABEL], ["track", "vehicle_id", "lap"], params, 10)
-    if name == "strategy":
-        return train_classifier("strategy", data, D.STRATEGY_FEATURES, D.STRATEGY_LABEL, ["row_ord"], params, 10, min_tracks)
-    if name == "weather":
-        return train_regressors("weather", data, D.WEATHER_FEATURES, [D.WEATHER_LABEL], ["row_ord"], params, 15, min_tracks)
-    raise ValueError(name)
+    return train_regressors(name, data, features, labels, key, params, *limits)
 
 
 def _metric_rows(res: TrainResult, error: str | None = None) -> list[tuple]:
@@ -99,39 +111,92 @@ def _metric_rows(res: TrainResult, error: str | None = None) -> list[tuple]:
     ]
 
 
-def train_models(spark, root, names=MODELS, params: ForestParams = JOB_FOREST, min_tracks: int = MIN_TRACKS, store: str | None = None):
-    """Train the named models; returns (results by name, metrics DataFrame). Saves models when ``store`` is given."""
+def holdout_predictions(name: str, res: TrainResult) -> DataFrame:
+    """Labels and predictions of the rows kept out of training, per target."""
+    scored = res.model.transform(res.holdout)
+    if name == "strategy":
+        pairs = [(D.STRATEGY_LABEL, "accuracy", F.col("label_idx"), F.col("pred_idx"))]
+    else:
+        pairs = [(lab, "r2", F.col(lab), F.col(f"pred_{lab}")) for lab in TRAINING[name][2]]
+    columns = "model", "target", "metric", "label", "prediction"
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("model"), F.lit(t).alias("target"), F.lit(m).alias("metric"),
+                 y.cast("double").alias("label"), p.cast("double").alias("prediction"))
+        for t, m, y, p in pairs
+    ]))
+    return scored.select(rows.alias("r")).select(*[f"r.{c}" for c in columns])
+
+
+def train_models(spark, tables: RaceTables, names=MODELS, params: ForestParams = JOB_FOREST, min_tracks: int = MIN_TRACKS):
+    """Train the named models; returns (results by name, metrics DataFrame)."""
     shared_dir(spark)
-    sets = training_sets(spark, root)
     results, rows = {}, []
     for name in names:
         try:
-            data = _persisted(sets[name])
-            res = train_one(name, data, params, min_tracks)
-            res.data = data
-            if store and res.model is not None:
-                res.model.write().overwrite().save(f"{store}/models/{name}")
-            rows += _metric_rows(res)
+            results[name] = train_one(name, _persisted(training_set(tables, name)), params, min_tracks)
+            rows += _metric_rows(results[name])
         except Exception as exc:  # one failing model must not stop the others
-            res = TrainResult(name, "failed", None, [], [], 0, 0)
-            rows += _metric_rows(res, f"{type(exc).__name__}: {exc}"[:500])
             traceback.print_exc()
-        results[name] = res
-    metrics = spark.createDataFrame(rows, METRICS_SCHEMA)
-    if store:
-        metrics.coalesce(1).write.mode("overwrite").json(f"{store}/metrics")
-        meta = {n: {"status": r.status, "features": r.features, "rows": r.rows, "tracks": r.tracks} for n, r in results.items()}
-        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(f"{store}/models_meta")
-    return results, metrics
-
-
-def load_model(store: str, name: str) -> PipelineModel | None:
-    """The published model, or None where the store has none; a model that cannot be read is an error."""
-    spark = SparkSession.getActiveSession()
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store}/models/{name}")
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return None
-    return PipelineModel.load(f"{store}/models/{name}")
+            results[name] = TrainResult(name, "failed", None, [], [], 0, 0)
+            rows += _metric_rows(results[name], f"{type(exc).__name__}: {exc}"[:500])
+    return results, spark.createDataFrame(rows, METRICS_SCHEMA)
+
+
+def refresh_models(
+    spark: SparkSession,
+    tables: RaceTables,
+    store: str,
+    names: list[str] = MODELS,
+    params: ForestParams = JOB_FOREST,
+    min_tracks: int = MIN_TRACKS,
+    force: bool = False,
+) -> DataFrame:
+    """Bring the published models of ``store`` up to date with ``tables``; one row per model.
+
+    Nothing is computed for a model published from the same raw rows.
+    Otherwise its training table is built, and the model is trained only if
+    that table's complete rows changed, too.  ``action`` is 'trained',
+    'reused', 'insufficient_data' or 'failed'; ``force`` trains in any case.
+    """
+    shared_dir(spark)
+    inputs = data_version({k: v for k, v in vars(tables).items() if v is not None})
+    settings, outcome = f"{params} {min_tracks}", []
+    for name in names:
+        try:
+            entry = _refresh(spark, tables, store, name, inputs, settings, params, min_tracks, force)
+            outcome.append((name, *entry))
+        except Exception:  # one failing model must not stop the others
+            traceback.print_exc()
+            outcome.append((name, "failed", None, None))
+    return spark.createDataFrame(outcome, "model string, action string, training_rows bigint, tracks bigint")
+
+
+def _refresh(spark, tables, store, name, inputs, settings, params, min_tracks, force) -> tuple[str, int, int]:
+    entry = registry.current(spark, store, name)
+    usable = entry is not None and entry.settings == settings and not force
+    if usable and entry.inputs == inputs:
+        return "reused" if entry.path else entry.status, entry.rows, entry.tracks
+    key, features, labels, min_rows = TRAINING[name]
+    data = _persisted(training_set(tables, name))
+    numbers, texts = (features, labels) if name == "strategy" else (features + labels, [])
+    complete = complete_rows(data, features + ([] if name == "strategy" else labels)).where(F.col(labels[0]).isNotNull())
+    state = _persisted(row_states(complete, key, numbers, texts))
+    size = state.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.count("*")).first()
+    known = {"model": name, "inputs": inputs, "settings": settings, "features": features, "rows": size[0], "tracks": size[1]}
+    if size[0] < min_rows or size[1] < least_tracks(name, min_tracks):
+        registry.add_entry(spark, store, status="insufficient_data", **known)
+        return "insufficient_data", *size
+    if usable and entry.path and same_rows(state, spark.read.parquet(f"{entry.path}/state")):
+        registry.add_entry(spark, store, status="trained", path=entry.path, **known)
+        return "reused", *size
+    res = train_one(name, data, params, min_tracks)
+    if res.model is None:
+        registry.add_entry(spark, store, status=res.status, **known)
+        return res.status, *size
+    metrics = spark.createDataFrame(_metric_rows(res), METRICS_SCHEMA)
+    path = registry.save_version(store, name, res.model, state=state, metrics=metrics.coalesce(1), holdout=holdout_predictions(name, res))
+    registry.add_entry(spark, store, status="trained", path=path, **known)
+    return "trained", *size
 
 
 def published_store(spark: SparkSession, root: str) -> str:
@@ -140,15 +205,12 @@ def published_store(spark: SparkSession, root: str) -> str:
 
 
 def published_models(spark: SparkSession, root: str, names: list[str], store: str | None = None) -> dict[str, PipelineModel | None]:
-    """The published models of ``store``; those it lacks are trained and published first."""
+    """The models of ``store``, trained again first where their data changed; None where none can be trained."""
     store = store or published_store(spark, root)
-    models = {n: load_model(store, n) for n in names}
-    if missing := [n for n, m in models.items() if m is None]:
-        results, _ = train_models(spark, root, missing, store=store)
-        if failed := [n for n in missing if results[n].status == "failed"]:
-            raise RuntimeError(f"training failed for {failed}")
-        models |= {n: load_model(store, n) for n in missing}
-    return models
+    done = refresh_models(spark, race_tables(spark, root), store, names).collect()
+    if failed := [r.model for r in done if r.action == "failed"]:
+        raise RuntimeError(f"training failed for {failed}")
+    return {n: load_model(spark, store, n) for n in names}
 
 
 # ------------------------------------------------------------- scoring
@@ -220,7 +282,7 @@ SCORERS = {"tire": score_tire_rows, "fuel": score_fuel_rows, "strategy": score_s
 
 
 def _train_job(spark, root, name):
-    _, metrics = train_models(spark, root, [name])
+    _, metrics = train_models(spark, race_tables(spark, root), [name])
     return metrics
 
 
@@ -244,18 +306,32 @@ def train_weather(spark, root):
     return _train_job(spark, root, "weather")
 
 
+def _published_metrics(spark, store: str) -> DataFrame:
+    """Metrics of the newest entry of each model, with whether its model can be loaded again."""
+    rows, stored = [], None
+    for name in MODELS:
+        entry = registry.current(spark, store, name)
+        if entry is None or not entry.path:
+            res = TrainResult(name, entry.status if entry else "failed", None, [], [], *((entry.rows, entry.tracks) if entry else (0, 0)))
+            rows += [(*r, False) for r in _metric_rows(res)]
+            continue
+        part = spark.read.schema(METRICS_SCHEMA).parquet(f"{entry.path}/metrics")
+        part = part.withColumn("reloaded", F.lit(load_model(spark, store, name) is not None))
+        stored = part if stored is None else stored.unionByName(part)
+    missing = spark.createDataFrame(rows, T.StructType([*METRICS_SCHEMA.fields, T.StructField("reloaded", T.BooleanType())]))
+    return missing if stored is None else stored.unionByName(missing)
+
+
 def train_and_publish(spark, root, store: str | None = None):
     """Train all four models, save models and metrics, reload them and report per-model status."""
     store = store or published_store(spark, root)
-    _, metrics = train_models(spark, root, MODELS, store=store)
-    reloaded = {n: load_model(store, n) is not None for n in MODELS}
-    flags = spark.createDataFrame([(n, v) for n, v in reloaded.items()], "model string, reloaded boolean")
-    return metrics.join(flags, "model", "left")
+    refresh_models(spark, race_tables(spark, root), store, force=True)
+    return _published_metrics(spark, store)
 
 
 def _score_with(spark, root, name, store=None):
     model = published_models(spark, root, [name], store)[name]
-    return SCORERS[name](training_sets(spark, root)[name], model)
+    return SCORERS[name](training_set(race_tables(spark, root), name), model)
 
 
 def score_tire(spark, root):
@@ -290,7 +366,8 @@ def batch_scoring(spark, root, store: str | None = None):
     Returns one long table: model, key (as text), target, prediction, source.
     """
     models = published_models(spark, root, MODELS, store)
-    sets = training_sets(spark, root)
+    tables = race_tables(spark, root)
+    sets = {n: training_set(tables, n) for n in MODELS}
     parts = []
     tire = score_tire_rows(sets["tire"], models["tire"])
     for lab in D.TIRE_LABELS:
@@ -311,37 +388,28 @@ def batch_scoring(spark, root, store: str | None = None):
     return out
 
 
-def feature_importance(spark, root):
-    """Features of each trained model ranked by impurity importance (mean over the tire forests)."""
-    results, _ = train_models(spark, root, MODELS)
-    rows = [r for res in results.values() for r in feature_importance_rows(res)]
+def feature_importance(spark, root, store: str | None = None):
+    """Features of each published model ranked by impurity importance (mean over the tire forests)."""
+    models = published_models(spark, root, MODELS, store)
+    rows = [r for name, model in models.items() for r in feature_importance_rows(name, model, TRAINING[name][1])]
     return spark.createDataFrame(rows, "model string, feature string, importance double, rank int")
 
 
-def model_scorecard(spark, root):
-    """Grade each model from the rows held out of its training, with the share of successful evaluations.
+def model_scorecard(spark, root, store: str | None = None):
+    """Grade each published model from its kept holdout predictions, with the share of successful evaluations.
 
-    A model that could not be trained is graded FAILED.
+    A model that can't be trained is graded FAILED.
     """
-    results, _ = train_models(spark, root, MODELS)
-    parts = []
-    for name, res in results.items():
-        strat = name == "strategy"
-        if res.model is None:
-            parts.append(spark.createDataFrame([(name, None, "accuracy" if strat else "r2", None, None)], HOLDOUT_SCHEMA))
-            continue
-        test = res.model.transform(res.holdout)
-        if strat:
-            parts.append(test.select(F.lit(name).alias("model"), F.lit("strategy").alias("target"), F.lit("accuracy").alias("metric"),
-                                     F.col("label_idx").alias("label"), F.col("pred_idx").alias("prediction")))
+    store = store or published_store(spark, root)
+    refresh_models(spark, race_tables(spark, root), store)
+    holdout = None
+    for name in MODELS:
+        entry = registry.current(spark, store, name)
+        if entry is not None and entry.path:
+            part = spark.read.schema(HOLDOUT_SCHEMA).parquet(f"{entry.path}/holdout")
         else:
-            labels = D.TIRE_LABELS if name == "tire" else [D.FUEL_LABEL if name == "fuel" else D.WEATHER_LABEL]
-            for lab in labels:
-                parts.append(test.select(F.lit(name).alias("model"), F.lit(lab).alias("target"), F.lit("r2").alias("metric"),
-                                         F.col(lab).cast("double").alias("label"), F.col(f"pred_{lab}").alias("prediction")))
-    holdout = parts[0]
-    for p in parts[1:]:
-        holdout = holdout.unionByName(p)
+            part = spark.createDataFrame([(name, None, "accuracy" if name == "strategy" else "r2", None, None)], HOLDOUT_SCHEMA)
+        holdout = part if holdout is None else holdout.unionByName(part)
     return scorecard(holdout)
 
 
@@ -349,31 +417,35 @@ def model_scorecard(spark, root):
 TARGETS = {"tire": ("tire_degradation", 0.7), "fuel": ("fuel_consumption", 0.8), "strategy": ("pit_strategy", 0.7), "weather": ("weather_impact", None)}
 
 
-def _measure(spark, root, name: str, res: TrainResult) -> float | None:
-    """Share of plausible predictions of a trained model; for the strategy model, its accuracy on held-out rows."""
+def _measure(spark, root, store: str, name: str) -> float | None:
+    """Share of plausible predictions of a published model; for the strategy model, its accuracy on held-out rows."""
     if name == "strategy":
-        good, rows = F.col("label_idx") == F.col("pred_idx"), res.holdout
-    elif name == "tire":
+        kept = spark.read.schema(HOLDOUT_SCHEMA).parquet(f"{registry.current(spark, store, name).path}/holdout")
+        return kept.agg(share(F.col("label") == F.col("prediction"))).first()[0]
+    tables = race_tables(spark, root)
+    rows = D.observation_features(tables.weather) if name == "weather" else training_set(tables, name)
+    if name == "tire":
         in_range = [F.col(f"pred_degradation_s{i}").between(0.01, 0.5).cast("int") for i in (1, 2, 3)]
-        good, rows = in_range[0] + in_range[1] + in_range[2] >= 2, res.data
+        good = in_range[0] + in_range[1] + in_range[2] >= 2
     elif name == "fuel":
-        good, rows = F.col(f"pred_{D.FUEL_LABEL}").between(1.5, 4.0), res.data
+        good = F.col(f"pred_{D.FUEL_LABEL}").between(1.5, 4.0)
     else:
-        good, rows = F.col(f"pred_{D.WEATHER_LABEL}").between(-5.0, 5.0), D.observation_features(read_table(spark, root, "weather"))
-    return res.model.transform(rows).agg(share(good)).first()[0]
+        good = F.col(f"pred_{D.WEATHER_LABEL}").between(-5.0, 5.0)
+    return load_model(spark, store, name).transform(rows).agg(share(good)).first()[0]
 
 
 def evaluation_report(spark, root, store: str | None = None):
-    """Which of the four trained models miss their target, with an overall assessment; also stored as JSON."""
-    results, _ = train_models(spark, root, MODELS)
+    """Which of the four published models miss their target, with an overall assessment; also stored as JSON."""
+    published = store or published_store(spark, root)
+    refresh_models(spark, race_tables(spark, root), published)
     rows = []
     for name, (title, target) in TARGETS.items():
         measure = None
-        if results[name].model is not None:
-            try:
-                measure = _measure(spark, root, name, results[name])
-            except Exception:  # reported as failed; the other models are still evaluated
-                traceback.print_exc()
+        try:
+            if load_model(spark, published, name) is not None:
+                measure = _measure(spark, root, published, name)
+        except Exception:  # reported as failed; the other models are still evaluated
+            traceback.print_exc()
         done = measure is not None
         rows.append((title, "success" if done else "failed", measure, target, not done or (target is not None and measure < target)))
     succeeded = sum(r[1] == "success" for r in rows) / len(rows)
@@ -389,7 +461,7 @@ def evaluation_report(spark, root, store: str | None = None):
 def tire_unseen_cars(spark, root, store: str | None = None, params: ForestParams = JOB_FOREST):
     """Tire model errors on cars that were held out whole; R-squared of each rate is stored beside."""
     shared_dir(spark)
-    data = _persisted(training_sets(spark, root)["tire"])
+    data = _persisted(training_set(race_tables(spark, root), "tire"))
     cars = _persisted(holdout_groups(data, CAR, params.seed))
     res = train_one("tire", data, params)
     spark.createDataFrame(_metric_rows(res), METRICS_SCHEMA).coalesce(1).write.mode("overwrite").json(
@@ -405,27 +477,21 @@ def tire_unseen_cars(spark, root, store: str | None = None, params: ForestParams
     return counts.join(errors, CAR, "left").select(*CAR, "split", "stints", *names.values())
 
 
-def optimal_stint_length_scored(spark, root):
-    """Optimal stint length per stint from model-predicted sector rates."""
-    scored = score_tire(spark, root)
-    return scored.select("track", "number", "start_row_ord",
-                         optimal_stint_length_expr(F.col("pred_degradation_s1"), F.col("pred_degradation_s2"), F.col("pred_degradation_s3")).alias("optimal_stint_length"), "source")
-
-
 def train_all_models(spark, root, store: str | None = None):
     """End to end: discover tracks, load and enrich pending ones, train and publish all models.
 
     The store keeps the curated tables, the manifest, the enriched lap table,
-    the fitted models and their metrics.  The manifest starts from the
-    dataset's own load log, so tracks it already records are not reloaded.
+    the fitted models and their metrics.  The models are trained from the
+    curated tables, so they cover every track that the store has loaded.
     """
-    from pitwall.plans import jobs
     from pitwall.sources import curated
 
-    if store is None:
-        store = run_dir(spark, "train_all")
-        curated.seed_manifest(read_table(spark, root, "track_manifest"), store)
-    loaded = jobs.incremental_refresh(spark, root, store=store)
-    tracks_loaded = loaded.select("track").distinct().count()
-    _, metrics = train_models(spark, root, MODELS, store=store)
-    return metrics.withColumn("tracks_loaded", F.lit(tracks_loaded).cast("bigint"))
+    store = store or run_dir(spark, "train_all")
+    if not registry.exists(spark, f"{store}/manifest"):
+        curated.seed_manifest(spark.createDataFrame([], curated.MANIFEST_SCHEMA), store)
+    tracks_loaded = jobs.incremental_refresh(spark, root, store=store).select("track").distinct().count()
+    stored = {n: spark.read.parquet(f"{store}/curated/{n}") for n in ("laps", "results", "telemetry", "weather")}
+    # stored as 0 where a file has no such column; only the other car number counts then
+    stored["laps"] = stored["laps"].withColumn("number", F.nullif("number", F.lit(0)))
+    refresh_models(spark, RaceTables(**stored, calendar=read_table(spark, root, "race_calendar")), store)
+    return _published_metrics(spark, store).withColumn("tracks_loaded", F.lit(tracks_loaded).cast("bigint"))

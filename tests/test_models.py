@@ -1,5 +1,6 @@
 """Model properties: forests learn a planted signal, survive save and load, and report sane outputs."""
 
+import os
 import random
 
 import pytest
@@ -43,7 +44,7 @@ def test_regressor_beats_constant_and_reloads(spark, planted, tmp_path):
     a = res.model.transform(planted).select("row_ord", "pred_y").orderBy("row_ord").collect()
     b = again.transform(planted).select("row_ord", "pred_y").orderBy("row_ord").collect()
     assert a == b
-    imps = feature_importance_rows(res)
+    imps = feature_importance_rows("planted", res.model, res.features)
     assert sum(r[2] for r in imps) == pytest.approx(1.0)
     assert imps[0][1] == "x1"
 
@@ -90,18 +91,55 @@ def test_standardize_and_encode(spark, planted):
     assert enc == {"early": 0, "late": 1, "middle": 2}
 
 
-def test_scoring_uses_the_published_model(spark, tmp_path, monkeypatch):
-    import os
+@pytest.fixture()
+def trained(monkeypatch):
+    """Names of the models trained since; small forests from a single track up."""
+    from pitwall.plans import models
+
+    names, train = [], models.train_one
+
+    def note(name, data, *args):
+        names.append(name)
+        return train(name, data, *args)
+
+    monkeypatch.setattr(models, "train_one", note)
+    monkeypatch.setattr(models.refresh_models, "__defaults__", (models.MODELS, SMALL, 1, False))
+    return names
+
+
+def test_models_are_trained_again_only_when_their_rows_change(spark, tmp_path, trained):
+    from pitwall.plans import jobs, models
+
+    tables, store = jobs.race_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")), str(tmp_path / "store")
+    run = lambda t: {r.model: r.action for r in models.refresh_models(spark, t, store, ["strategy", "fuel"]).collect()}
+    assert run(tables) == {"strategy": "trained", "fuel": "trained"}
+    # other files, other order, same rows
+    shuffled = models.RaceTables(*[t.repartition(5) for t in vars(tables).values()])
+    assert run(shuffled) == {"strategy": "reused", "fuel": "reused"} and len(trained) == 2
+    # one result changes: the fuel model's rows don't
+    late = F.when(F.col("row_ord") == tables.results.agg(F.min("row_ord")).first()[0], 99).otherwise(F.col("laps"))
+    moved = models.RaceTables(**{**vars(tables), "results": tables.results.withColumn("laps", late)})
+    assert run(moved) == {"strategy": "trained", "fuel": "reused"}
+    assert trained == ["strategy", "fuel", "strategy"]
 
+
+def test_scoring_uses_the_published_model(spark, tmp_path, trained):
     from pitwall.plans import models
 
     root, store = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), str(tmp_path / "store")
-    monkeypatch.setattr(models.train_models, "__defaults__", (models.MODELS, SMALL, 1, None))
-    first = models.published_models(spark, root, ["weather"], store)["weather"]
-    assert first is not None
-    monkeypatch.setattr(models, "train_models", None)
     assert models.published_models(spark, root, ["weather"], store)["weather"] is not None
-    assert models.load_model(store, "tire") is None
+    assert models.published_models(spark, root, ["weather"], store)["weather"] is not None
+    assert trained == ["weather"] and models.load_model(spark, store, "tire") is None
+
+
+def test_states_tell_rounding_from_changes(spark):
+    from pitwall.sources.versions import row_states, same_rows
+
+    rows = [("a", i, i / 7) for i in range(1000)] + [("b", 5000, None)]
+    state = lambda r: row_states(spark.createDataFrame(r, "track string, id long, x double"), ["id"], ["x"])
+    assert same_rows(state(rows), state([(t, i, x and x * (1 + 1e-15)) for t, i, x in rows[::-1]]))
+    for changed in (rows[:-1], rows + rows[:1], rows[1:] + [("a", 0, 1e-3)], rows[2:] + [("a", 0, 1 / 7), ("a", 1, 0.0)]):
+        assert not same_rows(state(rows), state(changed))
 
 
 def test_jobs_train_full_forests():
@@ -119,8 +157,6 @@ def test_untrained_models_count_as_failed(spark):
 
 
 def test_unseen_cars_are_held_out_whole(spark, tmp_path):
-    import os
-
     from pitwall.plans import jobs, models
 
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -136,28 +172,28 @@ def test_unseen_cars_are_held_out_whole(spark, tmp_path):
 
 
 def test_every_weather_row_is_scored(spark, tmp_path, monkeypatch):
-    import os
-
     from pitwall.plans import models
 
     root, store = os.path.join(os.environ["TEST_DATA_DIR"], "odd"), str(tmp_path / "store")
     weather = spark.read.parquet(f"{root}/weather.parquet")
-    monkeypatch.setattr(models, "train_models", lambda *a, **k: ({"weather": models.TrainResult("weather", "insufficient_data", None, [], [])}, None))
+    monkeypatch.setitem(models.TRAINING, "weather", (*models.TRAINING["weather"][:3], 10**9))
     rows = models.score_weather_observations(spark, root, store).collect()
     assert len(rows) == weather.count() and {r.source for r in rows} == {"heuristic"}
     assert all(r.impact == r.heuristic_impact for r in rows)
 
 
-def test_report_lists_all_models(spark, tmp_path, monkeypatch):
-    import os
-
+def test_report_lists_all_models(spark, tmp_path, trained):
     from pitwall.plans import models
 
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    monkeypatch.setattr(models.train_models, "__defaults__", (models.MODELS, SMALL, 2, None))
     rows = {r.model: r for r in models.evaluation_report(spark, root, str(tmp_path)).collect()}
     assert set(rows) == {"tire_degradation", "fuel_consumption", "pit_strategy", "weather_impact"}
     for r in rows.values():
         assert (r.status == "failed") == (r.measure is None)
         assert r.needs_work == (r.measure is None or (r.target is not None and r.measure < r.target))
     assert rows["weather_impact"].measure is not None and spark.read.json(f"{tmp_path}/report").count() == 4
+    assert sorted(trained) == ["fuel", "strategy", "tire", "weather"]
+    # the held-out predictions and the models are kept, so nothing is trained for these
+    grades = {r.model for r in models.model_scorecard(spark, root, str(tmp_path)).collect()}
+    ranks = {r.model for r in models.feature_importance(spark, root, str(tmp_path)).collect()}
+    assert grades == ranks == set(models.MODELS) and len(trained) == 4
