@@ -22,11 +22,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.texts import LOWER, utf8
+from pitwall.llm.texts import LOWER, Remembered, utf8
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-#: Words whose ids a worker remembers before it starts afresh.
-MOST_WORDS = 800_000
+#: Bytes of words and their ids that a worker remembers before it starts afresh.
+MOST_BYTES = 256 << 20
 
 
 def deal(lengths: np.ndarray, count: int) -> list[list[int]]:
@@ -137,15 +137,14 @@ class WordEncoder:
         # runs of lower-case Latin letters pass the first steps unchanged, so they may skip them
         steps = {"normalizer": None, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}}
         self.letters = Tokenizer.from_str(json.dumps(json.loads(self.whole.to_str()) | steps))
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.words, self.parts = Remembered(MOST_BYTES // 2), Remembered(MOST_BYTES // 2)
 
     def encode(self, texts: list[bytes | None], end: bytes) -> Iterator[bytes]:
         """The ids of each text, then ``end``."""
         for at in range(0, len(texts), 256):
             split = [self._split(t or b"") for t in texts[at : at + 256]]
-            if len(self.words) > MOST_WORDS:
-                self.words, self.parts = {}, {"": b""}
+            self.words.make_room()
+            self.parts.make_room()
             self._learn(set().union(*split).difference(self.words))
             for words in split:
                 yield b"".join(map(self.words.__getitem__, words)) + end
@@ -167,17 +166,17 @@ class WordEncoder:
                 others.add(mark)
                 cut.append((run, mark))
             else:
-                others.add(text)
+                others |= {text, ""}
                 cut.append((text, ""))
         self._encode(self.letters, letters)
         self._encode(self.whole, others)
         parts = self.parts
-        self.words.update(zip(words, [parts[run] + parts[mark] for run, mark in cut]))
+        self.words.learn(words, [parts[run] + parts[mark] for run, mark in cut])
 
     def _encode(self, encoder, parts: set[str]) -> None:
         new = list(parts.difference(self.parts))
         found = encoder.encode_batch_fast(new, add_special_tokens=False)
-        self.parts.update(zip(new, [array("I", e.ids).tobytes() for e in found]))
+        self.parts.learn(new, [array("I", e.ids).tobytes() for e in found])
 
 
 def pack_documents(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,13 @@ from pitwall.llm.quality import score_quality
 from pitwall.llm.repeats import remove_repeats
 from pitwall.llm.secrets import BASE, KINDS, find_secrets
 from pitwall.llm.simhash import simhash_groups
-from pitwall.llm.token_counts import count_tokens
+from pitwall.llm.token_counts import count_tokens, count_tokens_by
 from pitwall.llm.vector_codes import encode_vectors
 from pitwall.sources.tables import read_table
 
+#: Name of the setting that holds the key of pseudonyms; Spark leaves settings of such names out of its logs.
+KEY_SETTING = "spark.pitwall.secret.pseudonyms"
+
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the words and items it shares with the benchmark in passages of ten words."""
@@ -69,8 +73,13 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every text with its personal values replaced, and how many of each kind there were."""
-    docs = pseudonymize(read_table(spark, root, "documents").select("doc_id", "text"), key="rotate this key for each release")
+    """Every text with its personal values replaced, and how many of each kind there were.
+
+    The key is the session's setting :data:`KEY_SETTING`; without one, each run has
+    a key of its own, and its pseudonyms can't be linked to those of other runs.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+    docs = pseudonymize(read_table(spark, root, "documents").select("doc_id", "text"), key)
     return docs.select("doc_id", "text", "pseudonyms")
 
 
@@ -100,6 +109,12 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     return count_tokens(read_table(spark, root, "documents"), vocabulary)
 
 
+def token_counts_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Documents, words, bytes and unigram tokens of every source and language, for mixing training data."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return count_tokens_by(read_table(spark, root, "documents"), ["source", "lang"], vocabulary)
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the bytes it loses to strings of 100 bytes that occur earlier, and a digest of the rest."""
     kept = remove_repeats(read_table(spark, root, "documents"))

@@ -17,18 +17,11 @@ def utf8(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary() if large else pa.binary()).to_pylist()
 
 
-def replace_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
-    """The batch with one column's values replaced."""
-    at = batch.schema.get_field_index(name)
-    columns = [values.cast(c.type) if i == at else c for i, c in enumerate(batch.columns)]
-    return pa.RecordBatch.from_arrays(columns, schema=batch.schema)
-
-
 class Remembered(dict):
     """What a worker has learned about words, forgotten when its keys and values pass ``most_bytes``.
 
-    Values are bytes or tuples of bytes.  Texts without spaces make long words,
-    so the bound is on bytes, not on the number of words.
+    Texts without spaces make long words, so the bound is on bytes, not on the
+    number of words.
     """
 
     #: What Python keeps beside the characters of a key and its values.
@@ -44,6 +37,11 @@ class Remembered(dict):
             self.clear()
             self.bytes = 0
 
-    def add(self, key, value) -> None:
-        self[key] = value
-        self.bytes += self.OVERHEAD + 4 * len(key) + (sum(map(len, value)) if isinstance(value, tuple) else len(value))
+    def learn(self, keys: list, values: list) -> None:
+        """Remember the values of new keys."""
+        self.update(zip(keys, values))
+        self.bytes += self.OVERHEAD * len(keys) + 2 * sum(map(len, keys)) + sum(map(_size, values))
+
+
+def _size(value) -> int:
+    return len(value) if isinstance(value, bytes) else 0

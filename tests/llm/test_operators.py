@@ -1,6 +1,7 @@
 """The text and vector operators against plain Python over small rows, odd ones included."""
 
 import collections
+import hashlib
 import os
 import re
 import sys
@@ -254,10 +255,46 @@ def test_pseudonyms_keep_form_and_link_equal_values(spark):
     digits = [int(c) for c in card.replace(" ", "")][::-1]
     assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
     assert [got[i].text for i in (2, 3, 4)] == texts[2:]
-    moved = spark.range(17 * 43).select(permuted_number(F.col("id"), (17, 43), "k", "t").alias("n"))
+    moved = spark.range(17 * 43).select(permuted_number(F.col("id"), (17, 43), F.lit("k"), "t").alias("n"))
     assert sorted(r.n for r in moved.collect()) == list(range(17 * 43))
 
 
+def plain_card(digits, key):
+    """The pseudonym of a card number, worked out in plain Python."""
+    code = lambda n, x: hashlib.sha256(f"{key}|card|{n}|{x}".encode()).hexdigest()
+    a, b = digits[:-1][: (len(digits) - 1) // 2], digits[:-1][(len(digits) - 1) // 2 :]
+    for n in range(1, 7):
+        code_b = code(n, b)
+        a, b = b, "".join(str((int(c) + int(code_b[i % 31 * 2 : i % 31 * 2 + 4], 16)) % 10) for i, c in enumerate(a))
+    total = sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate((a + b + "0")[::-1]))
+    return a + b + str(-total % 10)
+
+
+def test_values_are_linked_however_they_are_written(spark):
+    from pitwall.llm.pseudonyms import pseudonymize
+
+    # invented personal values, each written in several ways
+    ways = {
+        "card": ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"],
+        "phone": ["+1 (212) 555-0147", "+1 212.555.0147", "+12125550147", "+1-212-555-0147"],
+        "email": ["Ann.Lee@x.org", "ann.lee@x.org", "ANN.LEE@X.ORG"],
+        "social": ["123-45-6789"],
+    }
+    texts = [(kind, f"see {text}, twice {text}") for kind, each in ways.items() for text in each]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    changed = pseudonymize(docs, "k3y-of-this-test")
+    assert "k3y-of-this-test" not in changed._jdf.queryExecution().toString()
+    got, bare = rows_of(changed), collections.defaultdict(set)
+    assert "k3y-of-this-test" not in changed._jdf.queryExecution().toString()
+    for i, (kind, text) in enumerate(texts):
+        assert got[i].pseudonyms == {kind: 2} and re.sub("[0-9A-Za-z]", "x", got[i].text) == re.sub("[0-9A-Za-z]", "x", text)
+        value = got[i].text.removeprefix("see ").split(", twice ")[1]
+        bare[kind].add(value.lower() if kind == "email" else re.sub("[^0-9]", "", value))
+    assert all(len(values) == 1 for values in bare.values())
+    assert bare["card"] == {plain_card("4111111111111111", "k3y-of-this-test")}
+    assert not {"12125550147", "ann.lee@x.org", "123456789"} & set().union(*bare.values())
+
+
 def test_numbers_beside_each_other_are_all_replaced(spark):
     from pitwall.llm.pseudonyms import pseudonymize
 
@@ -300,17 +337,69 @@ def test_secrets_are_placed_and_told_apart_by_owner(spark):
     assert spans[3] == [("issued", 3, 31, True)]
 
 
+def test_secret_spread_matches_plain_counts(spark):
+    from pitwall.llm.secrets import KINDS, find_secrets
+
+    rng = np.random.default_rng(11)
+    # invented credentials, some copied widely, some within one source only
+    values = ["AKIA" + "".join(rng.choice(list("ABC123"), 14)) for _ in range(12)] + ["%032x" % int(rng.integers(1, 2**62)) for _ in range(12)]
+    texts = [" and ".join([*rng.choice(values[2:], rng.integers(0, 3)), *([values[0]] if i % 3 == 0 else []), *([values[1]] if i < 12 else [])]) for i in range(90)]
+    texts += [None, "", "long " * 50_000 + values[5]]
+    rows = [(i, t, "one" if i < 12 else f"s{i % 7}") for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows * 2, "doc_id long, text string, source string").repartition(5)
+    found = {i: [(m.start(), k, m.end(), m[0]) for k in (1, 2) for m in re.finditer(list(KINDS.values())[k][0], t or "")] for i, t, _ in rows}
+    owners, places = collections.defaultdict(set), collections.defaultdict(set)
+    for i, _, source in rows:
+        for *_, value in found[i]:
+            owners[value].add(source)
+            places[value].add(i)
+    got = find_secrets(table).collect()
+    assert len(got) == 2 * len(rows)
+    for r in got:
+        want = sorted((a, k, b, len(owners[v]), len(owners[v]) <= 3 and len(places[v]) <= 10, len(places[v])) for a, k, b, v in found[r.doc_id])
+        assert [tuple(s) for s in r.secrets] == want
+    assert len(owners[values[1]]) <= 3 < 10 < len(places[values[1]])  # copied within one source: not live
+
+
 def test_token_counts_match_the_best_split(docs):
     from tokenizers import Tokenizer, models
 
-    from pitwall.llm.token_counts import MARK, count_tokens, read_pieces
+    from pitwall.llm.token_counts import count_tokens, estimate_pieces, read_pieces
 
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
-    model = Tokenizer(models.Unigram([("<unk>", -100.0), *read_pieces(path).items()], 0, False))
-    got = rows_of(count_tokens(docs, path))
+    pieces = estimate_pieces(docs, read_pieces(path))
+    model = Tokenizer(models.Unigram([("<unk>", -100.0), *pieces.items()], 0, False))
+    got, own = rows_of(count_tokens(docs, path, pieces)), rows_of(count_tokens(docs, path))
+    assert got == own
     for i, text in enumerate(made_up_texts()):
         words = (text or "").split()
-        assert (got[i].n_words, got[i].n_tokens) == (len(words), sum(len(model.encode(MARK + w).ids) for w in words))
+        assert (got[i].n_words, got[i].n_tokens) == (len(words), sum(len(model.encode(w).ids) for w in words))
+
+
+def test_piece_probabilities_follow_the_texts(spark):
+    from pitwall.llm.token_counts import count_tokens_by, estimate_pieces
+
+    texts = [("a", "abab abab\u3000ab"), ("a", None), (None, "ab b ✂"), (None, "ab b ✂"), ("A", " \n")]
+    docs = spark.createDataFrame(texts, "source string, text string")
+    pieces = estimate_pieces(docs, {"a": -1.0, "b": -1.0, "ab": -1.5, "abab": -9.0})
+    counts = {"a": 0, "b": 2, "ab": 7, "abab": 0}
+    assert {p: round(np.exp(x) * (9 + 0.4), 6) for p, x in pieces.items()} == {p: n + 0.1 for p, n in counts.items()}
+    got = {r.source: tuple(r)[1:] for r in count_tokens_by(docs, ["source"], os.path.join(TOKENIZERS, "piece_bpe_32k.model")).collect()}
+    assert got[None][:3] == (2, 6, 16) and got["A"] == (1, 0, 2, 0) and got["a"][:3] == (2, 3, 14)
+    assert all(words <= tokens <= size for _, words, size, tokens in got.values())
+
+
+def test_long_words_are_forgotten_in_time():
+    from pitwall.llm.packing import MOST_BYTES, WordEncoder
+
+    encoder = WordEncoder(os.path.join(TOKENIZERS, "word_bpe_49k.json"))
+    encoder.words.most_bytes = encoder.parts.most_bytes = 1 << 20
+    lines = ["".join(chr(0x4E00 + (i * 31 + j) % 5000) for j in range(400)).encode() for i in range(3000)]
+    most = 0
+    for ids in encoder.encode(lines, b""):
+        most = max(most, encoder.words.bytes + encoder.parts.bytes)
+    # what one block of texts adds comes on top of the bound
+    assert most < 2 * (1 << 20) + 256 * 2 * 8_000 and MOST_BYTES <= 256 << 20
 
 
 def test_quality_on_held_out_labels(spark):
