@@ -5,11 +5,18 @@ lines seen in earlier documents go, one document stays of each group of near
 copies, benchmark passages are cut out, and what is left is packed into
 training sequences.  ``run`` stores every stage's result in the shared
 checkpoint folder, so a lost executor never repeats an earlier stage.
+
+Null and blank texts are kept by the first stage; of those with an id, and of
+the documents that lost all their lines, the third keeps the one of smallest
+id, as they are copies of each other.  An empty
+table gives an empty one.  Further columns pass unchanged through all stages
+but the last, whatever they are called; only ``n_chars`` follows the text.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,23 +30,23 @@ from pitwall.session import run_dir
 from pitwall.sources.tables import read_table
 
 
-def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """``changed`` with the columns of ``docs``, and ``n_chars`` brought up to date."""
-    if "n_chars" in docs.columns:
-        size = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withColumn("n_chars", size)
-    return changed.select(*[F.col(f"`{c}`") for c in docs.columns])
+def _changed(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change`` applied to ``docs``, whose other columns get names that no operator adds, and then their own back."""
+    names = {c: f"column {i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    changed = change(docs.select(*[F.col(f"`{c}`").alias(names.get(c, c)) for c in docs.columns]))
+    if "n_chars" in names:
+        changed = changed.withColumn(names["n_chars"], F.length("text").cast(docs.schema["n_chars"].dataType))
+    return changed.select(*[F.col(f"`{names.get(c, c)}`").alias(c) for c in docs.columns])
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = score_quality(docs, read_table(spark, sf_dir, "labels"))
-    return scored.where("keep").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return _changed(docs, lambda d: score_quality(d, read_table(spark, sf_dir, "labels")).where("keep"))
 
 
 def drop_seen_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that earlier documents hold."""
-    return _with_text(docs, drop_repeated_lines(docs))
+    return _changed(docs, drop_repeated_lines)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +68,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages they share with the benchmark."""
-    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"), result="benchmark_leak")
-    return _with_text(docs, found.withColumn("text", F.coalesce("benchmark_leak.rest", "text")))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _changed(docs, lambda d: find_passages(d, benchmark).withColumn("text", F.coalesce("leak.rest", "text")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
