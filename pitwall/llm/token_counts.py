@@ -60,16 +60,20 @@ def best_splits(words: list[str], pieces: dict[str, float]) -> Iterator[tuple[in
     Of equally good splits the one whose last piece is longest counts.  A
     character that no piece holds is a token, less likely than any piece.
     """
-    longest, unknown = max(map(len, pieces)), min(pieces.values()) - 10
+    unknown = min(pieces.values()) - 10
+    # how pieces end: a stretch that ends no piece can't be part of a longer one that does
+    endings = {piece[i:]: -math.inf for piece in pieces for i in range(len(piece))} | pieces
     scores, counts, starts, before = [0.0], [0], [0], ""
     for word in words:
         shared = len(commonprefix((before, word)))
         del scores[shared + 1 :], counts[shared + 1 :], starts[shared + 1 :]
         for end in range(shared + 1, len(word) + 1):
             best, at = -math.inf, end - 1
-            for start in range(max(0, end - longest), end):
-                piece = pieces.get(word[start:end])
-                if piece is not None and scores[start] + piece > best:
+            for start in range(end - 1, -1, -1):
+                piece = endings.get(word[start:end])
+                if piece is None:
+                    break
+                if scores[start] + piece >= best and piece > -math.inf:
                     best, at = scores[start] + piece, start
             scores.append(best if best > -math.inf else scores[-1] + unknown)
             counts.append(counts[at] + 1)
