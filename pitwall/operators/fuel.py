@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pitwall.functions.durations import duration_seconds
 from pitwall.functions.formulas import clamp
 from pitwall.operators.matching import nearest_lap
-from pitwall.operators.telemetry import VEHICLE_LAP, lap_telemetry_rollup
+from pitwall.operators.telemetry import VEHICLE_LAP, lap_telemetry_rollup, vehicle_lap_partials
+from pitwall.session import materialize
 
 
 def fuel_proxy_columns() -> dict[str, F.Column]:
@@ -26,9 +27,13 @@ def lap_fuel_proxies(laps: DataFrame) -> DataFrame:
 
 
 def matched_lap_rollup(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """Telemetry lap rollups joined to the nearest timing row of the same car."""
-    roll = lap_telemetry_rollup(telemetry)
-    match = nearest_lap(laps, telemetry)
+    """Telemetry lap rollups joined to the nearest timing row of the same car.
+
+    One pass over telemetry gives both the rollups and the vehicle laps to match.
+    """
+    partials = materialize(vehicle_lap_partials(telemetry))
+    roll = lap_telemetry_rollup(telemetry, partials=partials)
+    match = nearest_lap(laps, telemetry, partials=partials)
     timing = laps.select(
         F.col("row_ord").alias("matched_row_ord"),
         "lap_time",

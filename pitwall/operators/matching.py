@@ -11,30 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.timestamps import micros_between, parse_iso_utc
+from pitwall.functions.timestamps import micros_between
 from pitwall.functions.vehicles import vehicle_number
+from pitwall.operators.telemetry import VEHICLE_LAP, vehicle_lap_partials
 from pitwall.session import materialize
 
 
-def telemetry_vehicle_laps(telemetry: DataFrame, suffix: str = "-000") -> DataFrame:
-    """Distinct (track, vehicle_id, lap) with a parseable timestamp, a lap and the canonical suffix."""
-    return (
-        telemetry.where(
-            parse_iso_utc("timestamp").isNotNull() & F.col("lap").isNotNull() & F.col("vehicle_id").endswith(suffix)
-        )
-        .select("track", "vehicle_id", "lap")
-        .distinct()
-        .withColumn("number", vehicle_number("vehicle_id"))
-    )
+def telemetry_vehicle_laps(partials: DataFrame, suffix: str = "-000") -> DataFrame:
+    """The vehicle laps of ``partials`` that have a lap and the canonical suffix, with their car number."""
+    laps = partials.where(F.col("lap").isNotNull() & F.col("vehicle_id").endswith(suffix)).select(*VEHICLE_LAP)
+    return laps.withColumn("number", vehicle_number("vehicle_id"))
 
 
-def nearest_lap(laps: DataFrame, telemetry: DataFrame, max_distance: int = 2) -> DataFrame:
+def nearest_lap(laps: DataFrame, telemetry: DataFrame, max_distance: int = 2, *, partials: DataFrame | None = None) -> DataFrame:
     """Each telemetry vehicle lap matched to the same car's timing row with the closest lap number.
 
     At most ``max_distance`` laps away; ties go to the first row in file
-    order; unmatched vehicle laps give no row.
+    order; unmatched vehicle laps give no row.  ``partials`` (see
+    :func:`vehicle_lap_partials`) can be passed when already computed.
     """
-    vlaps = telemetry_vehicle_laps(telemetry)
+    vlaps = telemetry_vehicle_laps(vehicle_lap_partials(telemetry) if partials is None else partials)
     probes = vlaps.withColumn(
         "lap_number", F.explode(F.sequence(F.col("lap") - max_distance, F.col("lap") + max_distance))
     )

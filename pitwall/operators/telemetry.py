@@ -11,10 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.timestamps import parse_iso_utc
 from pitwall.functions.vehicles import canonical_vehicle_id, vehicle_number
-from pitwall.operators.cleaning import car_number, clean_telemetry
+from pitwall.operators.cleaning import car_number
+from pitwall.session import materialize
 
 VEHICLE_LAP = ["track", "vehicle_id", "lap"]
+SENSORS = ["gear", "speed", "accx_can", "accy_can"]
+
+
+def timed_samples(telemetry: DataFrame) -> DataFrame:
+    """Samples whose timestamp can be read, with the time in ``sample_time``; sensors as they were logged.
+
+    Every job here takes either raw telemetry or this table, so a job that
+    needs several figures can store it and read the timestamps once.
+    """
+    if "sample_time" in telemetry.columns:
+        return telemetry
+    timed = telemetry.select(*VEHICLE_LAP, "row_ord", *SENSORS, parse_iso_utc("timestamp").alias("sample_time"))
+    return timed.where(F.col("sample_time").isNotNull())
 
 
 def lap_telemetry_rollup(telemetry: DataFrame, min_samples: int = 5, *, partials: DataFrame | None = None) -> DataFrame:
@@ -43,17 +58,26 @@ def gear_changes(telemetry: DataFrame, partitions: int | None = None) -> DataFra
     each slice's first and last sample.  The result equals one ordered pass
     over the lap.
     """
-    t = clean_telemetry(telemetry).select(*VEHICLE_LAP, "ts", "row_ord", "gear")
+    whole = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    t = timed_samples(telemetry).select("track", "vehicle_id", whole("lap"), F.col("sample_time").alias("ts"), "row_ord", whole("gear"))
+    # two hashes stand for the vehicle lap while samples are sorted, as names are slow to compare
+    named = t.withColumns({"_a": F.xxhash64(*VEHICLE_LAP), "_b": F.xxhash64(F.lit(1), *VEHICLE_LAP)})
+    if "sample_time" not in telemetry.columns:
+        # stored, as finding the ranges reads the samples once more
+        named = materialize(named)
     n = partitions or int(telemetry.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["ts", "row_ord"]
-    sliced = t.repartitionByRange(n, *VEHICLE_LAP, *order).withColumn("_slice", F.spark_partition_id())
-    key = [*VEHICLE_LAP, "_slice"]
-    w = Window.partitionBy(*key).orderBy(*order)
-    inner = sliced.withColumn("_d", F.abs(F.col("gear") - F.lag("gear").over(w)))
-    per_slice = inner.groupBy(*key).agg(
+    sliced = named.repartitionByRange(n, "_a", "_b", *order).withColumn("_slice", F.spark_partition_id())
+    w = Window.partitionBy("_a", "_b", "_slice").orderBy(*order)
+    before, after = F.lag("gear").over(w), F.lead("gear").over(w)
+    inner = sliced.withColumns(
+        {"_d": F.abs(F.col("gear") - before), "_first": F.when(before.isNull(), F.col("gear")), "_last": F.when(after.isNull(), F.col("gear"))}
+    )
+    per_slice = inner.groupBy("_a", "_b", "_slice", *VEHICLE_LAP).agg(
         F.coalesce(F.sum("_d"), F.lit(0)).alias("_inner"),
-        F.min(F.struct("ts", "row_ord", "gear")).getField("gear").alias("_first"),
-        F.max(F.struct("ts", "row_ord", "gear")).getField("gear").alias("_last"),
+        # one value each: that of the slice's first and last sample
+        F.max("_first").alias("_first"),
+        F.max("_last").alias("_last"),
     )
     # one row per (vehicle lap, slice): a lap has at most as many rows here as there are slices
     wb = Window.partitionBy(*VEHICLE_LAP).orderBy("_slice")
@@ -72,9 +96,7 @@ def vehicle_lap_partials(telemetry: DataFrame) -> DataFrame:
     and sensor NULLs are kept apart, so consumers can choose to skip them or
     read them as 0.  ``dev_*`` is the sum of squared deviations from the mean.
     """
-    from pitwall.functions.timestamps import parse_iso_utc
-
-    t = telemetry.where(parse_iso_utc("timestamp").isNotNull())
+    t = timed_samples(telemetry)
     zero = F.lit(0.0)
     sx = F.coalesce(F.col("accx_can"), zero)
     sy = F.coalesce(F.col("accy_can"), zero)

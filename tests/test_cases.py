@@ -231,3 +231,14 @@ def test_stints_across_short_blocks_equal_those_of_one_block(spark):
     figures = stints._feature_figures() | stints._target_figures()
     cut, whole = ({r.start_row_ord: r for r in stints._frames(laps, figures, block=b).collect()} for b in (9, 512))
     assert len(whole) == 70 - 6 + 2 and cut == whole
+
+
+def test_fuel_training_reads_timestamps_once(spark, monkeypatch):
+    from conftest import data_dir
+    from pitwall.operators import datasets
+    from pitwall.plans import jobs
+
+    parsed = []
+    monkeypatch.setattr(telemetry, "parse_iso_utc", lambda c: parsed.append(c) or F.col(c).try_cast("timestamp_ntz"))
+    assert jobs.fuel_training_set(spark, str(data_dir() / "sf0.001")).count() > 0
+    assert len(parsed) == 1 and datasets.timed_samples is telemetry.timed_samples
