@@ -76,3 +76,19 @@ def test_scan_tracks_keeps_loading_past_missing_and_bad_files(spark, tmp_path):
     for name in ("results", "telemetry", "weather"):
         assert tables[name].count() == 0
         assert set(SCHEMAS[name]) | {"track"} <= set(tables[name].columns)
+
+
+def test_headers_of_many_files_are_read_in_one_job(spark, tmp_path):
+    from pitwall.sources.landing_csv import scan_landing_csv
+
+    for i in range(40):
+        (tmp_path / f"t{i}_race_data.csv").write_text("POSITION;NUMBER\n" + "1;2\n" * i if i % 2 else "number,position\n" + "2,1\n" * i)
+    (tmp_path / "empty_race_data.csv").write_text("")
+    parts = tmp_path / "big_race_data.csv"
+    spark.createDataFrame([(i, 1) for i in range(9)], "number int, position int").repartition(3).write.option("header", "true").csv(str(parts))
+    tables, report = scan_landing_csv(spark, [str(p) for p in tmp_path.iterdir()])
+    got = {r.path.rsplit("/", 1)[-1].removesuffix("_race_data.csv"): (r.status, r.rows, r.separator) for r in report.collect()}
+    assert len(got) == 42 and got["big"] == ("accepted", 9, ",") and got["t0"][0] == "rejected: no data rows"
+    assert got["empty"] == ("rejected: fewer than two columns", 0, None)
+    assert all(got[f"t{i}"] == ("accepted", i, ";" if i % 2 else ",") for i in range(1, 40))
+    assert {(r.number, r.position) for r in tables["race_data"].where("track LIKE 't%'").collect()} == {("2", "1")}
