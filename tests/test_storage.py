@@ -82,3 +82,20 @@ def test_board_resumes_and_ignores_arrival_order(spark, tmp_path):
         timing.follow_laps(spark, feed, store)
     timing.follow_laps(spark, feed, store)
     assert sorted(timing.timing_board(spark, store).collect(), key=str) == sorted(jobs.live_timing_board(spark, root).collect(), key=str)
+
+
+def test_landing_feed_loads_each_file_once(spark, tmp_path):
+    from pitwall.streaming.landing import feed_files, load_landing_feed
+
+    feed, store = tmp_path / "feed", str(tmp_path / "store")
+    feed.mkdir()
+    (feed / "a_race_data.csv").write_text("NUMBER;POSITION;STATUS;LAPS;TOTAL_TIME\n1;1;Classified;9;9:00\n2;2;Classified;9;9:01\n")
+    (feed / "broken_race_data.csv").write_text("no table at all\n")
+    load_landing_feed(spark, str(feed), store)
+    (feed / "b_race_data.csv").write_text("position,number,laps,total_time,status\n1,7,9,9:02,Classified\n")
+    for _ in range(2):
+        load_landing_feed(spark, str(feed), store)
+    rows = spark.read.parquet(f"{store}/feed/results")
+    assert sorted((r.track, r.number, r.position) for r in rows.collect()) == [("a", 1, 1), ("a", 2, 2), ("b", 7, 1)]
+    got = {r.path.rsplit("/", 1)[-1]: (r.rows, r.status.split(":")[0]) for r in feed_files(spark, store).collect()}
+    assert got == {"a_race_data.csv": (2, "accepted"), "b_race_data.csv": (1, "accepted"), "broken_race_data.csv": (0, "rejected")}
