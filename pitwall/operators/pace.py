@@ -7,14 +7,15 @@ is lap seconds from :func:`pitwall.operators.cleaning.prepared_laps`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.formulas import share
 from pitwall.functions.tracks import track_constant
 from pitwall.operators.cleaning import CAR, prepared_laps, result_position
 from pitwall.operators.groups import attach_group_aggregates
-from pitwall.operators.positions import group_position
 
 
 def _fit_terms(y: str, x: str = "lap_number"):
@@ -162,22 +163,31 @@ def baseline_pace(laps: DataFrame, fraction: float = 0.4, min_fastest: int = 2)
     """Per-car baseline lap time: median of its fastest laps.
 
     With ``n`` rows: the mean when ``n < 3``, else the median of the
-    ``max(min_fastest, floor(fraction*n))`` smallest lap times.  The median is
-    read off the rank, so no percentile buffer is needed.
+    ``max(min_fastest, floor(fraction*n))`` smallest lap times.  Laps are
+    counted by whole seconds first, which tells the seconds that hold the
+    middle laps, and then by exact time within those seconds.  So no lap time
+    is sorted or moved, however many laps a car has.
     """
-    p = prepared_laps(laps) if "t" not in laps.columns else laps
-    counted = attach_group_aggregates(p.select(*CAR, "t"), CAR, F.count("*").alias("_n"))
-    # rank by lap time over range partitions: a car with very many laps is spread over many tasks;
-    # tied lap times may take either rank, which leaves the value at every rank unchanged
-    ranked = (
-        group_position(counted, CAR, "t", "_pos")
-        .withColumn("_rk", F.col("_pos") + 1)
-        .withColumn("_k", F.greatest(F.lit(min_fastest), F.floor(F.col("_n") * fraction)).cast("bigint"))
+    p = (prepared_laps(laps) if "t" not in laps.columns else laps).select(*CAR, "t", F.floor("t").alias("_second"))
+    car = Window.partitionBy(*CAR)
+    fastest = F.greatest(F.lit(min_fastest), F.floor(F.col("_n") * fraction)).cast("bigint")
+    seconds = (
+        p.groupBy(*CAR, "_second")
+        .agg(F.count("*").alias("_c"))
+        .withColumns({"_n": F.sum("_c").over(car), "_upto": F.sum("_c").over(car.orderBy("_second"))})
+        .withColumns({"_low": F.floor((fastest + 1) / 2), "_high": F.floor(fastest / 2) + 1})
+    )
+    # how many of the two middle laps are among those counted in a row
+    middle = sum(F.col(m).between(F.col("_upto") - F.col("_c") + 1, F.col("_upto")).cast("int") for m in ("_low", "_high"))
+    chosen = seconds.where((F.col("_n") < 3) | (middle > 0)).select(
+        *[F.col(c).alias(f"_s_{c}") for c in [*CAR, "_second"]], "_n", "_low", "_high", (F.col("_upto") - F.col("_c")).alias("_before")
     )
-    mid_lo = F.floor((F.col("_k") + 1) / 2)
-    mid_hi = F.floor(F.col("_k") / 2) + 1
-    picked = ranked.where((F.col("_n") < 3) | (F.col("_rk") == mid_lo) | (F.col("_rk") == mid_hi))
-    return picked.groupBy(*CAR).agg(F.avg("t").alias("baseline"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in [*CAR, "_second"]])
+    figures = ["_n", "_low", "_high", "_before"]
+    times = p.join(chosen, same).groupBy(*CAR, "_second", *figures, "t").agg(F.count("*").alias("_c"))
+    upto = F.col("_before") + F.sum("_c").over(Window.partitionBy(*CAR, "_second").orderBy("t"))
+    weighed = times.withColumn("_upto", upto).withColumn("_w", F.when(F.col("_n") < 3, F.col("_c")).otherwise(middle))
+    return weighed.where("_w > 0").groupBy(*CAR).agg((F.sum(F.col("t") * F.col("_w")) / F.sum("_w")).alias("baseline"))
 
 
 def track_consistency(laps: DataFrame, min_times: int = 5, min_rated: int = 3) -> DataFrame:

@@ -17,6 +17,8 @@ from pitwall.operators.cleaning import car_number
 from pitwall.session import materialize
 
 VEHICLE_LAP = ["track", "vehicle_id", "lap"]
+#: The column that tells a table of vehicle laps (:func:`vehicle_lap_table`) from samples.
+GEARS = "gear_changes"
 SENSORS = ["gear", "speed", "accx_can", "accy_can"]
 
 
@@ -24,9 +26,10 @@ def timed_samples(telemetry: DataFrame) -> DataFrame:
     """Samples whose timestamp can be read, with the time in ``sample_time``; sensors as they were logged.
 
     Every job here takes either raw telemetry or this table, so a job that
-    needs several figures can store it and read the timestamps once.
+    needs several figures can store it and read the timestamps once.  A table
+    of vehicle laps is returned as it is.
     """
-    if "sample_time" in telemetry.columns:
+    if "sample_time" in telemetry.columns or GEARS in telemetry.columns:
         return telemetry
     timed = telemetry.select(*VEHICLE_LAP, "row_ord", *SENSORS, parse_iso_utc("timestamp").alias("sample_time"))
     return timed.where(F.col("sample_time").isNotNull())
@@ -59,6 +62,8 @@ def gear_changes(telemetry: DataFrame, partitions: int | None = None) -> DataFra
     over the lap.
     """
     whole = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    if GEARS in telemetry.columns:
+        return telemetry.groupBy("track", "vehicle_id", whole("lap")).agg(F.max(GEARS).alias(GEARS))
     t = timed_samples(telemetry).select("track", "vehicle_id", whole("lap"), F.col("sample_time").alias("ts"), "row_ord", whole("gear"))
     # two hashes stand for the vehicle lap while samples are sorted, as names are slow to compare
     named = t.withColumns({"_a": F.xxhash64(*VEHICLE_LAP), "_b": F.xxhash64(F.lit(1), *VEHICLE_LAP)})
@@ -89,6 +94,22 @@ def gear_changes(telemetry: DataFrame, partitions: int | None = None) -> DataFra
     )
 
 
+def vehicle_lap_table(telemetry: DataFrame) -> DataFrame:
+    """One row per vehicle lap with all that jobs read off its samples: the partials and the gear changes.
+
+    Every function here that takes telemetry takes this table in its place,
+    so it can be kept while the samples stay the same.  Samples without a lap
+    keep a row of their own; their gears count with those of lap 0, and both
+    rows hold the sum.
+    """
+    samples = materialize(timed_samples(telemetry))
+    gears = gear_changes(samples).withColumnsRenamed({c: f"_g_{c}" for c in VEHICLE_LAP})
+    same = F.coalesce(F.col("lap"), F.lit(0)) == F.col("_g_lap")
+    for c in ("track", "vehicle_id"):
+        same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    return vehicle_lap_partials(samples).join(gears, same).drop(*[f"_g_{c}" for c in VEHICLE_LAP])
+
+
 def vehicle_lap_partials(telemetry: DataFrame) -> DataFrame:
     """Per (track, vehicle_id, lap) counts, sums and spreads, the shared input of every lap join.
 
@@ -96,6 +117,8 @@ def vehicle_lap_partials(telemetry: DataFrame) -> DataFrame:
     and sensor NULLs are kept apart, so consumers can choose to skip them or
     read them as 0.  ``dev_*`` is the sum of squared deviations from the mean.
     """
+    if GEARS in telemetry.columns:
+        return telemetry.drop(GEARS)
     t = timed_samples(telemetry)
     zero = F.lit(0.0)
     sx = F.coalesce(F.col("accx_can"), zero)

@@ -9,8 +9,10 @@ model does not stop the others.  Scoring jobs mark each prediction with
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import traceback
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +37,9 @@ from pitwall.operators.features import RaceTables
 from pitwall.plans import jobs, registry
 from pitwall.plans.jobs import race_tables
 from pitwall.plans.registry import load_model
-from pitwall.session import run_dir, shared_dir
+from pitwall.session import exists, run_dir, shared_dir
 from pitwall.sources.tables import read_table
+from pitwall.sources.vehicle_laps import read_vehicle_laps, refresh_vehicle_laps
 from pitwall.sources.versions import data_version, row_states, same_rows
 
 MODELS = ["tire", "fuel", "strategy", "weather"]
@@ -155,15 +158,18 @@ def refresh_models(
 
     Nothing is computed for a model published from the same raw rows.
     Otherwise its training table is built, and the model is trained only if
-    that table's complete rows changed, too.  ``action`` is 'trained',
-    'reused', 'insufficient_data' or 'failed'; ``force`` trains in any case.
+    that table's complete rows changed, too.  Of the telemetry, only tracks
+    whose samples changed since the last refresh are summed again.  ``action``
+    is 'trained', 'reused', 'insufficient_data' or 'failed'; ``force`` trains
+    in any case.
     """
     shared_dir(spark)
     inputs = data_version({k: v for k, v in vars(tables).items() if v is not None})
     settings, outcome = f"{params} {min_tracks}", []
+    summed = functools.cache(lambda: with_vehicle_laps(spark, tables, store))
     for name in names:
         try:
-            entry = _refresh(spark, tables, store, name, inputs, settings, params, min_tracks, force)
+            entry = _refresh(spark, summed, store, name, inputs, settings, params, min_tracks, force)
             outcome.append((name, *entry))
         except Exception:  # one failing model must not stop the others
             traceback.print_exc()
@@ -171,13 +177,19 @@ def refresh_models(
     return spark.createDataFrame(outcome, "model string, action string, training_rows bigint, tracks bigint")
 
 
+def with_vehicle_laps(spark: SparkSession, tables: RaceTables, store: str) -> RaceTables:
+    """``tables`` with the vehicle laps that ``store`` keeps, brought up to date, in place of telemetry samples."""
+    refresh_vehicle_laps(tables.telemetry, store)
+    return replace(tables, telemetry=read_vehicle_laps(spark, store))
+
+
 def _refresh(spark, tables, store, name, inputs, settings, params, min_tracks, force) -> tuple[str, int, int]:
     entry = registry.current(spark, store, name)
     usable = entry is not None and entry.settings == settings and not force
     if usable and entry.inputs == inputs:
         return "reused" if entry.path else entry.status, entry.rows, entry.tracks
     key, features, labels, min_rows = TRAINING[name]
-    data = _persisted(training_set(tables, name))
+    data = _persisted(training_set(tables(), name))
     numbers, texts = (features, labels) if name == "strategy" else (features + labels, [])
     complete = complete_rows(data, features + ([] if name == "strategy" else labels)).where(F.col(labels[0]).isNotNull())
     state = _persisted(row_states(complete, key, numbers, texts))
@@ -330,8 +342,9 @@ def train_and_publish(spark, root, store: str | None = None):
 
 
 def _score_with(spark, root, name, store=None):
+    store = store or published_store(spark, root)
     model = published_models(spark, root, [name], store)[name]
-    return SCORERS[name](training_set(race_tables(spark, root), name), model)
+    return SCORERS[name](training_set(with_vehicle_laps(spark, race_tables(spark, root), store), name), model)
 
 
 def score_tire(spark, root):
@@ -365,8 +378,9 @@ def batch_scoring(spark, root, store: str | None = None):
 
     Returns one long table: model, key (as text), target, prediction, source.
     """
+    store = store or published_store(spark, root)
     models = published_models(spark, root, MODELS, store)
-    tables = race_tables(spark, root)
+    tables = with_vehicle_laps(spark, race_tables(spark, root), store)
     sets = {n: training_set(tables, n) for n in MODELS}
     parts = []
     tire = score_tire_rows(sets["tire"], models["tire"])
@@ -487,7 +501,7 @@ def train_all_models(spark, root, store: str | None = None):
     from pitwall.sources import curated
 
     store = store or run_dir(spark, "train_all")
-    if not registry.exists(spark, f"{store}/manifest"):
+    if not exists(spark, f"{store}/manifest"):
         curated.seed_manifest(spark.createDataFrame([], curated.MANIFEST_SCHEMA), store)
     tracks_loaded = jobs.incremental_refresh(spark, root, store=store).select("track").distinct().count()
     stored = {n: spark.read.parquet(f"{store}/curated/{n}") for n in ("laps", "results", "telemetry", "weather")}

@@ -15,17 +15,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.session import exists
+
 ENTRY = (
     "entry string, model string, status string, path string, inputs string, settings string, "
     "features array<string>, rows bigint, tracks bigint"
 )
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def current(spark: SparkSession, store: str, model: str) -> Row | None:
     """The newest entry of a model, or None where nothing was published yet."""
     if not exists(spark, f"{store}/published"):

@@ -242,3 +242,16 @@ def test_fuel_training_reads_timestamps_once(spark, monkeypatch):
     monkeypatch.setattr(telemetry, "parse_iso_utc", lambda c: parsed.append(c) or F.col(c).try_cast("timestamp_ntz"))
     assert jobs.fuel_training_set(spark, str(data_dir() / "sf0.001")).count() > 0
     assert len(parsed) == 1 and datasets.timed_samples is telemetry.timed_samples
+
+
+def test_baseline_pace_equals_sorting(spark):
+    # Made-up lap times with many ties, several laps in one second, laps of no time and cars of every small size.
+    import random
+    from statistics import median
+
+    rnd = random.Random(5)
+    times = {n: [rnd.choice([0, 90.25, 90.5, 90.75, 91, round(rnd.uniform(88, 94), 3)]) for _ in range(n)] for n in [*range(1, 15), 200]}
+    rows = [r for n, laps in times.items() for r in B.lap_rows("t", n, laps)]
+    got = {r.number: r.baseline for r in pace.baseline_pace(B.laps(spark, rows)).collect()}
+    fastest = lambda t: sorted(t)[: max(2, int(0.4 * len(t)))]
+    assert got == pytest.approx({n: sum(t) / n if n < 3 else median(fastest(t)) for n, t in times.items()})
