@@ -2,8 +2,8 @@
 
 Each round first links every node's larger neighbours to its smallest one
 (large star), then does the same for the smaller neighbours (small star).
-Both are one grouped minimum and one join, so no component is ever gathered
-in one task, and the number of rounds grows with the logarithm of the longest
+Both are one grouped minimum and one join that leaves the links of hubs where
+they are, so no component, nor a hub's links, are ever gathered in one task, and the number of rounds grows with the logarithm of the longest
 path.  Rounds are cut from their lineage in the shared checkpoint folder.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.groups import join_groups
 from pitwall.session import materialize
 
 
@@ -42,16 +43,17 @@ def _state(edges: DataFrame) -> tuple:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("least"))
-    larger = both.where("b > a").join(least, F.col("a") == F.col("node"))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("links"))
+    larger = join_groups(both.where("b > a"), materialize(least), ["a"], "links")
     return _ordered(larger.select(F.col("b").alias("a"), F.col("least").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
-    joined = edges.join(least, F.col("a") == F.col("node"))
+    edges = materialize(edges)
+    least = materialize(edges.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("links")))
+    joined = join_groups(edges, least, ["a"], "links")
     return _ordered(
         joined.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
-            least.select(F.col("node").alias("a"), F.col("least").alias("b"))
+            least.select("a", F.col("least").alias("b"))
         )
     )

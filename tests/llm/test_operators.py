@@ -68,6 +68,18 @@ def test_line_runs_are_compacted_and_hold_each_key_once(spark, tmp_path):
     assert {(r.high, r.owner) for r in runs.read().collect()} == {(0, 0), (1, 1), (2, 2), (3, 13), (4, 24), (5, 35)}
 
 
+def test_lines_of_earlier_deliveries_go(docs, odd, tmp_path):
+    from pitwall.llm.line_dedup import drop_repeated_lines
+
+    whole, store = rows_of(drop_repeated_lines(docs)), str(tmp_path / "runs")
+    no_id = odd.where("doc_id IS NULL")
+    deliveries = [docs.where("doc_id < 20"), docs.where("doc_id BETWEEN 20 AND 35").unionByName(no_id), docs.where("doc_id > 35")]
+    got = {}
+    for delivery in [*deliveries[:2], *deliveries[1:]]:  # the second arrives twice, as after a stopped job
+        got |= rows_of(drop_repeated_lines(delivery, store=store))
+    assert {i: (r.text, r.n_dropped) for i, r in got.items() if i is not None} == {i: (r.text, r.n_dropped) for i, r in whole.items()}
+
+
 def test_long_repeats_go(docs):
     from pitwall.llm.repeats import remove_repeats
 
@@ -130,6 +142,23 @@ def test_every_near_fingerprint_is_linked(spark):
     assert _reached(prints, 4).tolist() == expected
 
 
+def test_links_of_hubs_stay_spread(spark):
+    from pitwall.llm.components import _large_star, connected_components
+
+    star = spark.range(1, 20_001, numPartitions=8).select(F.lit(30_000).cast("long").alias("a"), F.col("id").alias("b"))
+    path = spark.createDataFrame([(40_000, 40_001), (40_001, 40_002), (20_000, 50_000)], "a long, b long")
+    found = connected_components(star.unionByName(path))
+    sizes = {r.component: r["count"] for r in found.groupBy("component").count().collect()}
+    assert sizes == {1: 20_002, 40_000: 3}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only hubs are sent out then
+    try:
+        plan = _large_star(star)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+
+
 def test_components_of_a_long_path(spark):
     from pitwall.llm.components import connected_components
 
