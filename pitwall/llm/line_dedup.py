@@ -73,7 +73,7 @@ class LineRuns:
         self.levels[level].append(path)
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, store: str | None = None) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 3, store: str | None = None) -> DataFrame:
     """``docs`` without the lines that a document of smaller ``doc_id`` holds too.
 
     Lines are compared without blanks at their ends and without regard to the
