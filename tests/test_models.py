@@ -49,6 +49,16 @@ def test_regressor_beats_constant_and_reloads(spark, planted, tmp_path):
     assert imps[0][1] == "x1"
 
 
+def test_training_uses_every_core(spark, planted):
+    one = planted.coalesce(1)
+    for res in (
+        train_regressors("planted", one, ["x1", "x2"], ["y"], ["row_ord"], SMALL),
+        train_classifier("planted", one, ["x1", "x2"], "strategy", ["row_ord"], SMALL),
+    ):
+        shares = res.holdout.select(F.spark_partition_id()).distinct().count()
+        assert shares == spark.sparkContext.defaultParallelism > 1
+
+
 def test_classifier_probabilities(spark, planted):
     res = train_classifier("planted", planted, ["x1", "x2"], "strategy", ["row_ord"], SMALL)
     assert res.status == "trained"
