@@ -207,3 +207,11 @@ def test_report_lists_all_models(spark, tmp_path, trained):
     grades = {r.model for r in models.model_scorecard(spark, root, str(tmp_path)).collect()}
     ranks = {r.model for r in models.feature_importance(spark, root, str(tmp_path)).collect()}
     assert grades == ranks == set(models.MODELS) and len(trained) == 4
+
+
+def test_forests_that_grow_together_share_the_cores(spark):
+    rows = spark.range(400)
+    cores = spark.sparkContext.defaultParallelism
+    assert modeling.spread(rows, ["id"], 400).rdd.getNumPartitions() == cores
+    assert modeling.spread(rows, ["id"], 400, forests=cores).rdd.getNumPartitions() == 1
+    assert modeling.spread(rows, ["id"], 3 * modeling.SHARE_ROWS, forests=cores).rdd.getNumPartitions() == 3

@@ -8,7 +8,10 @@ from compare import close
 from conftest import data_dir
 from pitwall.operators import telemetry
 from pitwall.operators.datasets import fuel_training_set
+from pitwall.session import materialize
+from pitwall.sources import vehicle_laps
 from pitwall.sources.vehicle_laps import read_vehicle_laps, refresh_vehicle_laps
+from pitwall.sources.versions import data_version, track_states
 
 
 def actions(report):
@@ -63,3 +66,23 @@ def test_tables_without_samples(spark, tmp_path):
     assert actions(refresh_vehicle_laps(none, store)) == {"a": "removed"}
     assert actions(refresh_vehicle_laps(none, store)) == {}
     assert read_vehicle_laps(spark, store).where(F.col("n") > 0).count() == 0
+
+
+def test_samples_stay_where_they_are_read_to_find_changed_tracks(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def keep_plan(samples):
+        plans.append(samples._jdf.queryExecution().executedPlan().toString())
+        return telemetry.vehicle_lap_table(samples)
+
+    monkeypatch.setattr(vehicle_laps, "vehicle_lap_table", keep_plan)
+    refresh_vehicle_laps(B.telemetry(spark, [sample(t, i) for t in "ab" for i in range(6)]), str(tmp_path))
+    assert "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
+
+
+def test_telemetry_is_hashed_once_per_scoring_job(spark, tmp_path):
+    samples = B.telemetry(spark, [sample("a", i) for i in range(6)])
+    states = materialize(track_states(samples))
+    assert data_version({"telemetry": samples}) == data_version({"telemetry": None}, {"telemetry": states})
+    assert actions(refresh_vehicle_laps(samples, str(tmp_path), states)) == {"a": "summed"}
+    assert actions(refresh_vehicle_laps(samples, str(tmp_path))) == {"a": "kept"}
