@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from pitwall.operators import modeling
 from pitwall.operators.modeling import (
     ForestParams,
     encode_labels,
@@ -215,3 +216,20 @@ def test_forests_that_grow_together_share_the_cores(spark):
     assert modeling.spread(rows, ["id"], 400).rdd.getNumPartitions() == cores
     assert modeling.spread(rows, ["id"], 400, forests=cores).rdd.getNumPartitions() == 1
     assert modeling.spread(rows, ["id"], 3 * modeling.SHARE_ROWS, forests=cores).rdd.getNumPartitions() == 3
+
+
+def test_large_forests_grow_in_groves(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(400)
+    monkeypatch.setattr(modeling, "GROVE_ROWS", 400)
+    assert modeling.spread(rows, ["id"], 400).rdd.getNumPartitions() == 1
+    assert modeling.groves(400, cores) == cores and modeling.groves(399, cores) == 1
+    data = rows.selectExpr("id", "'t' AS track", "CAST(id % 20 AS double) AS a", "CAST(id % 3 AS double) AS b", "2D * (id % 20) AS y")
+    res = modeling.train_regressors("planted", data, ["a", "b"], ["y"], ["id"], ForestParams(num_trees=cores + 1, max_depth=6))
+    forests = modeling.forest_stages(res.model)
+    assert len(forests) == cores and sum(f.getNumTrees for f in forests) == cores + 1
+    scored = res.model.transform(res.holdout)
+    assert [c for c in scored.columns if c.startswith("pred_")] == ["pred_y"]
+    assert all(m["value"] > 0.9 for m in res.metrics)
+    imps = {r[1]: r[2] for r in feature_importance_rows("planted", res.model, res.features)}
+    assert imps["a"] > 0.9 and abs(sum(imps.values()) - 1) < 1e-9
