@@ -92,3 +92,23 @@ def test_headers_of_many_files_are_read_in_one_job(spark, tmp_path):
     assert got["empty"] == ("rejected: fewer than two columns", 0, None)
     assert all(got[f"t{i}"] == ("accepted", i, ";" if i % 2 else ",") for i in range(1, 40))
     assert {(r.number, r.position) for r in tables["race_data"].where("track LIKE 't%'").collect()} == {("2", "1")}
+
+
+def test_header_lines_are_read_without_the_rest_of_the_files(spark, tmp_path):
+    from pitwall.sources.landing_csv import read_header_lines
+
+    (tmp_path / "a_pit_data.csv").write_text("NUMBER;LAP\r\n" + "7;1\r\n" * 1000)
+    (tmp_path / "empty_pit_data.csv").write_text("")
+    parts = tmp_path / "b_pit_data.csv"
+    parts.mkdir()
+    for name, text in (("_SUCCESS", "x"), ("part-00000", ""), ("part-00001", "é,b\n1,2\n")):
+        (parts / name).write_text(text, encoding="utf-8")
+    names = ["a_pit_data.csv", "b_pit_data.csv", "empty_pit_data.csv", "missing_pit_data.csv"]
+    spark.sparkContext.setJobGroup("headers", "headers")
+    try:
+        lines = read_header_lines(spark, [str(tmp_path / n) for n in names])
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {p.rsplit("/", 1)[1]: line for p, line in lines.items()} == dict(zip(names, ["NUMBER;LAP", "é,b", None, None]))
+    assert not jobs
