@@ -241,7 +241,7 @@ def test_fuel_training_reads_timestamps_once(spark, monkeypatch):
     parsed = []
     monkeypatch.setattr(telemetry, "parse_iso_utc", lambda c: parsed.append(c) or F.col(c).try_cast("timestamp_ntz"))
     assert jobs.fuel_training_set(spark, str(data_dir() / "sf0.001")).count() > 0
-    assert len(parsed) == 1 and datasets.timed_samples is telemetry.timed_samples
+    assert len(parsed) == 1 and datasets.stored_samples is telemetry.stored_samples
 
 
 def test_baseline_pace_equals_sorting(spark):

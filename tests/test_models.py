@@ -114,7 +114,7 @@ def trained(monkeypatch):
         return train(name, data, *args)
 
     monkeypatch.setattr(models, "train_one", note)
-    monkeypatch.setattr(models.refresh_models, "__defaults__", (models.MODELS, SMALL, 1, False))
+    monkeypatch.setattr(models.refresh_models, "__defaults__", (models.MODELS, SMALL, 1, False, None))
     return names
 
 
