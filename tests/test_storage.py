@@ -99,3 +99,32 @@ def test_landing_feed_loads_each_file_once(spark, tmp_path):
     assert sorted((r.track, r.number, r.position) for r in rows.collect()) == [("a", 1, 1), ("a", 2, 2), ("b", 7, 1)]
     got = {r.path.rsplit("/", 1)[-1]: (r.rows, r.status.split(":")[0]) for r in feed_files(spark, store).collect()}
     assert got == {"a_race_data.csv": (2, "accepted"), "b_race_data.csv": (1, "accepted"), "broken_race_data.csv": (0, "rejected")}
+
+
+def test_landing_feed_takes_files_larger_than_one_row_may_hold(spark, tmp_path):
+    from pitwall.streaming.landing import feed_files, load_landing_feed
+
+    # made-up results file, and a limit on single values that it exceeds
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "a_race_data.csv").write_text("NUMBER;POSITION;STATUS;LAPS;TOTAL_TIME\n1;1;Classified;9;9:00\n")
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, "10")
+    try:
+        load_landing_feed(spark, str(tmp_path / "feed"), str(tmp_path / "store"))
+    finally:
+        spark.conf.unset(limit)
+    assert [(r.track, r.rows) for r in feed_files(spark, str(tmp_path / "store")).collect()] == [("a", 1)]
+
+
+def test_names_of_files_in_long_paths_are_found_at_once(spark):
+    import time
+
+    from pyspark.sql import functions as F
+
+    from pitwall.sources.catalog import file_name
+
+    paths = ["x" * 300_000 + "/a_pit_data.csv", "b.csv", "c/", "", None]
+    start = time.monotonic()
+    got = spark.createDataFrame([(p,) for p in paths], "path string").select(file_name(F.col("path")).alias("name")).collect()
+    assert [r.name for r in got] == ["a_pit_data.csv", "b.csv", "", "", None]
+    assert time.monotonic() - start < 15
