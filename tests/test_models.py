@@ -233,3 +233,15 @@ def test_large_forests_grow_in_groves(spark, monkeypatch):
     assert all(m["value"] > 0.9 for m in res.metrics)
     imps = {r[1]: r[2] for r in feature_importance_rows("planted", res.model, res.features)}
     assert imps["a"] > 0.9 and abs(sum(imps.values()) - 1) < 1e-9
+
+
+def test_large_tables_are_scored_on_every_core(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(modeling, "GROVE_ROWS", 400)
+    data = spark.range(400).selectExpr("id", "'t' AS track", "CAST(id % 20 AS double) AS a", "2D * (id % 20) AS y", "IF(id % 20 < 9, 'low', 'high') AS kind")
+    small = ForestParams(num_trees=2, max_depth=3)
+    for res in (
+        modeling.train_regressors("planted", data, ["a"], ["y"], ["id"], small),
+        modeling.train_classifier("planted", data, ["a"], "kind", ["id"], small),
+    ):
+        assert res.holdout.rdd.getNumPartitions() == cores and res.holdout.count() > 0
