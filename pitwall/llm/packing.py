@@ -9,12 +9,12 @@ light side of the other.
 
 from __future__ import annotations
 
+import functools
 import gc
 import heapq
-import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -122,9 +122,9 @@ def windows(lengths: list[int], capacity: int, cut: bool = True) -> list[list[tu
 class WordEncoder:
     """Token ids of texts, for a tokenizer that ignores case and white space and keeps runs of letters together.
 
-    Each distinct word is encoded once, as little-endian unsigned 32-bit
-    numbers.  A mark behind a letter is a token of its own, so words that differ
-    only in marks and case share their letters' ids.
+    Each distinct word is encoded once, when a text first asks for it, as
+    little-endian unsigned 32-bit numbers.  A mark behind a letter is a token of
+    its own, so letters and the marks behind them are encoded apart.
     """
 
     MARKS = ".,!?:;|%$&*#"
@@ -132,51 +132,61 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.whole = Tokenizer.from_file(path)
-        # runs of lower-case Latin letters pass the first steps unchanged, so they may skip them
-        steps = {"normalizer": None, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}}
-        self.letters = Tokenizer.from_str(json.dumps(json.loads(self.whole.to_str()) | steps))
-        self.words, self.parts = Remembered(MOST_BYTES // 2), Remembered(MOST_BYTES // 2)
+        # runs of lower-case Latin letters pass the first steps unchanged, so only their bytes are spelt for the model
+        self.model = self.whole.model
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {i: spell(chr(i))[0][0] for i in range(0x80, 0x130) if chr(i).isalpha()}
+        self.words = Learned(self._word, MOST_BYTES * 3 // 4)
+        self.parts = Learned(self._part, MOST_BYTES // 4)
 
     def encode(self, texts: list[bytes | None], end: bytes) -> Iterator[bytes]:
         """The ids of each text, then ``end``."""
-        for at in range(0, len(texts), 256):
-            split = [self._split(t or b"") for t in texts[at : at + 256]]
-            self.words.make_room()
-            self.parts.make_room()
-            self._learn(set().union(*split).difference(self.words))
-            for words in split:
-                yield b"".join(map(self.words.__getitem__, words)) + end
+        for at, text in enumerate(texts):
+            if at % 256 == 0:
+                self.words.make_room()
+                self.parts.make_room()
+            yield b"".join(map(self.words.__getitem__, self._split(text or b""))) + end
 
     @staticmethod
     def _split(text: bytes) -> list[bytes]:
         # special tokens begin like this, and their case matters
         return text.split() if b"<|" in text else text.translate(LOWER).split()
 
-    def _learn(self, words: set[bytes]) -> None:
-        letters, others, cut = set(), set(), []
-        for word in words:
-            text = word.decode()
-            run = text.rstrip(self.MARKS)
-            if run.isalpha() and (run.isascii() or max(run) < "\u0130"):
-                run = run.lower()
-                mark = text[len(run) :]
-                letters.add(run)
-                others.add(mark)
-                cut.append((run, mark))
-            else:
-                others |= {text, ""}
-                cut.append((text, ""))
-        self._encode(self.letters, letters)
-        self._encode(self.whole, others)
-        parts = self.parts
-        self.words.learn(words, [parts[run] + parts[mark] for run, mark in cut])
-
-    def _encode(self, encoder, parts: set[str]) -> None:
-        new = list(parts.difference(self.parts))
-        found = encoder.encode_batch_fast(new, add_special_tokens=False)
-        self.parts.learn(new, [array("I", e.ids).tobytes() for e in found])
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode()
+        run = text.rstrip(self.MARKS)
+        if not run.isalpha() or not (run.isascii() or max(run) < "\u0130"):
+            return self.parts[text]
+        letters = run.lower()
+        if not run.isascii():
+            letters = letters.translate(self.spelling)
+        ids = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        return ids if len(run) == len(text) else ids + self.parts[text[len(run) :]]
+
+    def _part(self, text: str) -> bytes:
+        return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+class Learned(Remembered):
+    """Remembers what ``find`` says about each key that it is asked for."""
+
+    def __init__(self, find: Callable, most_bytes: int):
+        super().__init__(most_bytes)
+        self.find = find
+
+    def __missing__(self, key):
+        value = self[key] = self.find(key)
+        self.bytes += self.OVERHEAD + 2 * len(key) + len(value)
+        return value
+
+
+@functools.lru_cache(maxsize=1)
+def kept_encoder(path: str, changed: int) -> WordEncoder:
+    """The encoder of a file last ``changed`` at that time; a worker's next task goes on with the words it has learned."""
+    return WordEncoder(path)
 
 
 def pack_documents(
@@ -193,8 +203,8 @@ def pack_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 36
-        gc.disable()  # millions of short strings and no cycles
-        encoder, end = WordEncoder(tokenizer), end_id.to_bytes(4, "little")
+        gc.disable()  # millions of short strings and no cycles among them
+        encoder, end = kept_encoder(tokenizer, os.stat(tokenizer).st_mtime_ns), end_id.to_bytes(4, "little")
         names, ids, size = [], [], 0
         for batch in batches:
             for name, tokens in zip(batch.column(0).to_pylist(), encoder.encode(utf8(batch.column(1)), end)):

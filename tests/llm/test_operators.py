@@ -431,6 +431,20 @@ def test_long_words_are_forgotten_in_time():
     assert most < 2 * (1 << 20) + 256 * 2 * 8_000 and MOST_BYTES <= 256 << 20
 
 
+def test_words_are_encoded_once_and_as_in_their_texts():
+    from pitwall.llm.packing import WordEncoder, kept_encoder
+
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    texts = ["The car, the CAR: the car!", "Élan élan, naïve Straße; œuvre ÆØÅ ªº µm", "don't 3.5 x_1 a.b? ... 東京 İstanbul", "", "word,,; word"] * 300
+    encoder = WordEncoder(path)
+    asked, find = [], encoder.words.find
+    encoder.words.find = lambda word: asked.append(word) or find(word)
+    got = list(encoder.encode([t.encode() for t in texts], b""))
+    assert got == [np.array(e.ids, "<u4").tobytes() for e in encoder.whole.encode_batch(texts, add_special_tokens=False)]
+    assert len(asked) == len(set(asked)) == len(encoder.words)
+    assert kept_encoder(path, 1) is kept_encoder(path, 1)
+
+
 def test_quality_on_held_out_labels(spark):
     from pitwall.llm.quality import score_quality
 
